@@ -38,3 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
+
+
+def materialize(spark: SparkSession, df):
+    """Cut the lineage of a frame that several fits will read.
+
+    With ``spark.checkpoint.dir`` set this is a reliable checkpoint in that
+    shared folder (survives lost executors without recomputation); without it
+    the frame is persisted and lost blocks are recomputed from lineage.
+    """
+    if spark.conf.get(CHECKPOINT_CONF, None):
+        checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    return df.persist()
