@@ -184,3 +184,7 @@ UNION ALL
 SELECT a.station_id, a.prediction_date, 'forecast', a.predicted_pm25, a.pm25_lower, a.pm25_upper,
   round(a.predicted_pm25 - t.pm2_5_mean, 2)
 FROM anchor a LEFT JOIN tail t ON t.station_id = a.station_id AND t.back = 1"""
+
+STREAM_ALERTS_SQL = f"""WITH {HOURLY_TO_DAILY_CTE}
+SELECT station_id, date, pm2_5_mean, {_CATEGORY} AS category, greatest(pm2_5_mean, 0) > 35.4 AS unhealthy
+FROM obs WHERE pm2_5_mean IS NOT NULL"""

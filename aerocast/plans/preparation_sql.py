@@ -175,3 +175,5 @@ SELECT station_id, date,
   CASE WHEN count(pm2_5_mean) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) >= 15
        THEN avg(pm2_5_mean) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) END AS rolling30
 FROM d"""
+
+STREAM_DAILY_MEAN_SQL = f"WITH {HOURLY_TO_DAILY_CTE} SELECT * FROM obs"
