@@ -40,23 +40,15 @@ def monitored_long(features: DataFrame) -> DataFrame:
     )
 
 
-def _stats(long: DataFrame, keys: list[str], exact: bool) -> DataFrame:
+def _quantile_edges(exact: bool) -> Column:
     points = F.array(*[F.lit(p) for p in QUANTILE_POINTS])
-    q = (
-        F.percentile(F.col("value"), points)
-        if exact
-        else F.percentile_approx("value", list(QUANTILE_POINTS), APPROX_ACCURACY)
-    )
-    return long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("std"),
-        F.array_distinct(q).alias("edges"),
-    ).withColumn("degenerate", F.size("edges") < 3)
+    if exact:
+        return F.percentile(F.col("value"), points)
+    return F.percentile_approx("value", list(QUANTILE_POINTS), APPROX_ACCURACY)
 
 
 def inner_edges(edges: Column) -> Column:
-    return F.slice(edges, 2, F.size(edges) - 2)
+    return F.slice(edges, 2, F.greatest(F.size(edges) - 2, F.lit(0)))
 
 
 def bin_index(inner: Column, value: Column) -> Column:
@@ -64,42 +56,62 @@ def bin_index(inner: Column, value: Column) -> Column:
     return F.size(F.filter(inner, lambda e: e <= value))
 
 
-def _fractions(values: DataFrame, keys: list[str], edges_col: str = "edges") -> DataFrame:
-    """Share of values per bin, zeros for empty bins, per ``keys``."""
-    binned = values.withColumn("bin", bin_index(inner_edges(F.col(edges_col)), F.col("value")))
+def _fractions_from_bins(binned: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
+    """Share of values per bin (zeros for empty bins) per ``keys``.
+
+    ``binned`` has ``bin`` and ``k`` (number of bins); it is already
+    clustered by ``keys``, so both aggregations reuse that partitioning.
+    """
     counts = binned.groupBy(*keys, "bin").agg(
-        F.count(F.lit(1)).alias("c"), F.first(F.size(edges_col)).alias("k")
+        F.count(F.lit(1)).alias("c"), *[F.first(c).alias(c) for c in ["k", *carry]]
     )
     per = counts.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "c"))).alias("m"),
         F.sum("c").alias("total"),
-        F.first("k").alias("k"),
+        *[F.first(c).alias(c) for c in ["k", *carry]],
     )
     fractions = F.transform(
-        F.sequence(F.lit(0), F.col("k") - 2),
+        F.sequence(F.lit(0), F.col("k") - 1),
         lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0)).cast("double") / F.col("total"),
     )
-    return per.select(*keys, fractions.alias("fractions"))
+    return per.select(*keys, *carry, fractions.alias("fractions"))
 
 
 def reference_profile(train_features: DataFrame, exact: bool = True) -> DataFrame:
-    """Profile rows per (station_id, feature, month); month null is the global row."""
+    """Profile rows per (station_id, feature, month); month null is the global row.
+
+    Each value is emitted twice, under its calendar month and under the global
+    key, so one window pass over (station, feature, month) gives every sample's
+    edges and moments, and the bin counts reuse that partitioning.
+    """
     long = monitored_long(train_features)
-    glob = _stats(long, ["station_id", "feature"], exact).withColumn("month", F.lit(GLOBAL))
-    monthly = (
-        _stats(long, ["station_id", "feature", "month"], exact)
-        .where((F.col("n") >= MIN_MONTH_PROFILE_ROWS) & ~F.col("degenerate"))
-        .join(glob.where(~F.col("degenerate")).select("station_id", "feature"), ["station_id", "feature"])
+    sample = long.select(
+        "station_id", "feature", "value",
+        F.explode(F.array(F.col("month"), F.lit(GLOBAL))).alias("month"),
     )
-    stats = glob.unionByName(monthly)
     keys = ["station_id", "feature", "month"]
-    sample = long.unionByName(long.withColumn("month", F.lit(GLOBAL)))
-    with_edges = sample.join(
-        stats.where(~F.col("degenerate")).select(*keys, "edges"), keys
+    w = Window.partitionBy(*keys)
+    edges = F.array_distinct(_quantile_edges(exact).over(w))
+    stats = sample.select(
+        *keys,
+        "value",
+        edges.alias("edges"),
+        F.count(F.lit(1)).over(w).alias("n"),
+        F.avg("value").over(w).alias("mean"),
+        F.stddev_pop("value").over(w).alias("std"),
+    ).withColumn("degenerate", F.size("edges") < 3)
+    glob_degenerate = F.max(F.when(F.col("month") == GLOBAL, F.col("degenerate"))).over(
+        Window.partitionBy("station_id", "feature")
+    )
+    keep = (F.col("month") == GLOBAL) | (
+        (F.col("n") >= MIN_MONTH_PROFILE_ROWS) & ~F.col("degenerate") & ~F.col("glob_degenerate")
     )
-    fr = _fractions(with_edges, keys)
-    out = stats.join(fr, keys, "left")
-    return out.select(
+    kept = stats.withColumn("glob_degenerate", glob_degenerate).where(keep)
+    binned = kept.withColumn("bin", bin_index(inner_edges(F.col("edges")), F.col("value"))).withColumn(
+        "k", F.greatest(F.size("edges") - 1, F.lit(1))
+    )
+    prof = _fractions_from_bins(binned, keys, ["edges", "n", "mean", "std", "degenerate"])
+    return prof.select(
         "station_id",
         "feature",
         F.when(F.col("month") != GLOBAL, F.col("month")).cast("int").alias("month"),
@@ -134,12 +146,14 @@ def psi_of(actual: Column, expected: Column) -> Column:
 
 
 def feature_psi(profile: DataFrame, recent_features: DataFrame) -> DataFrame:
-    """Row-weighted month PSI per (station_id, feature in profile) with status."""
+    """Row-weighted month PSI per (station_id, feature in profile) with status.
+
+    ``profile`` is a stored profile table (small: at most 13 rows per station
+    and feature); each recent value is joined to its month's row and to the
+    global row, and the month's profile is used when it exists.
+    """
     long = monitored_long(recent_features)
     keys = ["station_id", "feature", "month"]
-    months = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_m")).where(
-        F.col("n_m") >= MIN_MONTH_SCORE_ROWS
-    )
     glob = profile.where(F.col("month").isNull()).select(
         "station_id", "feature", "constant",
         F.col("edges").alias("g_edges"), F.col("fractions").alias("g_fr"),
@@ -147,19 +161,23 @@ def feature_psi(profile: DataFrame, recent_features: DataFrame) -> DataFrame:
     mon = profile.where(F.col("month").isNotNull()).select(
         "station_id", "feature", "month", F.col("edges").alias("m_edges"), F.col("fractions").alias("m_fr")
     )
-    chosen = (
-        months.join(glob.where(~F.col("constant")), ["station_id", "feature"])
+    vals = (
+        long.join(glob.where(~F.col("constant")), ["station_id", "feature"])
         .join(mon, keys, "left")
         .select(
             *keys,
-            "n_m",
+            "value",
             F.coalesce("m_edges", "g_edges").alias("edges"),
             F.coalesce("m_fr", "g_fr").alias("expected"),
         )
+        .withColumn("n_m", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        .where(F.col("n_m") >= MIN_MONTH_SCORE_ROWS)
+    )
+    binned = vals.withColumn("bin", bin_index(inner_edges(F.col("edges")), F.col("value"))).withColumn(
+        "k", F.size("edges") - 1
     )
-    vals = long.join(chosen.select(*keys, "edges"), keys)
-    actual = _fractions(vals, keys)
-    scored = chosen.join(actual, keys).withColumn("psi_m", psi_of(F.col("fractions"), F.col("expected")))
+    actual = _fractions_from_bins(binned, keys, ["expected", "n_m"])
+    scored = actual.withColumn("psi_m", psi_of(F.col("fractions"), F.col("expected")))
     per_feature = scored.groupBy("station_id", "feature").agg(
         (F.sum(F.col("n_m") * F.col("psi_m")) / F.sum("n_m")).alias("psi_raw")
     )

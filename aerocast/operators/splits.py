@@ -184,3 +184,30 @@ def dataset_summary(daily: DataFrame, split: DataFrame) -> DataFrame:
         "test_end",
         "n_null_pm",
     )
+
+
+def dataset_summary_flagged(flagged: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+    """dataset_summary from D rows flagged ``supervised`` (build_supervised(drop=False)).
+
+    The latest supervised date and the roles come from a window, so D is
+    read once.
+    """
+    sup = F.col("supervised")
+    latest = F.max(F.when(sup, F.col("date"))).over(Window.partitionBy("station_id"))
+    rows = flagged.withColumn(
+        "role",
+        F.when(sup, F.when(F.col("date") <= F.date_sub(latest, test_days), "train").otherwise("test")),
+    )
+    is_train = F.col("role") == "train"
+    is_test = F.col("role") == "test"
+    return rows.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_raw"),
+        F.count_if(sup).alias("n_supervised"),
+        F.count_if(is_train).alias("n_train"),
+        F.count_if(is_test).alias("n_test"),
+        F.min(F.when(is_train, F.col("date"))).alias("train_start"),
+        F.max(F.when(is_train, F.col("date"))).alias("train_end"),
+        F.min(F.when(is_test, F.col("date"))).alias("test_start"),
+        F.max(F.when(is_test, F.col("date"))).alias("test_end"),
+        F.count_if(F.col("pm2_5_mean").isNull()).alias("n_null_pm"),
+    )

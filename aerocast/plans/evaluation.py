@@ -14,9 +14,11 @@ def chrono_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = inputs.daily_raw(spark, tables_dir)
-    split = splits.chrono_split(inputs.supervised(spark, tables_dir))
-    return splits.dataset_summary(daily, split)
+    """Row counts and date ranges of D, S and both roles, from one pass over D."""
+    from aerocast.operators import features as feats
+
+    flagged = feats.build_supervised(inputs.daily_raw(spark, tables_dir), drop=False)
+    return splits.dataset_summary_flagged(flagged)
 
 
 def _train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,28 +33,24 @@ def walk_forward_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splits.walk_forward_folds(inputs.supervised(spark, tables_dir))
 
 
+def _forecasts(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    return baselines.baseline_forecasts(inputs.supervised_with_baselines(spark, tables_dir), carry=carry)
+
+
 def baseline_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = inputs.daily_raw(spark, tables_dir)
-    return baselines.baseline_forecasts(inputs.supervised(spark, tables_dir), daily)
+    return _forecasts(spark, tables_dir)
 
 
 def baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = inputs.daily_raw(spark, tables_dir)
-    sup = inputs.supervised(spark, tables_dir)
-    fc = baselines.baseline_forecasts(sup, daily)
-    return baselines.baseline_metrics(fc, splits.chrono_split(sup))
+    return baselines.baseline_metrics(_forecasts(spark, tables_dir, ("role",)))
 
 
 def walk_forward_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = inputs.daily_raw(spark, tables_dir)
-    sup = inputs.supervised(spark, tables_dir)
-    return baselines.walk_forward_metrics(sup, baselines.baseline_forecasts(sup, daily))
+    return baselines.walk_forward_metrics(_forecasts(spark, tables_dir))
 
 
 def walk_forward_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = inputs.daily_raw(spark, tables_dir)
-    sup = inputs.supervised(spark, tables_dir)
-    return baselines.walk_forward_summary(sup, baselines.baseline_forecasts(sup, daily))
+    return baselines.walk_forward_summary(_forecasts(spark, tables_dir))
 
 
 def persistence_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,8 +40,13 @@ def air_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_as_of(spark: SparkSession, tables_dir: str) -> Column:
-    """Latest UTC fetch date among the landed payloads, as a scalar subquery."""
-    return inputs.landed_payloads(spark, tables_dir).select(F.max(utc_date(F.col("fetched_at")))).scalar()
+    """Latest UTC fetch date among the landed payloads.
+
+    One aggregated value is fetched to the driver so the window bounds are
+    literals that Spark can push to the Parquet scans.
+    """
+    day = inputs.landed_payloads(spark, tables_dir).select(F.max(utc_date(F.col("fetched_at")))).first()[0]
+    return F.lit(day).cast("date")
 
 
 def live_daily_table(spark: SparkSession, tables_dir: str, as_of: Column | None = None) -> DataFrame:

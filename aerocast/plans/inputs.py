@@ -38,6 +38,12 @@ def supervised(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.build_supervised(daily_raw(spark, tables_dir))
 
 
+def supervised_with_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """S with its role and the seasonal-naive reference, from one pass over D."""
+    sup = feats.build_supervised(daily_raw(spark, tables_dir), with_seasonal=True)
+    return splits.with_role(sup)
+
+
 def split_supervised(spark: SparkSession, tables_dir: str) -> DataFrame:
     """S with its train/test ``role``."""
     return splits.with_role(supervised(spark, tables_dir))

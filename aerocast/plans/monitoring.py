@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.operators import drift, fleet, forecast_log, gate, quality
 from aerocast.operators import features as feats
 from aerocast.plans import inputs
+from aerocast.session import materialize
 
 
 def aqi_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,22 +88,36 @@ def lag1_autocorr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Last 30 non-null daily values up to each station's latest complete feature row."""
+    """Last 30 non-null daily values up to each station's latest complete feature row.
+
+    Completeness, the feature date and the tail all come from one window pass
+    over D; the collected list holds at most 30 entries per station.
+    """
+    from aerocast.config import HISTORY_TAIL, feature_names
+
     daily = inputs.daily_raw(spark, tables_dir)
-    anchor = (
-        feats.complete_feature_rows(daily)
-        .groupBy("station_id")
-        .agg(F.max("date").alias("feature_date"))
+    full = feats.build_features(daily)
+    complete = F.lit(True)
+    for c in feature_names():
+        complete = complete & F.col(c).isNotNull()
+    feature_date = F.max(F.when(complete, F.col("date"))).over(Window.partitionBy("station_id"))
+    rows = full.select("station_id", "date", "pm2_5_mean", feature_date.alias("feature_date")).where(
+        F.col("feature_date").isNotNull()
     )
-    tail = forecast_log.history_tail(daily, anchor)
-    hist = tail.groupBy("station_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("date"), F.col("pm2_5_mean").alias("pm2_5")))).alias("history")
+    back = F.row_number().over(
+        Window.partitionBy("station_id").orderBy(
+            F.when(F.col("pm2_5_mean").isNotNull() & (F.col("date") <= F.col("feature_date")), 0).otherwise(1),
+            F.col("date").desc(),
+        )
     )
-    return anchor.join(hist, "station_id", "left").select(
-        "station_id",
-        "feature_date",
-        F.date_add("feature_date", 1).alias("prediction_date"),
-        F.coalesce("history", F.array().cast("array<struct<date:date,pm2_5:double>>")).alias("history"),
+    ranked = rows.withColumn("_back", back)
+    keep = F.col("pm2_5_mean").isNotNull() & (F.col("date") <= F.col("feature_date")) & (F.col("_back") <= HISTORY_TAIL)
+    entry = F.when(keep, F.struct(F.col("date"), F.col("pm2_5_mean").alias("pm2_5")))
+    return ranked.groupBy("station_id").agg(
+        F.first("feature_date").alias("feature_date"),
+        F.sort_array(F.collect_list(entry)).alias("history"),
+    ).select(
+        "station_id", "feature_date", F.date_add("feature_date", 1).alias("prediction_date"), "history"
     )
 
 
@@ -147,7 +162,7 @@ def approx_drift_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _psi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profile = drift.reference_profile(_train_features(spark, tables_dir))
+    profile = materialize(spark, drift.reference_profile(_train_features(spark, tables_dir)))
     recent = drift.recent_rows(feats.complete_feature_rows(inputs.daily_raw(spark, tables_dir)))
     return drift.feature_psi(profile, recent)
 

@@ -27,7 +27,8 @@ from aerocast.sources import tables
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(spark, inputs.split_supervised(spark, tables_dir))
+    """S with role and seasonal reference, materialized once for the several fits that read it."""
+    return materialize(spark, inputs.supervised_with_baselines(spark, tables_dir))
 
 
 def _gbt_test_predictions(split: DataFrame, params: dict) -> DataFrame:
@@ -78,7 +79,18 @@ def quantile_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multi_horizon(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
     """Direct h-day-ahead boosted-tree models with persistence at each horizon."""
     daily = inputs.daily_raw(spark, tables_dir)
-    rows = feats.complete_feature_rows(daily).join(feats.target_horizons(daily), ["station_id", "date"])
+    cols = feats.feature_columns()
+    for h in HORIZONS:
+        cols[f"t{h}"] = feats.target_column(horizon=h)
+    wide = daily.select("station_id", "date", *[c.alias(n) for n, c in cols.items()]).dropna(
+        how="any", subset=feature_names()
+    )
+    pairs = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"t{h}").alias("target")) for h in HORIZONS])
+    rows = (
+        wide.select(*wide.columns, F.inline(pairs))
+        .where(F.col("target").isNotNull())
+        .withColumn("persistence", F.col("pm2_5_mean"))
+    )
     latest = F.max("date").over(Window.partitionBy("station_id", "horizon"))
     rows = rows.withColumn(
         "role", F.when(F.col("date") <= F.date_sub(latest, TEST_DAYS), "train").otherwise("test")
@@ -107,9 +119,7 @@ def multi_horizon(spark: SparkSession, tables_dir: str, params: dict | None = No
 def model_comparison(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
     """Held-out leaderboard of persistence, seasonal-naive, ridge and boosted trees per station."""
     split = _split(spark, tables_dir)
-    daily = inputs.daily_raw(spark, tables_dir)
-    test_keys = split.where(F.col("role") == "test").select("station_id", "date")
-    base = baselines.baseline_forecasts(split, daily).join(test_keys, ["station_id", "date"])
+    base = baselines.baseline_forecasts(split.where(F.col("role") == "test"))
     long = base.select(
         "station_id", "date", "actual",
         F.inline(F.array(
@@ -249,11 +259,8 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, params: dict | N
     station's rows before that station's f-th test window.
     """
     p = params or trees.QUICK_GBT_PARAMS
-    daily = inputs.daily_raw(spark, tables_dir)
-    sup = inputs.supervised(spark, tables_dir)
-    labelled = baselines.label_walk_folds(sup)
-    fc = baselines.baseline_forecasts(sup, daily).select("station_id", "date", "seasonal_naive")
-    labelled = materialize(spark, labelled.join(fc, ["station_id", "date"]))
+    sup = inputs.supervised_with_baselines(spark, tables_dir)
+    labelled = materialize(spark, baselines.label_walk_folds(sup))
     fold_windows = labelled.where(F.col("fold").isNotNull()).groupBy("station_id", "fold").agg(
         F.min("window").alias("fold_window"))
     n_folds = fold_windows.agg(F.max("fold")).collect()[0][0] or 0
@@ -347,19 +354,18 @@ def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, param
     Stations failing the quality gate are withheld when ``enforce_gate``.
     """
     p = params or trees.QUICK_GBT_PARAMS
-    split = inputs.split_supervised(spark, tables_dir)
+    split = inputs.supervised_with_baselines(spark, tables_dir)
     if enforce_gate:
         split = split.join(_gate_passing(spark, tables_dir), "station_id", "left_semi")
     split = materialize(spark, split)
     if split.where(F.col("role") == "train").isEmpty():
         return TrainingResult(spark.createDataFrame([], METRICS_SCHEMA), None, None, None, None, split)
-    daily = inputs.daily_raw(spark, tables_dir)
     keys = ["station_id", "date"]
     test = split.where(F.col("role") == "test")
     through = split.where(F.col("role") == "train").groupBy("station_id").agg(F.max("date").alias("trained_through"))
 
-    fc = baselines.baseline_forecasts(split, daily)
-    base = baselines.baseline_metrics(fc, splits.chrono_split(split)).where(F.col("split") == "test")
+    fc = baselines.baseline_forecasts(split, carry=("role",))
+    base = baselines.baseline_metrics(fc).where(F.col("split") == "test")
     base_long = base.select("station_id", "model", "split", F.inline(F.array(
         F.struct(F.lit("mae").alias("metric"), F.col("mae").alias("value")),
         F.struct(F.lit("rmse").alias("metric"), F.col("rmse").alias("value")),

@@ -17,7 +17,10 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="aerocast-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        # the checkpoint folder is a static setting: restart the session with one
+        session.stop()
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        session = build_session("local[4]", 8, "aerocast-tests", {"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
