@@ -162,8 +162,26 @@ def approx_drift_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _psi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profile = materialize(spark, drift.reference_profile(_train_features(spark, tables_dir)))
-    recent = drift.recent_rows(feats.complete_feature_rows(inputs.daily_raw(spark, tables_dir)))
+    """PSI of the last 60 complete rows against the training-row profile.
+
+    Features are built once over D; the training rows (supervised, role
+    'train') and the recent window are both cut from that frame.
+    """
+    from aerocast.config import TEST_DAYS, feature_names
+
+    flagged = feats.build_supervised(inputs.daily_raw(spark, tables_dir), drop=False)
+    complete = F.lit(True)
+    for c in feature_names():
+        complete = complete & F.col(c).isNotNull()
+    latest_sup = F.max(F.when(F.col("supervised"), F.col("date"))).over(Window.partitionBy("station_id"))
+    rows = materialize(
+        spark,
+        flagged.withColumn("complete", complete).withColumn(
+            "train", F.col("supervised") & (F.col("date") <= F.date_sub(latest_sup, TEST_DAYS))
+        ),
+    )
+    profile = materialize(spark, drift.reference_profile(rows.where(F.col("train"))))
+    recent = drift.recent_rows(rows.where(F.col("complete")))
     return drift.feature_psi(profile, recent)
 
 
