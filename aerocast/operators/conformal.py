@@ -59,6 +59,84 @@ def conformal_offsets(
     )
 
 
+def with_inline_offsets(
+    rows: DataFrame,
+    lower_pred: str = "pred_lower",
+    upper_pred: str = "pred_upper",
+) -> DataFrame:
+    """Add each station's offsets (``off_lower``, ``off_upper``) to all of its rows.
+
+    ``rows`` holds the train and test rows of every station with ``role``.
+    Calibration membership and the quantiles are window functions over the
+    station, so train and test rows are read once and never joined back.
+    Stations with fewer than the minimum training rows get null offsets.
+    """
+    w = Window.partitionBy("station_id")
+    train = F.col("role") == "train"
+    n = F.count(F.when(train, F.lit(1))).over(w)
+    m = F.greatest(F.bround(n * CALIBRATION_FRACTION, 0).cast("bigint"), F.lit(MIN_CALIBRATION_ROWS))
+    back = F.count(F.when(train, F.lit(1))).over(
+        w.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    flagged = rows.withColumns({"n_train": n, "n_calibration": m, "_back": back}).withColumn(
+        "calibration", train & (F.col("_back") <= F.col("n_calibration"))
+    )
+    ok = F.col("n_train") >= MIN_CALIBRATION_ROWS
+    cal = F.col("calibration") & ok
+    q = 1.0 - LOWER
+    lo = F.percentile(F.when(cal, F.col(lower_pred) - F.col("actual")), F.lit(q)).over(w)
+    hi = F.percentile(F.when(cal, F.col("actual") - F.col(upper_pred)), F.lit(UPPER)).over(w)
+    return flagged.withColumns(
+        {
+            "off_lower": F.when(ok, F.greatest(lo, F.lit(0.0))),
+            "off_upper": F.when(ok, F.greatest(hi, F.lit(0.0))),
+        }
+    ).drop("_back")
+
+
+def offsets_long(rows_with_offsets: DataFrame) -> DataFrame:
+    """One row per (station_id, level) from rows carrying inline offsets."""
+    per = rows_with_offsets.where(F.col("off_lower").isNotNull()).groupBy("station_id").agg(
+        F.first("n_calibration").alias("n_calibration"),
+        F.first("off_lower").alias("lo"),
+        F.first("off_upper").alias("hi"),
+    )
+    levels = F.array(
+        F.struct(F.lit(LOWER).alias("level"), F.col("lo").alias("offset")),
+        F.struct(F.lit(MEDIAN).alias("level"), F.lit(0.0).alias("offset")),
+        F.struct(F.lit(UPPER).alias("level"), F.col("hi").alias("offset")),
+    )
+    return per.select("station_id", F.inline(levels), "n_calibration").select(
+        "station_id", "level", "n_calibration", "offset"
+    )
+
+
+def band_columns(
+    rows: DataFrame,
+    lower_pred: str = "pred_lower",
+    median_pred: str = "pred_median",
+    upper_pred: str = "pred_upper",
+) -> DataFrame:
+    """Calibrated, sorted band from inline offsets (null bounds without offsets)."""
+    has = F.col("off_lower").isNotNull() & F.col("off_upper").isNotNull()
+    values = F.array_sort(
+        F.array(
+            F.col(lower_pred) - F.col("off_lower"),
+            F.col(median_pred),
+            F.col(upper_pred) + F.col("off_upper"),
+        )
+    )
+    banded = rows.withColumn("_band", F.when(has, values))
+    return banded.withColumns(
+        {
+            "lower": F.col("_band")[0],
+            "median": F.col("_band")[1],
+            "upper": F.col("_band")[2],
+            "nominal_coverage": F.lit(NOMINAL_COVERAGE),
+        }
+    ).drop("_band")
+
+
 def offsets_wide(offsets: DataFrame) -> DataFrame:
     return offsets.groupBy("station_id").agg(
         F.max(F.when(F.col("level") == LOWER, F.col("offset"))).alias("off_lower"),

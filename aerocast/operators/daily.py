@@ -10,6 +10,7 @@ from aerocast.config import WEATHER_COLUMNS
 from aerocast.functions.timecols import utc_date
 
 DAILY_COLUMNS = ("station_id", "date", *WEATHER_COLUMNS, "pm2_5_mean", "pm10_mean")
+_DAY_ENTRIES = "array<struct<date:date,n_readings:bigint,pm2_5_mean:double,pm10_mean:double>>"
 
 
 def daily_means(clean_hourly: DataFrame) -> DataFrame:
@@ -31,20 +32,35 @@ def hourly_to_daily(clean_hourly: DataFrame) -> DataFrame:
     """Daily means with every day from a station's first to last day present.
 
     Days without any row appear with null means and ``n_readings = 0``. The
-    calendar spine is generated per station from two numbers (first and last
-    day) and joined back on (station_id, date).
+    hourly input is read once: each station's first observed day carries the
+    calendar of that station (generated from its first and last day), and the
+    calendar rows are merged with the observed days by one aggregation in
+    which an observed day always wins.
     """
     observed = daily_means(clean_hourly)
-    return (
-        station_calendar(observed)
-        .join(observed, ["station_id", "date"], "left")
-        .select(
-            "station_id",
-            "date",
-            "pm2_5_mean",
-            "pm10_mean",
-            F.coalesce("n_readings", F.lit(0).cast("bigint")).alias("n_readings"),
-        )
+    w = Window.partitionBy("station_id")
+    bounded = observed.withColumns({"_lo": F.min("date").over(w), "_hi": F.max("date").over(w)})
+    zero = F.lit(0).cast("bigint")
+    null = F.lit(None).cast("double")
+    entries = F.array(
+        F.struct(F.col("date"), F.col("n_readings"), F.col("pm2_5_mean"), F.col("pm10_mean")),
+    )
+    calendar = F.when(
+        F.col("date") == F.col("_lo"),
+        F.transform(
+            F.sequence(F.col("_lo"), F.col("_hi")),
+            lambda d: F.struct(d.alias("date"), zero.alias("n_readings"), null.alias("pm2_5_mean"),
+                               null.alias("pm10_mean")),
+        ),
+    ).otherwise(F.array().cast(_DAY_ENTRIES))
+    rows = bounded.select("station_id", F.inline(F.concat(entries, calendar)))
+    best = F.max(F.struct("n_readings", "pm2_5_mean", "pm10_mean")).alias("b")
+    return rows.groupBy("station_id", "date").agg(best).select(
+        "station_id",
+        "date",
+        F.col("b.pm2_5_mean").alias("pm2_5_mean"),
+        F.col("b.pm10_mean").alias("pm10_mean"),
+        F.col("b.n_readings").alias("n_readings"),
     )
 
 

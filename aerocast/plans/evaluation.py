@@ -68,20 +68,18 @@ def persistence_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _persistence_offsets(rows: DataFrame) -> DataFrame:
-    train = rows.where(F.col("role") == "train")
-    return conformal.conformal_offsets(conformal.with_calibration_flag(train))
+def _persistence_calibrated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conformal.with_inline_offsets(persistence_rows(spark, tables_dir))
 
 
 def conformal_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split-conformal offsets of the persistence forecast per station and level."""
-    return _persistence_offsets(persistence_rows(spark, tables_dir))
+    return conformal.offsets_long(_persistence_calibrated(spark, tables_dir))
 
 
 def _persistence_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = persistence_rows(spark, tables_dir)
-    test = rows.where(F.col("role") == "test")
-    return conformal.apply_band(test, _persistence_offsets(rows))
+    rows = _persistence_calibrated(spark, tables_dir)
+    return conformal.band_columns(rows.where(F.col("role") == "test"))
 
 
 def interval_band(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from aerocast.operators import daily as daily_ops
 from aerocast.operators import features as feats
 from aerocast.operators import leakage
 from aerocast.plans import inputs
+from aerocast.session import materialize
 
 
 def hourly_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def _candidate_builder(daily: DataFrame) -> DataFrame:
 def leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perturb one future value per station and count changed earlier feature rows."""
     builders = {"features_26": feats.build_features, "candidate_features": _candidate_builder}
-    return leakage.leakage_mismatches(inputs.daily_raw(spark, tables_dir), builders)
+    daily = materialize(spark, inputs.daily_raw(spark, tables_dir))
+    return leakage.leakage_mismatches(daily, builders)
 
 
 def gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
