@@ -166,8 +166,8 @@ def seasonal_ar(spark: SparkSession, tables_dir: str, alpha: float = 1e-6) -> Da
     )
 
 
-def _cv_fold_fits(train: DataFrame, params: dict, features=None) -> DataFrame:
-    """Pooled boosted-tree fit per CV fold; returns validation predictions with ``fold``."""
+def _cv_fold_tasks(train: DataFrame, params: dict, features=None):
+    """One task per CV fold: a pooled boosted-tree fit scored on that fold's block."""
     blocked = train.where(F.col("cv_block").isNotNull())
 
     def one(k: int):
@@ -177,13 +177,21 @@ def _cv_fold_fits(train: DataFrame, params: dict, features=None) -> DataFrame:
             return trees.predict_gbt(model, valid, features).withColumn("fold", F.lit(k))
         return run
 
-    preds = trees.parallel([one(k) for k in range(1, CV_FOLDS + 1)])
-    out = preds[0]
-    for p in preds[1:]:
-        out = out.unionByName(p)
+    return [one(k) for k in range(1, CV_FOLDS + 1)]
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
     return out
 
 
+def _cv_fold_fits(train: DataFrame, params: dict, features=None) -> DataFrame:
+    """Pooled boosted-tree fit per CV fold; returns validation predictions with ``fold``."""
+    return _union(trees.parallel(_cv_fold_tasks(train, params, features)))
+
+
 def _cv_mae(fold_preds: DataFrame) -> DataFrame:
     """Mean over folds of the pooled fold MAE."""
     per_fold = fold_preds.groupBy("fold").agg(mae(F.col(TARGET) - F.col("prediction")).alias("mae"))
@@ -199,13 +207,18 @@ PARAM_TRIALS = (
 
 
 def param_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded search over boosted-tree settings, each trial scored by expanding-window CV MAE."""
+    """Seeded search over boosted-tree settings, each trial scored by expanding-window CV MAE.
+
+    All trial x fold fits are independent and run concurrently.
+    """
     train = materialize(spark, splits.with_cv_block(inputs.split_supervised(spark, tables_dir).where(
         F.col("role") == "train")))
+    trials = [{**trees.QUICK_GBT_PARAMS, **t} for t in PARAM_TRIALS]
+    tasks = [task for p in trials for task in _cv_fold_tasks(train, p)]
+    preds = trees.parallel(tasks)
     rows = []
-    for i, trial in enumerate(PARAM_TRIALS, start=1):
-        params = {**trees.QUICK_GBT_PARAMS, **trial}
-        res = _cv_mae(_cv_fold_fits(train, params)).collect()[0]
+    for i, (trial, params) in enumerate(zip(PARAM_TRIALS, trials), start=1):
+        res = _cv_mae(_union(preds[(i - 1) * CV_FOLDS:i * CV_FOLDS])).collect()[0]
         rows.append((i, int(trial["maxDepth"]), float(trial["stepSize"]), int(params["maxIter"]),
                      res["cv_mae"], res["cv_mae_std"]))
     out = spark.createDataFrame(
@@ -228,24 +241,37 @@ def feature_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = leakage.leakage_mismatches(daily, {n: builder([n]) for n in names})
     leak = {r["builder"]: r["bad"] == 0 for r in checks.groupBy("builder").agg(F.sum("mismatches").alias("bad")).collect()}
 
-    def cv_for(groups) -> float:
+    def cv_train(groups):
         cols = base_cols + [c for g in groups for c in feats.CANDIDATE_COLUMNS[g]]
         sup = feats.build_with_candidates(daily, groups).dropna(how="any", subset=[*cols, TARGET])
-        train = splits.with_cv_block(splits.with_role(sup).where(F.col("role") == "train"))
-        return _cv_mae(_cv_fold_fits(train, trees.QUICK_GBT_PARAMS, cols)).collect()[0]["cv_mae"]
-
-    baseline = cv_for([])
+        return splits.with_cv_block(splits.with_role(sup).where(F.col("role") == "train")), cols
+
+    def cv_scores(group_sets: list[list[str]]) -> list[float]:
+        tasks = []
+        for groups in group_sets:
+            train, cols = cv_train(groups)
+            tasks += _cv_fold_tasks(train, trees.QUICK_GBT_PARAMS, cols)
+        preds = trees.parallel(tasks)
+        return [
+            _cv_mae(_union(preds[i * CV_FOLDS:(i + 1) * CV_FOLDS])).collect()[0]["cv_mae"]
+            for i in range(len(group_sets))
+        ]
+
+    passing = [n for n in names if leak.get(n, True)]
+    scores = cv_scores([[]] + [[n] for n in passing])
+    baseline = scores[0]
+    by_name = dict(zip(passing, scores[1:]))
     results = []
     keepers = []
     for n in names:
         ok = leak.get(n, True)
-        score = cv_for([n]) if ok else None
+        score = by_name.get(n)
         delta = None if score is None or baseline is None else score - baseline
         keep = delta is not None and delta < 0
         if keep:
             keepers.append(n)
         results.append((n, ok, score, delta, keep))
-    combined = cv_for(keepers) if keepers else baseline
+    combined = cv_scores([keepers])[0] if keepers else baseline
     results.append(("combined", all(leak.get(k, True) for k in keepers), combined,
                     None if combined is None or baseline is None else combined - baseline, None))
     results.append(("baseline", True, baseline, 0.0, None))
