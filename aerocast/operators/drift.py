@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerocast.functions.rounding import py_round
+
 from aerocast.config import (
     CALENDAR_FEATURES,
     DRIFT_WINDOW_ROWS,
@@ -190,7 +192,7 @@ def feature_psi(profile: DataFrame, recent_features: DataFrame) -> DataFrame:
     return (
         glob.select("station_id", "feature")
         .join(per_feature, ["station_id", "feature"], "left")
-        .select("station_id", "feature", F.round("psi_raw", 4).alias("psi"), status.alias("status"), "psi_raw")
+        .select("station_id", "feature", py_round(F.col("psi_raw"), 4).alias("psi"), status.alias("status"), "psi_raw")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocast.config import DRIFT_WINDOW_ROWS, ERROR_RATIO_ALERT, GATE_TOLERANCE_PCT
+from aerocast.functions.rounding import py_round
 
 # Only the part of a metrics document the gate reads; anything else is ignored.
 METRICS_DOC_SCHEMA = "model struct<test: struct<mae: double, rmse: double>>"
@@ -115,7 +116,7 @@ def recent_error_drift(actuals: DataFrame, docs: DataFrame, window_rows: int = D
         "window_end",
         "recent_mae",
         committed.alias("committed_mae"),
-        F.round("_ratio", 3).alias("ratio"),
+        py_round(F.col("_ratio"), 3).alias("ratio"),
         (~F.isnan("_ratio") & (F.col("_ratio") > ERROR_RATIO_ALERT)).alias("alert"),
     )
 

@@ -16,6 +16,7 @@ from aerocast.config import (
     feature_names,
 )
 from aerocast.functions import aqi
+from aerocast.functions.rounding import py_round
 from aerocast.functions.stats import mae, rmse
 from aerocast.operators import baselines, conformal, drift, leakage, quality, ridge, splits, trees
 from aerocast.operators import daily as daily_ops
@@ -31,7 +32,17 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, inputs.supervised_with_baselines(spark, tables_dir))
 
 
+PREDICTION_SCHEMA = "station_id bigint, date date, actual double, prediction double"
+BAND_SCHEMA = "station_id bigint, date date, lower double, median double, upper double, nominal_coverage double"
+
+
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
 def _gbt_test_predictions(split: DataFrame, params: dict) -> DataFrame:
+    if split.where(F.col("role") == "train").isEmpty():
+        return _empty(split.sparkSession, PREDICTION_SCHEMA)
     model = trees.fit_gbt(split.where(F.col("role") == "train"), params=params)
     test = split.where(F.col("role") == "test")
     return trees.predict_gbt(model, test).select(
@@ -59,6 +70,13 @@ def _calibrated_band(split: DataFrame, rows: DataFrame, params: dict | None = No
     fit_part = train.where(~F.col("calibration"))
     cal_part = train.where(F.col("calibration"))
     keys = ["station_id", "date"]
+    if fit_part.isEmpty():
+        null = F.lit(None).cast("double")
+        empty_offsets = split.sparkSession.createDataFrame(
+            [], "station_id bigint, level double, n_calibration bigint, offset double")
+        banded = rows.select(*keys).withColumns(
+            {"lower": null, "median": null, "upper": null, "nominal_coverage": F.lit(conformal.NOMINAL_COVERAGE)})
+        return banded, empty_offsets
     model_cal, table_cal = trees.fit_quantile_forest(fit_part, params=params)
     cal_pred = trees.predict_quantiles(model_cal, table_cal, cal_part, keys).join(
         cal_part.select(*keys, F.col(TARGET).alias("actual"), "calibration", "n_train", "n_calibration"), keys
@@ -72,6 +90,8 @@ def _calibrated_band(split: DataFrame, rows: DataFrame, params: dict | None = No
 def quantile_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calibrated 80 % band per held-out row from a quantile forest and split-conformal offsets."""
     split = _split(spark, tables_dir)
+    if split.where(F.col("role") == "train").isEmpty():
+        return _empty(spark, BAND_SCHEMA)
     banded, _ = _calibrated_band(split, split.where(F.col("role") == "test"))
     return banded.select("station_id", "date", "lower", "median", "upper", "nominal_coverage")
 
@@ -105,7 +125,10 @@ def multi_horizon(spark: SparkSession, tables_dir: str, params: dict | None = No
             return trees.predict_gbt(model, hr.where(F.col("role") == "test"))
         return run
 
-    scored = trees.parallel([one(h) for h in HORIZONS])
+    trained = [h for h in HORIZONS if not rows.where((F.col("horizon") == h) & (F.col("role") == "train")).isEmpty()]
+    if not trained:
+        return _empty(spark, "station_id bigint, horizon int, n_test bigint, persistence_mae double, model_mae double")
+    scored = trees.parallel([one(h) for h in trained])
     out = scored[0]
     for s in scored[1:]:
         out = out.unionByName(s)
@@ -213,6 +236,9 @@ def param_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     train = materialize(spark, splits.with_cv_block(inputs.split_supervised(spark, tables_dir).where(
         F.col("role") == "train")))
+    schema = "trial int, max_depth int, step_size double, max_iter int, cv_mae double, cv_mae_std double"
+    if train.where(F.col("cv_block") == 0).isEmpty():
+        return _empty(spark, schema + ", rank int")
     trials = [{**trees.QUICK_GBT_PARAMS, **t} for t in PARAM_TRIALS]
     tasks = [task for p in trials for task in _cv_fold_tasks(train, p)]
     preds = trees.parallel(tasks)
@@ -221,9 +247,7 @@ def param_search(spark: SparkSession, tables_dir: str) -> DataFrame:
         res = _cv_mae(_union(preds[(i - 1) * CV_FOLDS:i * CV_FOLDS])).collect()[0]
         rows.append((i, int(trial["maxDepth"]), float(trial["stepSize"]), int(params["maxIter"]),
                      res["cv_mae"], res["cv_mae_std"]))
-    out = spark.createDataFrame(
-        rows, "trial int, max_depth int, step_size double, max_iter int, cv_mae double, cv_mae_std double"
-    )
+    out = spark.createDataFrame(rows, schema)
     return out.withColumn("rank", F.row_number().over(Window.orderBy("cv_mae", "trial")).cast("int"))
 
 
@@ -246,10 +270,12 @@ def feature_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
         sup = feats.build_with_candidates(daily, groups).dropna(how="any", subset=[*cols, TARGET])
         return splits.with_cv_block(splits.with_role(sup).where(F.col("role") == "train")), cols
 
-    def cv_scores(group_sets: list[list[str]]) -> list[float]:
+    def cv_scores(group_sets: list[list[str]]) -> list[float | None]:
         tasks = []
         for groups in group_sets:
             train, cols = cv_train(groups)
+            if train.where(F.col("cv_block") == 0).isEmpty():
+                return [None] * len(group_sets)
             tasks += _cv_fold_tasks(train, trees.QUICK_GBT_PARAMS, cols)
         preds = trees.parallel(tasks)
         return [
@@ -475,6 +501,13 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str, enforce_
     return metrics
 
 
+BATCH_SCHEMA = (
+    "station_id bigint, city string, latitude double, longitude double, feature_date date, "
+    "prediction_date date, predicted_pm25 double, pm25_lower double, pm25_upper double, "
+    "interval_coverage double, category string, unhealthy boolean, units string, model_version string"
+)
+
+
 def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
     """Next-day forecast record per station from the latest complete live feature row.
 
@@ -486,6 +519,8 @@ def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = N
 
     p = params or trees.QUICK_GBT_PARAMS
     split = _split(spark, tables_dir)
+    if split.where(F.col("role") == "train").isEmpty():
+        return _empty(spark, BATCH_SCHEMA)
     live = ingest.live_daily_table(spark, tables_dir)
     latest = materialize(spark, serving.latest_complete_rows(live))
     point = trees.fit_gbt(split.where(F.col("role") == "train"), params=p)
@@ -502,7 +537,7 @@ def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = N
         .join(st, "station_id", "left")
         .join(F.broadcast(ct), "city_id", "left")
     )
-    v = F.round("prediction", 2)
+    v = py_round(F.col("prediction"), 2)
     return j.select(
         "station_id",
         F.col("city_name").alias("city"),
@@ -511,8 +546,8 @@ def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = N
         F.col("date").alias("feature_date"),
         F.date_add("date", 1).alias("prediction_date"),
         v.alias("predicted_pm25"),
-        F.round("lower", 2).alias("pm25_lower"),
-        F.round("upper", 2).alias("pm25_upper"),
+        py_round(F.col("lower"), 2).alias("pm25_lower"),
+        py_round(F.col("upper"), 2).alias("pm25_upper"),
         F.when(F.col("lower").isNotNull(), F.lit(conformal.NOMINAL_COVERAGE)).alias("interval_coverage"),
         aqi.category(v).alias("category"),
         aqi.unhealthy(v).alias("unhealthy"),

@@ -57,3 +57,18 @@ def test_alert_at_80_and_none_at_9(spark):
     assert "Alpha" in out[10].message and "80.0" in out[10].message and "2025-01-02" in out[10].message
     assert not out[11].alert and out[11].message.endswith("No alert.")
     assert out[11].city is None
+
+
+def test_rounding_follows_exact_binary_value(spark):
+    import random
+
+    from aerocast.functions.rounding import py_round
+
+    random.seed(3)
+    # near-ties: means of one-decimal readings, and classic binary cases
+    vals = [0.105, 2.675, 0.125, -0.125, 12.58 - 12.475, 1.005, 1234.565, 0.5, 1.5, -2.5]
+    vals += [sum(random.choice([0.1 * i for i in range(100)]) for _ in range(4)) / 4 for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    for n in (2, 3):
+        got = [r[0] for r in df.select(py_round(F.col("x"), n)).collect()]
+        assert got == [round(v, n) for v in vals]
