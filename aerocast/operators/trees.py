@@ -50,12 +50,27 @@ def assemble(df: DataFrame, features: Sequence[str] | None = None, out: str = "f
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
 
 
+ROWS_PER_TASK = 250_000
+MIN_FIT_PARTITIONS = 4
+
+
+def sized_for_fit(data: DataFrame) -> DataFrame:
+    """Repartition a training frame by its size.
+
+    Tree learners run several short jobs per tree, each with one task per
+    partition, so a small frame split into many partitions pays mostly
+    scheduling; a large one gets one partition per ``ROWS_PER_TASK`` rows.
+    """
+    n = data.count()
+    return data.repartition(max(MIN_FIT_PARTITIONS, -(-n // ROWS_PER_TASK)))
+
+
 def fit_gbt(train: DataFrame, features: Sequence[str] | None = None, target: str = TARGET,
             params: dict | None = None) -> GBTRegressionModel:
     """Fit the boosted-tree point model on assembled training rows."""
     p = dict(params or GBT_PARAMS)
     gbt = GBTRegressor(featuresCol="features", labelCol=target, predictionCol="prediction", **p)
-    return gbt.fit(assemble(train, features).select("features", target))
+    return gbt.fit(sized_for_fit(assemble(train, features).select("features", target)))
 
 
 def predict_gbt(model: GBTRegressionModel, rows: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
@@ -75,7 +90,7 @@ def fit_quantile_forest(train: DataFrame, features: Sequence[str] | None = None,
     """Grow the forest and the per-leaf quantile table. Returns (model, leaf_table)."""
     p = dict(params or FOREST_PARAMS)
     rf = RandomForestRegressor(featuresCol="features", labelCol=target, leafCol="leaves", **p)
-    data = assemble(train, features).select("features", target)
+    data = sized_for_fit(assemble(train, features).select("features", target)).persist()
     model = rf.fit(data)
     leaves = model.transform(data).select(target, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
     table = leaves.groupBy("tree", "leaf").agg(
