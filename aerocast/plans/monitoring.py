@@ -28,6 +28,13 @@ def city_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sensor_kind_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-cost against reference sensors per city and month, on days both report."""
+    return fleet.sensor_kind_bias(
+        inputs.hourly_daily(spark, tables_dir), inputs.stations(spark, tables_dir), inputs.cities(spark, tables_dir)
+    )
+
+
 def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.station_coverage(inputs.clean_hourly_table(spark, tables_dir))
 

@@ -188,3 +188,17 @@ FROM anchor a LEFT JOIN tail t ON t.station_id = a.station_id AND t.back = 1"""
 STREAM_ALERTS_SQL = f"""WITH {HOURLY_TO_DAILY_CTE}
 SELECT station_id, date, pm2_5_mean, {_CATEGORY} AS category, greatest(pm2_5_mean, 0) > 35.4 AS unhealthy
 FROM obs WHERE pm2_5_mean IS NOT NULL"""
+
+SENSOR_KIND_BIAS_SQL = f"""WITH {HOURLY_TO_DAILY_CTE},
+k AS (
+  SELECT s.city_id, h.date, lower(trim(s.sensor_kind)) AS kind, avg(h.pm2_5_mean) AS pm, count(*) AS n
+  FROM h2d h JOIN stations s ON s.station_id = h.station_id
+  WHERE h.pm2_5_mean IS NOT NULL GROUP BY 1, 2, 3),
+p AS (
+  SELECT l.city_id, l.date, l.pm AS low_cost, r.pm AS reference, l.n AS n_low, r.n AS n_ref
+  FROM k l JOIN k r ON r.city_id = l.city_id AND r.date = l.date
+  WHERE l.kind = 'low_cost' AND r.kind = 'reference')
+SELECT p.city_id, c.city_name, CAST(date_trunc('month', p.date) AS DATE) AS month, count(*) AS days,
+  avg(low_cost) AS low_cost_mean, avg(reference) AS reference_mean, avg(low_cost - reference) AS bias,
+  max(n_low) AS max_low_cost_stations, max(n_ref) AS max_reference_stations
+FROM p LEFT JOIN cities c ON c.city_id = p.city_id GROUP BY 1, 2, 3"""

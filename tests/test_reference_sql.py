@@ -49,6 +49,7 @@ CASES = [
     (monitoring.category_day_counts, monitoring_sql.CATEGORY_DAY_COUNTS_SQL),
     (monitoring.city_daily_summary, monitoring_sql.CITY_DAILY_SUMMARY_SQL),
     (monitoring.station_coverage, monitoring_sql.STATION_COVERAGE_SQL),
+    (monitoring.sensor_kind_bias, monitoring_sql.SENSOR_KIND_BIAS_SQL),
     (monitoring.reading_audit, monitoring_sql.READING_AUDIT_SQL),
     (monitoring.forecast_actuals, monitoring_sql.FORECAST_ACTUALS_SQL),
     (monitoring.forecast_skill, monitoring_sql.FORECAST_SKILL_SQL),
