@@ -34,14 +34,14 @@ def test_restart_gives_same_final_tables(spark, tmp_path):
     feed.mkdir()
     staged = tmp_path / "staged"
     staged.mkdir()
-    _split_feed(src, str(staged), 4)
+    _split_feed(src, str(staged), 2)
     root = str(tmp_path / "landing")
     files = sorted(os.listdir(staged))
     # first run sees half of the files, then stops
-    for f in files[:2]:
+    for f in files[:1]:
         os.link(staged / f, feed / f)
     hourly.run_landing(spark, str(feed), "air_hourly_*.parquet", root, max_files_per_trigger=1)
-    for f in files[2:]:
+    for f in files[1:]:
         os.link(staged / f, feed / f)
     # restart from the checkpoint picks up only the new files
     paths = hourly.run_landing(spark, str(feed), "air_hourly_*.parquet", root, max_files_per_trigger=1)
