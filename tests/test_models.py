@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aerocast.config import feature_names
 from aerocast.plans import evaluation, training
 
 
@@ -34,3 +35,33 @@ def test_quantile_forest_band(spark, sf001):
     ).first()[0]
     assert 0.65 <= cov <= 0.95
     assert band.select(F.min("nominal_coverage"), F.max("nominal_coverage")).first() == (pytest.approx(0.8), pytest.approx(0.8))
+
+
+def test_training_run_outputs_round_trip(spark, sf001, tmp_path):
+    from aerocast.operators import gate, trees
+
+    out = str(tmp_path / "run")
+    quick = {**trees.QUICK_GBT_PARAMS, "maxIter": 5}
+    res = training.train(spark, sf001, enforce_gate=False, params=quick)
+    metrics = res.metrics.toPandas()
+    assert set(metrics["model"]) == {"persistence", "seasonal_naive", "gbt", "interval"}
+    assert all(v == pytest.approx(0.8) for v in metrics[metrics["metric"] == "nominal_coverage"]["value"])
+    # baseline rows equal the baseline metrics job on the test split
+    base = evaluation.baseline_metrics(spark, sf001).where("split = 'test'").toPandas()
+    for _, r in base.iterrows():
+        got = metrics[(metrics.station_id == r.station_id) & (metrics.model == r.model) & (metrics.metric == "mae")]
+        assert got["value"].iloc[0] == pytest.approx(r.mae)
+    docs = training.metrics_documents(res.metrics)
+    parsed = gate.metrics_docs(docs.withColumn("doc_id", F.col("station_id"))).toPandas().set_index("station_id")
+    gbt_mae = metrics[(metrics.model == "gbt") & (metrics.split == "test") & (metrics.metric == "mae")]
+    for _, r in gbt_mae.iterrows():
+        assert not parsed.loc[r.station_id, "malformed"]
+        assert parsed.loc[r.station_id, "test_mae"] == pytest.approx(r.value)
+    training.save_point_model(spark, res.point_model, res.split, out)
+    meta = spark.read.parquet(out + "/meta").toPandas()
+    assert len(meta) == metrics["station_id"].nunique()
+    assert list(meta["feature_names"].iloc[0]) == feature_names()
+
+
+def test_gated_training_run_is_empty_when_every_station_fails(spark, sf001):
+    assert training.training_run(spark, sf001).count() == 0
