@@ -63,3 +63,8 @@ def latest_feature_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_live_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = live_daily_table(spark, tables_dir)
     return serving.rejected_stations(live, serving.latest_feature_row(live))
+
+
+def write_rejections(rejected: DataFrame, path: str) -> None:
+    """Append the stations a forecast run could not serve, with their reason and the run time."""
+    rejected.withColumn("rejected_at", F.current_timestamp()).write.mode("append").parquet(path)

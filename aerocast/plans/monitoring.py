@@ -215,3 +215,39 @@ def recent_error_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gate.drift_check(drift_summary(spark, tables_dir), recent_error_drift(spark, tables_dir))
+
+
+def run_drift_check(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """Drift check job with its outputs: per-feature PSI rows, the report, and retrain triggers.
+
+    Stations with drift are appended to ``retrain_trigger`` keyed by the run
+    time, the table a retraining scheduler reads.
+    """
+    import os
+
+    psi = materialize(spark, _psi(spark, tables_dir))
+    psi.drop("psi_raw").write.mode("overwrite").parquet(os.path.join(output_dir, "feature_psi"))
+    report = materialize(spark, gate.drift_check(drift.drift_summary(psi), recent_error_drift(spark, tables_dir)))
+    report.write.mode("overwrite").parquet(os.path.join(output_dir, "drift_report"))
+    (
+        report.where(F.col("drift_detected"))
+        .select("station_id", F.current_timestamp().alias("signalled_at"), "n_alert", "error_alert")
+        .write.mode("append")
+        .parquet(os.path.join(output_dir, "retrain_trigger"))
+    )
+    return report
+
+
+def publish_alerts(alerts: DataFrame, sink_path: str) -> None:
+    """Write the alert rows (alert true) to the notification sink, one partition per prediction date.
+
+    Dynamic partition overwrite makes a rerun for the same dates replace, not
+    duplicate, their notifications.
+    """
+    (
+        alerts.where(F.col("alert"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("prediction_date")
+        .parquet(sink_path)
+    )
