@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the evaluation jobs return."""
 
-from aerocast.plans.preparation_sql import DAILY_CTE, SUPERVISED_CTE
+from aerocast.plans.preparation_sql import SUPERVISED_CTE
 
 CHRONO_SPLIT_SQL = f"WITH {SUPERVISED_CTE} SELECT * FROM split"
 
