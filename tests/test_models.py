@@ -65,3 +65,26 @@ def test_training_run_outputs_round_trip(spark, sf001, tmp_path):
 
 def test_gated_training_run_is_empty_when_every_station_fails(spark, sf001):
     assert training.training_run(spark, sf001).count() == 0
+
+
+def test_backtest_counts_and_baselines_match_walk_forward_metrics(spark, sf001):
+    from aerocast.operators import trees
+
+    quick = {**trees.QUICK_GBT_PARAMS, "maxIter": 3}
+    bt = training.walk_forward_backtest(spark, sf001, params=quick).toPandas()
+    wf = evaluation.walk_forward_metrics(spark, sf001).toPandas().set_index(["station_id", "fold"])
+    summary = evaluation.walk_forward_summary(spark, sf001).toPandas().set_index("station_id")
+    per = bt[bt["fold"].notna()]
+    assert len(per) == len(wf)
+    for _, r in per.iterrows():
+        w = wf.loc[(r.station_id, int(r.fold))]
+        assert r.n_test == w.n_test
+        assert r.persistence_mae == pytest.approx(w.persistence_mae)
+        assert (r.seasonal_mae != r.seasonal_mae and w.seasonal_mae != w.seasonal_mae) or \
+            r.seasonal_mae == pytest.approx(w.seasonal_mae)
+    pooled = bt[bt["fold"].isna()].set_index("station_id")
+    for st, r in pooled.iterrows():
+        assert r.n_test == summary.loc[st, "n_predictions"]
+        assert r.persistence_mae == pytest.approx(summary.loc[st, "persistence_mae"])
+        beats = per[(per.station_id == st) & (per.model_mae < per.persistence_mae)]
+        assert r.folds_beating_persistence == len(beats)
