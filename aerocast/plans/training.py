@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql import functions as F
 
 from aerocast.config import (
@@ -64,27 +65,46 @@ def save_point_model(spark: SparkSession, model, split: DataFrame, path: str) ->
     ).write.mode("overwrite").parquet(os.path.join(path, "meta"))
 
 
-def _calibrated_band(split: DataFrame, rows: DataFrame, params: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Quantile forest with split-conformal offsets; returns (banded rows, offsets)."""
+def fit_band_models(split: DataFrame, params: dict | None = None):
+    """Quantile forest and split-conformal offsets from the training rows.
+
+    The forest used for calibration is fitted without each station's
+    calibration tail; the offsets come from its predictions on that tail;
+    the forest that serves is refitted on all training rows. Returns
+    (model, leaf_table, offsets), or None when there is nothing to fit.
+    """
     train = conformal.with_calibration_flag(split.where(F.col("role") == "train"))
     fit_part = train.where(~F.col("calibration"))
     cal_part = train.where(F.col("calibration"))
-    keys = ["station_id", "date"]
     if fit_part.isEmpty():
-        null = F.lit(None).cast("double")
-        empty_offsets = split.sparkSession.createDataFrame(
-            [], "station_id bigint, level double, n_calibration bigint, offset double")
-        banded = rows.select(*keys).withColumns(
-            {"lower": null, "median": null, "upper": null, "nominal_coverage": F.lit(conformal.NOMINAL_COVERAGE)})
-        return banded, empty_offsets
+        return None
+    keys = ["station_id", "date"]
     model_cal, table_cal = trees.fit_quantile_forest(fit_part, params=params)
     cal_pred = trees.predict_quantiles(model_cal, table_cal, cal_part, keys).join(
         cal_part.select(*keys, F.col(TARGET).alias("actual"), "calibration", "n_train", "n_calibration"), keys
     )
     offsets = conformal.conformal_offsets(cal_pred)
     model_all, table_all = trees.fit_quantile_forest(train, params=params)
-    pred = trees.predict_quantiles(model_all, table_all, rows, keys)
-    return conformal.apply_band(pred, offsets), offsets
+    return model_all, table_all, offsets
+
+
+def band_rows(models, rows: DataFrame) -> DataFrame:
+    """Calibrated band per row from fitted band models (null bounds without models)."""
+    keys = ["station_id", "date"]
+    if models is None:
+        null = F.lit(None).cast("double")
+        return rows.select(*keys).withColumns(
+            {"lower": null, "median": null, "upper": null, "nominal_coverage": F.lit(conformal.NOMINAL_COVERAGE)})
+    model, table, offsets = models
+    return conformal.apply_band(trees.predict_quantiles(model, table, rows, keys), offsets)
+
+
+def _calibrated_band(split: DataFrame, rows: DataFrame, params: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Quantile forest with split-conformal offsets; returns (banded rows, offsets)."""
+    models = fit_band_models(split, params)
+    offsets = models[2] if models else split.sparkSession.createDataFrame(
+        [], "station_id bigint, level double, n_calibration bigint, offset double")
+    return band_rows(models, rows), offsets
 
 
 def quantile_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,7 +463,9 @@ def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, param
         *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("mae_mean", "mae_std", "rmse_mean", "rmse_std")]
     )))
 
-    banded, offsets = _calibrated_band(split, test)
+    band_models = fit_band_models(split)
+    banded = band_rows(band_models, test)
+    offsets = band_models[2] if band_models else None
     im = conformal.interval_metrics(banded.join(test.select(*keys, F.col(TARGET).alias("actual")), keys))
     names = ("nominal_coverage", "empirical_coverage", "mean_width", "pinball_p10", "pinball_p50", "pinball_p90")
     im_long = im.select("station_id", F.lit("interval").alias("model"), F.lit("test").alias("split"), F.inline(F.array(
@@ -455,7 +477,7 @@ def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, param
         .select("station_id", "model", "split", "metric", F.col("value").cast("double"), "trained_through")
     )
     profile = drift.reference_profile(split.where(F.col("role") == "train"))
-    return TrainingResult(metrics, point, None, offsets, profile, split)
+    return TrainingResult(metrics, point, band_models, offsets, profile, split)
 
 
 def training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,36 +519,36 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str, enforce_
     metrics_documents(metrics).write.mode("overwrite").parquet(os.path.join(output_dir, "metrics_docs"))
     res.profile.write.mode("overwrite").parquet(os.path.join(output_dir, "drift_profile"))
     save_point_model(spark, res.point_model, res.split, os.path.join(output_dir, "point_model"))
-    res.offsets.write.mode("overwrite").parquet(os.path.join(output_dir, "quantile_offsets"))
+    if res.quantile_models is not None:
+        forest, leaves, offsets = res.quantile_models
+        forest.write().overwrite().save(os.path.join(output_dir, "quantile_forest", "model"))
+        leaves.write.mode("overwrite").parquet(os.path.join(output_dir, "quantile_forest", "leaves"))
+        offsets.write.mode("overwrite").parquet(os.path.join(output_dir, "quantile_offsets"))
     return metrics
 
 
-BATCH_SCHEMA = (
-    "station_id bigint, city string, latitude double, longitude double, feature_date date, "
-    "prediction_date date, predicted_pm25 double, pm25_lower double, pm25_upper double, "
-    "interval_coverage double, category string, unhealthy boolean, units string, model_version string"
-)
+def load_models(spark: SparkSession, model_dir: str):
+    """Saved point model, band models and per-station trained-through dates of a training run."""
+    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 
+    point = GBTRegressionModel.load(os.path.join(model_dir, "point_model", "model"))
+    meta = spark.read.parquet(os.path.join(model_dir, "point_model", "meta"))
+    forest_dir = os.path.join(model_dir, "quantile_forest")
+    try:
+        leaves = spark.read.parquet(os.path.join(forest_dir, "leaves"))
+        offsets = spark.read.parquet(os.path.join(model_dir, "quantile_offsets"))
+    except AnalysisException:  # a run without quantile models serves null bands
+        band = None
+    else:
+        band = (RandomForestRegressionModel.load(os.path.join(forest_dir, "model")), leaves, offsets)
+    return point, band, meta.select("station_id", "trained_through")
 
-def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
-    """Next-day forecast record per station from the latest complete live feature row.
 
-    Models are fitted on the stations' training rows (pooled point model,
-    quantile forest and split-conformal offsets) and applied to each
-    station's latest complete row of the live window.
-    """
-    from aerocast.plans import ingest
-
-    p = params or trees.QUICK_GBT_PARAMS
-    split = _split(spark, tables_dir)
-    if split.where(F.col("role") == "train").isEmpty():
-        return _empty(spark, BATCH_SCHEMA)
-    live = ingest.live_daily_table(spark, tables_dir)
-    latest = materialize(spark, serving.latest_complete_rows(live))
-    point = trees.fit_gbt(split.where(F.col("role") == "train"), params=p)
+def forecast_records(spark: SparkSession, tables_dir: str, latest: DataFrame, point, band_models,
+                     through: DataFrame) -> DataFrame:
+    """Published forecast rows for the latest complete feature rows."""
     pred = trees.predict_gbt(point, latest).select("station_id", "date", "prediction")
-    banded, _ = _calibrated_band(split, latest)
-    through = split.where(F.col("role") == "train").groupBy("station_id").agg(F.max("date").alias("trained_through"))
+    banded = band_rows(band_models, latest)
     st = inputs.stations(spark, tables_dir).select(
         "station_id", "city_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
     ct = inputs.cities(spark, tables_dir).select("city_id", "city_name", F.col("latitude").alias("c_lat"),
@@ -538,6 +560,10 @@ def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = N
         .join(F.broadcast(ct), "city_id", "left")
     )
     v = py_round(F.col("prediction"), 2)
+    # the published band always contains the published point value
+    lo = F.least(py_round(F.col("lower"), 2), v)
+    hi = F.greatest(py_round(F.col("upper"), 2), v)
+    has_band = F.col("lower").isNotNull() & F.col("upper").isNotNull()
     return j.select(
         "station_id",
         F.col("city_name").alias("city"),
@@ -546,9 +572,9 @@ def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = N
         F.col("date").alias("feature_date"),
         F.date_add("date", 1).alias("prediction_date"),
         v.alias("predicted_pm25"),
-        py_round(F.col("lower"), 2).alias("pm25_lower"),
-        py_round(F.col("upper"), 2).alias("pm25_upper"),
-        F.when(F.col("lower").isNotNull(), F.lit(conformal.NOMINAL_COVERAGE)).alias("interval_coverage"),
+        F.when(has_band, lo).alias("pm25_lower"),
+        F.when(has_band, hi).alias("pm25_upper"),
+        F.when(has_band, F.lit(conformal.NOMINAL_COVERAGE)).alias("interval_coverage"),
         aqi.category(v).alias("category"),
         aqi.unhealthy(v).alias("unhealthy"),
         F.lit(UNITS).alias("units"),
@@ -557,6 +583,42 @@ def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = N
     )
 
 
+def batch_forecast_from_saved(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """Next-day forecast records scored with the models saved by ``run_training``."""
+    from aerocast.plans import ingest
+
+    point, band, through = load_models(spark, model_dir)
+    latest = materialize(spark, serving.latest_complete_rows(ingest.live_daily_table(spark, tables_dir)))
+    return forecast_records(spark, tables_dir, latest, point, band, through)
+
+
+BATCH_SCHEMA = (
+    "station_id bigint, city string, latitude double, longitude double, feature_date date, "
+    "prediction_date date, predicted_pm25 double, pm25_lower double, pm25_upper double, "
+    "interval_coverage double, category string, unhealthy boolean, units string, model_version string"
+)
+
+
+def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
+    """Next-day forecast record per station from the latest complete live feature row.
+
+    Models are fitted on the stations' training rows (pooled point model,
+    quantile forest and split-conformal offsets) and applied to each
+    station's latest complete row of the live window.
+    """
+    from aerocast.plans import ingest
+
+    p = params or trees.QUICK_GBT_PARAMS
+    split = _split(spark, tables_dir)
+    if split.where(F.col("role") == "train").isEmpty():
+        return _empty(spark, BATCH_SCHEMA)
+    live = ingest.live_daily_table(spark, tables_dir)
+    latest = materialize(spark, serving.latest_complete_rows(live))
+    point = trees.fit_gbt(split.where(F.col("role") == "train"), params=p)
+    through = split.where(F.col("role") == "train").groupBy("station_id").agg(F.max("date").alias("trained_through"))
+    return forecast_records(spark, tables_dir, latest, point, fit_band_models(split), through)
+
+
 def append_forecast_log(records: DataFrame, rejected: DataFrame, log_path: str, run_id_base: int) -> None:
     """Append a run's records to the forecast log; rejected stations are logged with their status."""
     ok = records.select(

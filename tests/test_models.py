@@ -57,8 +57,8 @@ def test_training_run_outputs_round_trip(spark, sf001, tmp_path):
     for _, r in gbt_mae.iterrows():
         assert not parsed.loc[r.station_id, "malformed"]
         assert parsed.loc[r.station_id, "test_mae"] == pytest.approx(r.value)
-    training.save_point_model(spark, res.point_model, res.split, out)
-    meta = spark.read.parquet(out + "/meta").toPandas()
+    training.save_point_model(spark, res.point_model, res.split, out + "/point_model")
+    meta = spark.read.parquet(out + "/point_model/meta").toPandas()
     assert len(meta) == metrics["station_id"].nunique()
     assert list(meta["feature_names"].iloc[0]) == feature_names()
 
@@ -88,3 +88,22 @@ def test_backtest_counts_and_baselines_match_walk_forward_metrics(spark, sf001):
         assert r.persistence_mae == pytest.approx(summary.loc[st, "persistence_mae"])
         beats = per[(per.station_id == st) & (per.model_mae < per.persistence_mae)]
         assert r.folds_beating_persistence == len(beats)
+
+
+def test_saved_models_serve_the_batch_forecast(spark, sf001, tmp_path):
+    from aerocast.operators import trees
+
+    out = str(tmp_path / "saved")
+    quick = {**trees.QUICK_GBT_PARAMS, "maxIter": 5}
+    res = training.train(spark, sf001, enforce_gate=False, params=quick)
+    training.save_point_model(spark, res.point_model, res.split, out + "/point_model")
+    forest, leaves, offsets = res.quantile_models
+    forest.write().overwrite().save(out + "/quantile_forest/model")
+    leaves.write.mode("overwrite").parquet(out + "/quantile_forest/leaves")
+    offsets.write.mode("overwrite").parquet(out + "/quantile_offsets")
+    rec = training.batch_forecast_from_saved(spark, sf001, out).toPandas()
+    assert len(rec) > 0
+    assert rec["model_version"].str.match(r"^GBTRegressor@\d{4}-\d{2}-\d{2}-26feat$").all()
+    ok = rec.dropna(subset=["pm25_lower", "pm25_upper", "predicted_pm25"])
+    assert ((ok.pm25_lower <= ok.predicted_pm25) & (ok.predicted_pm25 <= ok.pm25_upper)).all()
+    assert (rec["prediction_date"] == rec["feature_date"] + __import__("datetime").timedelta(days=1)).all()
