@@ -2,6 +2,29 @@
 
 from aerocast.plans.preparation_sql import CLEAN_HOURLY_CTE, DAILY_CTE, HOURLY_TO_DAILY_CTE
 
+
+def exact_round_sql(x: str, digits: int) -> str:
+    """SQL for rounding half-even on the exact binary value (as Python's round).
+
+    The scaled value's rounding error comes from an error-free product, the
+    same construction as the Spark expression the jobs use.
+    """
+    scale = float(10 ** digits)
+    split = 134217729.0
+    c = scale * split
+    s_hi = c - (c - scale)
+    s_lo = scale - s_hi
+    p = f"(({x}) * {scale!r})"
+    xc = f"(({x}) * {split!r})"
+    x_hi = f"({xc} - ({xc} - ({x})))"
+    x_lo = f"(({x}) - {x_hi})"
+    err = f"((({x_hi} * {s_hi!r} - {p}) + {x_hi} * {s_lo!r} + {x_lo} * {s_hi!r}) + {x_lo} * {s_lo!r})"
+    f = f"floor({p})"
+    d = f"({p} - {f})"
+    odd = f"({f} - 2 * floor({f} / 2) <> 0)"
+    up = f"(CASE WHEN {d} > 0.5 THEN TRUE WHEN {d} < 0.5 THEN FALSE WHEN {err} > 0 THEN TRUE WHEN {err} < 0 THEN FALSE ELSE {odd} END)"
+    return f"(({f} + CASE WHEN {up} THEN 1.0 ELSE 0.0 END) / {scale!r})"
+
 _BAND = """CASE WHEN greatest(pm2_5_mean, 0) <= 12.0 THEN '{0}' WHEN greatest(pm2_5_mean, 0) <= 35.4 THEN '{1}'
   WHEN greatest(pm2_5_mean, 0) <= 55.4 THEN '{2}' WHEN greatest(pm2_5_mean, 0) <= 150.4 THEN '{3}'
   WHEN greatest(pm2_5_mean, 0) <= 250.4 THEN '{4}' ELSE '{5}' END"""
@@ -182,7 +205,7 @@ SELECT station_id, date, 'actual' AS kind, pm2_5_mean AS value, CAST(NULL AS DOU
 FROM tail
 UNION ALL
 SELECT a.station_id, a.prediction_date, 'forecast', a.predicted_pm25, a.pm25_lower, a.pm25_upper,
-  round(a.predicted_pm25 - t.pm2_5_mean, 2)
+  {exact_round_sql("a.predicted_pm25 - t.pm2_5_mean", 2)}
 FROM anchor a LEFT JOIN tail t ON t.station_id = a.station_id AND t.back = 1"""
 
 STREAM_ALERTS_SQL = f"""WITH {HOURLY_TO_DAILY_CTE}
