@@ -25,6 +25,11 @@ BANDS = (
 
 BAND_NAMES = tuple(b[1] for b in BANDS)
 
+# Daily means are sums of many readings; summation order (which differs
+# between partitions and engines) can leave a mean that equals a band edge
+# in exact arithmetic a few ulps above it. Edges absorb that noise.
+EDGE_TOLERANCE = 1e-9
+
 
 def _band_field(value: Column, index: int) -> Column:
     """Chained CASE over the bands returning field ``index`` of the band.
@@ -35,7 +40,7 @@ def _band_field(value: Column, index: int) -> Column:
     expr = None
     for upper, *fields in BANDS:
         out = F.lit(fields[index])
-        cond = v <= F.lit(upper) if upper != float("inf") else F.lit(True)
+        cond = v <= F.lit(upper + EDGE_TOLERANCE) if upper != float("inf") else F.lit(True)
         expr = F.when(cond, out) if expr is None else expr.when(cond, out)
     return F.when(value.isNull() | F.isnan(value), F.lit(None)).otherwise(expr)
 

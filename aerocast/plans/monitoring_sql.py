@@ -25,16 +25,16 @@ def exact_round_sql(x: str, digits: int) -> str:
     up = f"(CASE WHEN {d} > 0.5 THEN TRUE WHEN {d} < 0.5 THEN FALSE WHEN {err} > 0 THEN TRUE WHEN {err} < 0 THEN FALSE ELSE {odd} END)"
     return f"(({f} + CASE WHEN {up} THEN 1.0 ELSE 0.0 END) / {scale!r})"
 
-_BAND = """CASE WHEN greatest(pm2_5_mean, 0) <= 12.0 THEN '{0}' WHEN greatest(pm2_5_mean, 0) <= 35.4 THEN '{1}'
-  WHEN greatest(pm2_5_mean, 0) <= 55.4 THEN '{2}' WHEN greatest(pm2_5_mean, 0) <= 150.4 THEN '{3}'
-  WHEN greatest(pm2_5_mean, 0) <= 250.4 THEN '{4}' ELSE '{5}' END"""
+_BAND = """CASE WHEN greatest(pm2_5_mean, 0) <= 12.0 + 1e-9 THEN '{0}' WHEN greatest(pm2_5_mean, 0) <= 35.4 + 1e-9 THEN '{1}'
+  WHEN greatest(pm2_5_mean, 0) <= 55.4 + 1e-9 THEN '{2}' WHEN greatest(pm2_5_mean, 0) <= 150.4 + 1e-9 THEN '{3}'
+  WHEN greatest(pm2_5_mean, 0) <= 250.4 + 1e-9 THEN '{4}' ELSE '{5}' END"""
 
 _CATEGORY = _BAND.format("Good", "Moderate", "Unhealthy for Sensitive Groups", "Unhealthy", "Very Unhealthy", "Hazardous")
 _COLOR = _BAND.format("#009966", "#ffde33", "#ff9933", "#cc0033", "#660099", "#7e0023")
 
 AQI_CATEGORY_SQL = f"""WITH {HOURLY_TO_DAILY_CTE}
 SELECT station_id, date, pm2_5_mean, {_CATEGORY} AS category, {_COLOR} AS color,
-  greatest(pm2_5_mean, 0) > 35.4 AS unhealthy
+  greatest(pm2_5_mean, 0) > 35.4 + 1e-9 AS unhealthy
 FROM h2d WHERE pm2_5_mean IS NOT NULL"""
 
 CATEGORY_DAY_COUNTS_SQL = f"""WITH {HOURLY_TO_DAILY_CTE},
@@ -182,7 +182,7 @@ FROM lgf"""
 
 FLEET_ALERTS_SQL = f"""WITH {_LOG}
 SELECT s.city_id, g.prediction_date, count(DISTINCT g.station_id) AS stations,
-  count(DISTINCT g.station_id) FILTER (WHERE greatest(g.predicted_pm25, 0) > 35.4) AS unhealthy_stations,
+  count(DISTINCT g.station_id) FILTER (WHERE greatest(g.predicted_pm25, 0) > 35.4 + 1e-9) AS unhealthy_stations,
   max(g.predicted_pm25) AS max_predicted
 FROM good g LEFT JOIN stations s ON s.station_id = g.station_id GROUP BY 1, 2"""
 
@@ -209,7 +209,7 @@ SELECT a.station_id, a.prediction_date, 'forecast', a.predicted_pm25, a.pm25_low
 FROM anchor a LEFT JOIN tail t ON t.station_id = a.station_id AND t.back = 1"""
 
 STREAM_ALERTS_SQL = f"""WITH {HOURLY_TO_DAILY_CTE}
-SELECT station_id, date, pm2_5_mean, {_CATEGORY} AS category, greatest(pm2_5_mean, 0) > 35.4 AS unhealthy
+SELECT station_id, date, pm2_5_mean, {_CATEGORY} AS category, greatest(pm2_5_mean, 0) > 35.4 + 1e-9 AS unhealthy
 FROM obs WHERE pm2_5_mean IS NOT NULL"""
 
 SENSOR_KIND_BIAS_SQL = f"""WITH {HOURLY_TO_DAILY_CTE},
