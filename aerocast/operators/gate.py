@@ -33,6 +33,18 @@ def metrics_docs(model_metrics: DataFrame) -> DataFrame:
     )
 
 
+def read_metrics_documents(spark, path: str) -> DataFrame:
+    """Stored metrics documents at ``path``; a missing path reads as no documents."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame(
+            [], "doc_id bigint, station_id bigint, role string, model_version string, trained_at timestamp, body string"
+        )
+
+
 def _latest(docs: DataFrame, role: str, prefix: str) -> DataFrame:
     pick = F.max(F.struct("trained_at", "doc_id", "test_mae", "malformed"))
     return (

@@ -68,3 +68,9 @@ def test_metrics_docs_flags(spark):
     assert [d.malformed for d in docs] == [False, True, True, False]
     assert docs[0].test_mae != docs[0].test_mae
     assert docs[3].test_mae == 2.5 and docs[3].test_rmse == 1.0
+
+
+def test_missing_metrics_path_reads_as_no_documents(spark, tmp_path):
+    docs = gate.read_metrics_documents(spark, str(tmp_path / "absent"))
+    assert docs.count() == 0
+    assert gate.promotion_gate(gate.metrics_docs(docs)).count() == 0
