@@ -77,16 +77,18 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_days(df: DataFrame, path: str, day_col: str) -> None:
+def _overwrite_days(df: DataFrame, path: str, day_col: str, reads_target: bool = False) -> None:
     """Overwrite only the day partitions present in ``df``, one file per day.
 
-    ``df`` usually reads the very partitions it replaces, so its rows are
-    first checkpointed to the shared checkpoint folder.
+    When ``df`` reads the very partitions it replaces (``reads_target``), its
+    rows are first checkpointed to the shared checkpoint folder.
     """
     from aerocast.session import checkpoint_dir
 
-    checkpoint_dir(df.sparkSession)
-    frozen = df.checkpoint(eager=True)
+    frozen = df
+    if reads_target:
+        checkpoint_dir(df.sparkSession)
+        frozen = df.checkpoint(eager=True)
     (
         frozen.repartition(day_col)
         .write.mode("overwrite")
@@ -112,7 +114,7 @@ def merge_batch(batch: DataFrame, batch_id: int, paths: HourlyLanding, with_dail
         merged = merge_by_order(old, fresh, ["station_id", "ts"], order, rest)
     else:
         merged = merge_by_order(fresh.limit(0), fresh, ["station_id", "ts"], order, rest)
-    _overwrite_days(merged.select(*CLEAN_COLUMNS, "day"), paths.clean, "day")
+    _overwrite_days(merged.select(*CLEAN_COLUMNS, "day"), paths.clean, "day", reads_target=True)
     if with_daily:
         rows = spark.read.parquet(paths.clean).join(F.broadcast(touched), "day", "left_semi")
         daily = daily_means(rows).withColumn("day", F.col("date"))
