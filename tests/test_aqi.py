@@ -46,6 +46,7 @@ def _log(spark, rows):
 def test_alert_at_80_and_none_at_9(spark):
     t = dt.datetime(2025, 1, 1, 5)
     d0, d1 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    # made-up forecast runs and city names for the test
     log = _log(spark, [
         (1, 10, t, d0, d1, 80.0, None, None, None, "m", "ok", None),
         (2, 11, t, d0, d1, 9.0, None, None, None, "m", "ok", None),

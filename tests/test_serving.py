@@ -55,6 +55,7 @@ def test_last_good_forecast_outcomes(spark):
     t = dt.datetime(2025, 3, 1, 5)
     d = dt.date(2025, 3, 1)
     m = dt.timedelta(minutes=1)
+    # made-up forecast runs for the test
     rows = [
         # station 1: latest ok and fresh
         (1, 1, t - 5 * m, d, d, 10.0, 8.0, 12.0, 0.8, "v", "ok", None),
@@ -100,6 +101,7 @@ def test_reading_audit_counts_on_made_up_feed(spark):
     t = dt.datetime(2025, 1, 1)
     h = dt.timedelta(hours=1)
     nan = float("nan")
+    # made-up feed rows for the test
     rows = [
         (1, 9, t, 1.0, 2.0, t + h),
         (1, 9, t, 1.0, 2.0, t + h),  # exact repeat
