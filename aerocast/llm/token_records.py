@@ -29,12 +29,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAX_WORDS = 600_000
+MAX_WORDS = 300_000
 MANIFEST = "manifest"
 INDEX_ROW = np.dtype([("key", "<i8"), ("offset", "<u8"), ("size", "<u8"), ("ids", "<u8")])
 SLICE_BYTES = 32 << 20
@@ -48,32 +49,51 @@ def masked_checksum(data: bytes) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+#: How byte-level vocabularies split a text before merging.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for Latin-1 texts without the characters below, in the faster standard library.
+LATIN_WORDS = re.compile(r" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+#: Characters that the two libraries class differently.
+UNLIKE = "²³¹¼½¾\x1c\x1d\x1e\x1f"
+
+
+def split_words(text: str) -> list[str]:
+    plain = text.isascii()
+    if not plain:
+        try:
+            plain = bool(text.encode("latin-1"))
+        except UnicodeEncodeError:
+            plain = False
+    return (LATIN_WORDS if plain and not any(c in text for c in UNLIKE) else WORDS).findall(text)
+
+
 class EncodedWords(dict):
-    """Packed ids of words between spaces, encoded when first met and kept within a fixed size."""
+    """Packed ids of words, encoded when first met.
+
+    Holds ``MAX_WORDS`` words and as many from before; those still in use move over.
+    """
 
     def __init__(self, tokenizer, kind: str) -> None:
-        self._tokenizer, self._kind = tokenizer, kind
+        self._tokenizer, self._kind, self._before = tokenizer, kind, {}
 
     def whole(self, text: str) -> bytes:
         return array(self._kind, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MAX_WORDS:
+            self._before = dict(self)
             self.clear()
-        ids = self[word] = self.whole(" " + word)
+        ids = self[word] = self._before.get(word) or self.whole(word)
         return ids
 
 
 class ByteLevelEncoder:
     """Ids of whole texts by a byte-level tokenizer file, packed little-endian.
 
-    Byte-level vocabularies never merge across the space before a word, so a text is
-    the encodings of its words in a row. That fails only for a space between other
-    white space, and next to special strings; such texts are encoded in one piece.
+    Words never merge with each other, so a text is the encodings of its words in a row.
+    Texts with special strings are encoded in one piece.
     """
 
-    _space_in_space = re.compile(r" (?<=\s )(?=\s|\Z)")
-
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
@@ -83,10 +103,9 @@ class ByteLevelEncoder:
         self._words = EncodedWords(tokenizer, "H" if self.width == 2 else "I")
 
     def encode(self, text: str) -> bytes:
-        if self._space_in_space.search(text) or any(x in text for x in self._special):
+        if any(x in text for x in self._special):
             return self._words.whole(text)
-        first, *rest = text.split(" ")
-        return self._words.whole(first) + b"".join(map(self._words.__getitem__, rest))
+        return b"".join(map(self._words.__getitem__, split_words(text)))
 
 
 @functools.lru_cache(maxsize=2)
