@@ -102,9 +102,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them restores its text."""
     docs, path = read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
-    coded = docs.select("doc_id", "text", unigram.encode_pieces(F.col("text"), path).alias("pieces"))
-    return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                        (unigram.decode_pieces(F.col("pieces"), path) == F.coalesce("text", F.lit(""))).alias("restored"))
+    coded = docs.select("doc_id", unigram.checked_pieces(F.col("text"), path).alias("coded"))
+    return coded.select("doc_id", F.size("coded.pieces").alias("n_pieces"), "coded.pieces", "coded.restored")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ from aerocast.llm.blocks import text_blocks
 from aerocast.llm.word_cache import WordCache
 
 MARK = "▁"
+BLOCK_CHARS = 1_000_000  # texts that are split at a time; a longer text is alone
+WORDS_AT_ONCE = 20_000
 UNKNOWN_COST = 10.0
 #: A marked word, a run of marks at the end, or one line break.
 WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
@@ -108,13 +110,14 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         found = []
-        for block in text_blocks(texts):
+        for block in text_blocks(texts, BLOCK_CHARS):
             words = [WORDS.findall(self.model.normalize(text)) for text in block]
             found += [np.frombuffer(ids, np.int32) for ids in self._words.joined(words)]
         return found
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        return [ids for at in range(0, len(words), 50_000) for ids in self._best_splits(words[at:at + 50_000])]
+        return [ids for at in range(0, len(words), WORDS_AT_ONCE)
+                for ids in self._best_splits(words[at:at + WORDS_AT_ONCE])]
 
     def _best_splits(self, words: list[str]) -> list[bytes]:
         """Viterbi over all words side by side; each word is followed by a zero byte."""
@@ -215,3 +218,17 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
             yield pd.Series([None if x is None else piece_encoder(model_path).decode(x) for x in batch], dtype=object)
 
     return decode(ids)
+
+
+def checked_pieces(text: Column, model_path: str) -> Column:
+    """A struct of a text's piece ids and whether decoding them restores the text."""
+
+    @F.pandas_udf("pieces array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in (batch.fillna("").tolist() for batch in batches):
+            coder = piece_encoder(model_path)
+            pieces = coder.encode(texts)
+            same = [coder.decode(ids) == t for ids, t in zip(pieces, texts, strict=True)]
+            yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "restored": np.array(same, bool)})
+
+    return encode(text)

@@ -52,8 +52,8 @@ def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the piece ids of every text, and whether decoding them restores it."""
     path = tokenizer_file("piece_bpe_32k.model")
-    coded = docs.withColumn("pieces", unigram.encode_pieces(F.col("text"), path))
-    return coded.withColumn("restored", unigram.decode_pieces(F.col("pieces"), path) == F.coalesce("text", F.lit("")))
+    coded = docs.withColumn("_coded", unigram.checked_pieces(F.col("text"), path))
+    return coded.select(*docs.columns, "_coded.pieces", "_coded.restored")
 
 
 STAGES = [

@@ -5,7 +5,7 @@ import struct
 import pytest
 import sentencepiece
 
-from aerocast.llm.unigram import MARK, PieceEncoder, decode_pieces, encode_pieces
+from aerocast.llm.unigram import MARK, PieceEncoder, checked_pieces, decode_pieces, encode_pieces
 from pyspark.sql import functions as F
 
 TEXTS = ["", " ", "Hello world", "  two  spaces \n\nnew line ", "naïve café 日本語 🙂", "x" * 3000, "a\tb\0c", "the " * 20_000]
@@ -59,4 +59,6 @@ def test_texts_survive_encoding_and_decoding(spark):
         "back", decode_pieces(F.col("p"), path)).orderBy("doc_id").collect()
     assert [r["back"] for r in found] == [t or "" for _, t, _ in rows]
     assert [len(r["p"]) == 0 for r in found] == [not t for _, t, _ in rows]
+    checked = docs.select("doc_id", checked_pieces(F.col("text"), path).alias("c")).orderBy("doc_id").collect()
+    assert [r["c"]["pieces"] for r in checked] == [r["p"] for r in found] and all(r["c"]["restored"] for r in checked)
     assert docs.limit(0).select(encode_pieces(F.col("text"), path)).count() == 0
