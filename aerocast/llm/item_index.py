@@ -17,6 +17,7 @@ K1, B = 1.2, 0.75
 POSTING_BLOCK = 32
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8  # of an item's shingles
+RARE_SHARE = 0.05  # words in fewer of the items are rare
 MIN_PART_OVERLAP = 0.5  # of the shingles of its question, and of its answer
 WORD = re.compile(r"\w+")
 
@@ -62,6 +63,25 @@ class ItemIndex:
         self.block_most = {x: [max(s[a:a + POSTING_BLOCK]) for a in range(0, len(s), POSTING_BLOCK)]
                            for x, s in self.scores.items()}
 
+        limit = max(1, RARE_SHARE * len(texts))
+        self.rare = {x: list(zip(n, self.scores[x], strict=True)) for x, n in self.items.items() if len(n) <= limit}
+        self.rare_need = [1 - 1e-9] * len(texts)
+        for x in self.items.keys() - self.rare.keys():
+            for n, score in zip(self.items[x], self.scores[x], strict=True):
+                self.rare_need[n] -= score
+
+    def may_hold_item(self, part: list[str]) -> bool:
+        """Whether rare words alone leave some item in reach of the bound.
+
+        All of an item's common words together are a bound on what they can add, so most
+        passages are done after a few short lists.
+        """
+        seen = {}
+        for x in self.rare.keys() & part:
+            for n, score in self.rare[x]:
+                seen[n] = seen.get(n, 0.0) + score
+        return any(score >= self.rare_need[n] for n, score in seen.items())
+
     def retrieve(self, terms: set[str]) -> list[int]:
         """Positions of all items that score at least 1 for a passage with these indexed terms."""
         lists = [[self.items[x][0], 0, x] for x in terms]
@@ -111,14 +131,14 @@ class ItemIndex:
         the text lies wholly within one.
         """
         words, found = words_of(text), {}
-        if not self.span or self.items.keys().isdisjoint(words):
+        if not self.span:
             return []
+        common_only = min(self.rare_need) <= 0  # an item that common words alone can lift to the bound
         for at in range(0, max(len(words) - self.span, 1), self.span):
             part = words[at:at + 2 * self.span]
-            terms = self.items.keys() & part
-            if sum(map(self.most.__getitem__, terms)) < 1 - 1e-9:
+            if not (common_only or self.may_hold_item(part)):
                 continue
-            near = self.retrieve(terms)
+            near = self.retrieve(self.items.keys() & part)
             passage = shingles(part) if near else set()
             for n in near:
                 if (share := self.overlap(n, passage)) > found.get(n, 0):
