@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -198,17 +199,29 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+def listed(pieces: list[np.ndarray]) -> pa.ListArray:
+    """Ids of several texts as one Arrow array, without a Python object for each id."""
+    ends = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *pieces])))
+
+
 def encode_pieces(text: Column, model_path: str) -> Column:
     """Piece ids of a text."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(piece_encoder(model_path).encode(batch.fillna("").tolist()), dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in blocks_of(batches):
+            yield listed(piece_encoder(model_path).encode(texts))
 
     return encode(text)
 
 
+def blocks_of(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
+    """The texts of Arrow batches in small blocks, with nulls as empty texts."""
+    for batch in batches:
+        yield from text_blocks(batch.fill_null("").to_pylist(), BLOCK_CHARS)
+
+
 def decode_pieces(ids: Column, model_path: str) -> Column:
     """The text of piece ids; null for null."""
 
@@ -223,12 +236,12 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 def checked_pieces(text: Column, model_path: str) -> Column:
     """A struct of a text's piece ids and whether decoding them restores the text."""
 
-    @F.pandas_udf("pieces array<int>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in (batch.fillna("").tolist() for batch in batches):
+    @F.arrow_udf("pieces array<int>, restored boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in blocks_of(batches):
             coder = piece_encoder(model_path)
             pieces = coder.encode(texts)
-            same = [coder.decode(ids) == t for ids, t in zip(pieces, texts, strict=True)]
-            yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "restored": np.array(same, bool)})
+            same = pa.array([coder.decode(ids) == t for ids, t in zip(pieces, texts, strict=True)], pa.bool_())
+            yield pa.StructArray.from_arrays([listed(pieces), same], ["pieces", "restored"])
 
     return encode(text)
