@@ -28,6 +28,6 @@ def day_of_week(date: Column) -> Column:
 
 
 def parse_local_time(text: Column, offset_seconds: Column) -> Column:
-    """Read an ISO local time ('YYYY-MM-DDTHH:MM') as UTC by removing the offset."""
-    local_as_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mmX"))
+    """Read an ISO local time ('YYYY-MM-DDTHH:MM', seconds optional) as UTC by removing the offset."""
+    local_as_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm[:ss]X"))
     return F.timestamp_seconds(F.unix_seconds(local_as_utc) - F.coalesce(offset_seconds, F.lit(0)))

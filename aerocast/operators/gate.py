@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocast.config import DRIFT_WINDOW_ROWS, ERROR_RATIO_ALERT, GATE_TOLERANCE_PCT
+from aerocast.functions.json_text import is_one_document
 from aerocast.functions.rounding import py_round
 
 # Only the part of a metrics document the gate reads; anything else is ignored.
@@ -20,7 +21,7 @@ def metrics_docs(model_metrics: DataFrame) -> DataFrame:
     """
     parsed = model_metrics.withColumn("_doc", F.from_json("body", METRICS_DOC_SCHEMA))
     mae = F.col("_doc.model.test.mae")
-    malformed = F.col("_doc").isNull() | mae.isNull()
+    malformed = ~is_one_document(F.col("body")) | F.col("_doc").isNull() | mae.isNull()
     return parsed.select(
         "doc_id",
         "station_id",
@@ -98,8 +99,8 @@ def promotion_gate(docs: DataFrame, tolerance_pct: float = GATE_TOLERANCE_PCT) -
         "station_id",
         "champion_doc",
         "challenger_doc",
-        F.when(~malformed, h).alias("champion_mae"),
-        F.when(~malformed, c).alias("challenger_mae"),
+        h.alias("champion_mae"),
+        c.alias("challenger_mae"),
         delta.alias("delta_pct"),
         promote.alias("promote"),
         decision.alias("decision"),

@@ -26,13 +26,6 @@ from pyspark.sql import functions as F
 
 from aerocast.config import GBT_PARAMS, QUANTILE_LEVELS, SEED, TARGET, feature_names
 
-# Boosted-tree profile used by the registered jobs: the tree shape of
-# GBT_PARAMS with the same shrinkage budget (trees x step) in a tenth of the
-# trees, and absolute loss. The landed feed carries sentinels and spikes in
-# the thousands that leak into daily means; squared loss chases them, while
-# absolute loss fits the conditional median that MAE scores.
-QUICK_GBT_PARAMS = {**GBT_PARAMS, "maxIter": 60, "stepSize": 0.2, "lossType": "absolute"}
-
 FOREST_PARAMS = {
     "numTrees": 40,
     "maxDepth": 6,
@@ -51,7 +44,6 @@ def assemble(df: DataFrame, features: Sequence[str] | None = None, out: str = "f
 
 
 ROWS_PER_TASK = 250_000
-MIN_FIT_PARTITIONS = 4
 
 
 def sized_for_fit(data: DataFrame) -> DataFrame:
@@ -62,7 +54,7 @@ def sized_for_fit(data: DataFrame) -> DataFrame:
     scheduling; a large one gets one partition per ``ROWS_PER_TASK`` rows.
     """
     n = data.count()
-    return data.repartition(max(MIN_FIT_PARTITIONS, -(-n // ROWS_PER_TASK)))
+    return data.repartition(max(1, -(-n // ROWS_PER_TASK)))
 
 
 def fit_gbt(train: DataFrame, features: Sequence[str] | None = None, target: str = TARGET,
@@ -70,7 +62,11 @@ def fit_gbt(train: DataFrame, features: Sequence[str] | None = None, target: str
     """Fit the boosted-tree point model on assembled training rows."""
     p = dict(params or GBT_PARAMS)
     gbt = GBTRegressor(featuresCol="features", labelCol=target, predictionCol="prediction", **p)
-    return gbt.fit(sized_for_fit(assemble(train, features).select("features", target)))
+    rows = sized_for_fit(assemble(train, features).select("features", target)).persist()
+    try:
+        return gbt.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_gbt(model: GBTRegressionModel, rows: DataFrame, features: Sequence[str] | None = None) -> DataFrame:

@@ -84,7 +84,7 @@ lg AS (
 good AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY station_id, prediction_date ORDER BY produced_at DESC, run_id DESC) AS rn
-    FROM lg WHERE status = 'ok' AND predicted_pm25 IS NOT NULL AND prediction_date IS NOT NULL)
+    FROM lg WHERE status = 'ok' AND predicted_pm25 IS NOT NULL)
   WHERE rn = 1)"""
 
 FORECAST_ACTUALS_CTE = HOURLY_TO_DAILY_CTE + "," + _LOG + """,

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocast.sources.tables import AIR_HOURLY, table_path
 from aerocast.streaming import hourly
 
-FEED_GLOB = "air_hourly*.parquet"
+FILES_PER_BATCH = 64
 
 
 def _landing(spark: SparkSession, tables_dir: str, with_daily: bool) -> hourly.HourlyLanding:
-    root = hourly.stream_root(spark, f"landing-{uuid.uuid4().hex}")
-    return hourly.run_landing(spark, tables_dir, FEED_GLOB, root, with_daily)
+    """Land the feed of one table folder; a rerun takes up where the last one stopped."""
+    feed = table_path(tables_dir, AIR_HOURLY)
+    name = hashlib.sha256(f"{feed} {with_daily}".encode()).hexdigest()[:16]
+    return hourly.run_landing(spark, feed, "*.parquet", hourly.stream_root(spark, f"landing-{name}"), with_daily, FILES_PER_BATCH)
 
 
 def stream_hourly_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

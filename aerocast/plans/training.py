@@ -53,7 +53,7 @@ def _gbt_test_predictions(split: DataFrame, params: dict) -> DataFrame:
 
 def gbt_forecast(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
     """Boosted-tree next-day forecast trained on all stations' training rows, scored on held-out rows."""
-    return _gbt_test_predictions(_split(spark, tables_dir), params or trees.QUICK_GBT_PARAMS)
+    return _gbt_test_predictions(_split(spark, tables_dir), params or trees.GBT_PARAMS)
 
 
 def save_point_model(spark: SparkSession, model, split: DataFrame, path: str) -> None:
@@ -136,7 +136,7 @@ def multi_horizon(spark: SparkSession, tables_dir: str, params: dict | None = No
         "role", F.when(F.col("date") <= F.date_sub(latest, TEST_DAYS), "train").otherwise("test")
     )
     rows = materialize(spark, rows)
-    p = params or trees.QUICK_GBT_PARAMS
+    p = params or trees.GBT_PARAMS
 
     def one(h: int):
         def run() -> DataFrame:
@@ -174,7 +174,7 @@ def model_comparison(spark: SparkSession, tables_dir: str, params: dict | None =
     rid = ridge.predict(split.where(F.col("role") == "test"), coefs, ["station_id"]).select(
         "station_id", "date", F.col(TARGET).alias("actual"), F.lit("ridge").alias("model"), "prediction"
     )
-    gbt = _gbt_test_predictions(split, params or trees.QUICK_GBT_PARAMS).withColumn("model", F.lit("gbt"))
+    gbt = _gbt_test_predictions(split, params or trees.GBT_PARAMS).withColumn("model", F.lit("gbt"))
     allm = long.unionByName(rid).unionByName(gbt.select("station_id", "date", "actual", "model", "prediction"))
     err = F.col("actual") - F.col("prediction")
     agg = allm.where(F.col("prediction").isNotNull()).groupBy("station_id", "model").agg(
@@ -259,7 +259,7 @@ def param_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = "trial int, max_depth int, step_size double, max_iter int, cv_mae double, cv_mae_std double"
     if train.where(F.col("cv_block") == 0).isEmpty():
         return _empty(spark, schema + ", rank int")
-    trials = [{**trees.QUICK_GBT_PARAMS, **t} for t in PARAM_TRIALS]
+    trials = [{**trees.GBT_PARAMS, **t} for t in PARAM_TRIALS]
     tasks = [task for p in trials for task in _cv_fold_tasks(train, p)]
     preds = trees.parallel(tasks)
     rows = []
@@ -296,7 +296,7 @@ def feature_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
             train, cols = cv_train(groups)
             if train.where(F.col("cv_block") == 0).isEmpty():
                 return [None] * len(group_sets)
-            tasks += _cv_fold_tasks(train, trees.QUICK_GBT_PARAMS, cols)
+            tasks += _cv_fold_tasks(train, trees.GBT_PARAMS, cols)
         preds = trees.parallel(tasks)
         return [
             _cv_mae(_union(preds[i * CV_FOLDS:(i + 1) * CV_FOLDS])).collect()[0]["cv_mae"]
@@ -330,7 +330,7 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, params: dict | N
     Fold f of every station is fitted together: its training set is each
     station's rows before that station's f-th test window.
     """
-    p = params or trees.QUICK_GBT_PARAMS
+    p = params or trees.GBT_PARAMS
     sup = inputs.supervised_with_baselines(spark, tables_dir)
     labelled = materialize(spark, baselines.label_walk_folds(sup))
     fold_windows = labelled.where(F.col("fold").isNotNull()).groupBy("station_id", "fold").agg(
@@ -390,7 +390,7 @@ def write_training_table(table: DataFrame, path: str) -> None:
     """Write the training table by year; reruns replace only the years they contain."""
     (
         table.withColumn("year", F.year("date"))
-        .repartition("year")
+        .hint("rebalance", F.col("year"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
@@ -425,7 +425,7 @@ def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, param
 
     Stations failing the quality gate are withheld when ``enforce_gate``.
     """
-    p = params or trees.QUICK_GBT_PARAMS
+    p = params or trees.GBT_PARAMS
     split = inputs.supervised_with_baselines(spark, tables_dir)
     if enforce_gate:
         split = split.join(_gate_passing(spark, tables_dir), "station_id", "left_semi")
@@ -557,7 +557,7 @@ def forecast_records(spark: SparkSession, tables_dir: str, latest: DataFrame, po
         pred.join(banded.select("station_id", "date", "lower", "upper"), ["station_id", "date"], "left")
         .join(through, "station_id", "left")
         .join(st, "station_id", "left")
-        .join(F.broadcast(ct), "city_id", "left")
+        .join(ct, "city_id", "left")
     )
     v = py_round(F.col("prediction"), 2)
     # the published band always contains the published point value
@@ -608,7 +608,7 @@ def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = N
     """
     from aerocast.plans import ingest
 
-    p = params or trees.QUICK_GBT_PARAMS
+    p = params or trees.GBT_PARAMS
     split = _split(spark, tables_dir)
     if split.where(F.col("role") == "train").isEmpty():
         return _empty(spark, BATCH_SCHEMA)

@@ -49,7 +49,7 @@ def write_clean_hourly(clean: DataFrame, path: str) -> None:
     """
     (
         clean.withColumn("day", utc_date(F.col("ts")))
-        .repartition("day")
+        .hint("rebalance", F.col("day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

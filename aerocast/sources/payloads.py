@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerocast.config import WEATHER_COLUMNS
+from aerocast.functions.json_text import is_one_document
 from aerocast.functions.timecols import parse_local_time
 
 HOURLY_VARIABLES = ("pm2_5", "pm10")
 
-_COMMON = "latitude double, longitude double, timezone string, utc_offset_seconds bigint, error boolean, reason string"
+# Only what the jobs use is typed; other fields may hold anything.
+_COMMON = "utc_offset_seconds string, reason string"
 HOURLY_BODY_SCHEMA = (
     _COMMON + ", hourly struct<" + ", ".join(["time: array<string>"] + [f"{v}: array<double>" for v in HOURLY_VARIABLES]) + ">"
     ", _corrupt string"
@@ -30,13 +32,21 @@ DAILY_BODY_SCHEMA = (
 )
 
 
+def read_day(text: Column) -> Column:
+    return F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
+
+
+TIME_READERS = {"hourly": lambda t: parse_local_time(t, F.lit(0)), "daily": read_day}
+
+
 def _parse(payloads: DataFrame, kind: str, schema: str) -> DataFrame:
     rows = payloads.where(F.col("kind") == kind).select(
         "payload_id", "station_id", "fetched_at", "body"
     )
-    return rows.withColumn(
-        "doc", F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    ).drop("body")
+    return rows.withColumns({
+        "doc": F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}),
+        "whole": is_one_document(F.col("body")),
+    }).drop("body")
 
 
 def _invalid_reason(block: str, variables: tuple[str, ...]) -> Column:
@@ -47,12 +57,14 @@ def _invalid_reason(block: str, variables: tuple[str, ...]) -> Column:
     for a in arrays:
         missing_array = missing_array | F.col(f"doc.{block}.{a}").isNull()
         unequal = unequal | (F.size(F.col(f"doc.{block}.{a}")) != size0)
+    unread_time = F.exists(f"doc.{block}.time", lambda t: t.isNotNull() & TIME_READERS[block](t).isNull())
     return (
-        F.when(F.col("doc").isNull() | F.col("doc._corrupt").isNotNull(), F.lit("unreadable JSON"))
-        .when(F.coalesce(F.col("doc.error"), F.lit(False)), F.concat(F.lit("error object: "), F.coalesce(F.col("doc.reason"), F.lit(""))))
+        F.when(~F.col("whole") | F.col("doc").isNull() | F.col("doc._corrupt").isNotNull(), F.lit("unreadable JSON"))
+        .when(F.col(f"doc.{block}").isNull() & F.col("doc.reason").isNotNull(), F.concat(F.lit("error object: "), F.col("doc.reason")))
         .when(F.col(f"doc.{block}").isNull(), F.lit(f"missing {block} block"))
         .when(missing_array, F.lit(f"missing array in {block} block"))
         .when(unequal, F.lit("arrays of unequal length"))
+        .when(unread_time, F.lit("unreadable time"))
     )
 
 
@@ -69,7 +81,7 @@ def _entries(parsed: DataFrame, block: str, variables: tuple[str, ...]) -> DataF
     valid = parsed.where(_invalid_reason(block, variables).isNull())
     zipped = F.arrays_zip(*[F.col(f"doc.{block}.{a}").alias(a) for a in ("time", *variables)])
     return valid.select(
-        "payload_id", "station_id", "fetched_at", F.col("doc.utc_offset_seconds").alias("offset"), F.inline(zipped)
+        "payload_id", "station_id", "fetched_at", F.col("doc.utc_offset_seconds").try_cast("double").cast("bigint").alias("offset"), F.inline(zipped)
     )
 
 
@@ -100,7 +112,7 @@ def payload_air_readings(payloads: DataFrame) -> DataFrame:
 def payload_weather_days(payloads: DataFrame) -> DataFrame:
     """One row per (station_id, date) from valid daily payloads; latest fetch wins, then payload_id."""
     e = _entries(_parse(payloads, "daily", DAILY_BODY_SCHEMA), "daily", WEATHER_COLUMNS)
-    day = F.to_date(F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd")))
+    day = read_day(F.col("time"))
     rows = e.select("station_id", day.alias("date"), "fetched_at", "payload_id", *WEATHER_COLUMNS).where(
         F.col("date").isNotNull()
     )

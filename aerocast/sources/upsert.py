@@ -91,11 +91,11 @@ def upsert_partitions(
         old = stored.join(touched, partition_col, "left_semi").select(*cols)
         merged = merge_latest(old, fresh, keys, [*values, partition_col], time_col)
     stage = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
-    merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(stage)
+    merged.hint("rebalance", F.col(partition_col)).write.mode("overwrite").partitionBy(partition_col).parquet(stage)
     (
         spark.read.parquet(stage)
         .select(*cols)
-        .repartition(partition_col)
+        .hint("rebalance", F.col(partition_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -103,12 +103,14 @@ def upsert_partitions(
     )
 
 
-def upsert_hourly_table(spark: SparkSession, table_path: str, payload_readings: DataFrame, staging_root: str) -> None:
-    """Upsert parsed payload readings into the stored hourly table (partitioned by UTC day)."""
-    fresh = payload_readings.select(
-        "station_id", "ts", "pm2_5", "pm10", F.col("fetched_at").alias("arrival")
+def upsert_hourly_table(spark: SparkSession, table_path: str, payload_readings: DataFrame, stations: DataFrame,
+                        staging_root: str) -> None:
+    """Upsert parsed payload readings into the clean hourly table that the landing job writes."""
+    fresh = payload_readings.join(stations.select("station_id", "city_id"), "station_id", "left").select(
+        "station_id", "city_id", "ts", "pm2_5", "pm10", F.col("fetched_at").alias("ingested_at")
     ).withColumn("day", utc_date(F.col("ts")))
-    upsert_partitions(spark, table_path, fresh, ["station_id", "ts"], ["pm2_5", "pm10"], "arrival", "day", staging_root)
+    upsert_partitions(spark, table_path, fresh, ["station_id", "ts"], ["city_id", "pm2_5", "pm10"], "ingested_at", "day",
+                      staging_root)
 
 
 def upsert_weather_table(spark: SparkSession, table_path: str, payload_days: DataFrame, staging_root: str) -> None:

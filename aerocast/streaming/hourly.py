@@ -78,7 +78,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _overwrite_days(df: DataFrame, path: str, day_col: str, reads_target: bool = False) -> None:
-    """Overwrite only the day partitions present in ``df``, one file per day.
+    """Overwrite only the day partitions present in ``df``; a large day is written by several tasks.
 
     When ``df`` reads the very partitions it replaces (``reads_target``), its
     rows are first checkpointed to the shared checkpoint folder.
@@ -90,7 +90,7 @@ def _overwrite_days(df: DataFrame, path: str, day_col: str, reads_target: bool =
         checkpoint_dir(df.sparkSession)
         frozen = df.checkpoint(eager=True)
     (
-        frozen.repartition(day_col)
+        frozen.hint("rebalance", F.col(day_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)

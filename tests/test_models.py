@@ -41,7 +41,7 @@ def test_training_run_outputs_round_trip(spark, sf001, tmp_path):
     from aerocast.operators import gate, trees
 
     out = str(tmp_path / "run")
-    quick = {**trees.QUICK_GBT_PARAMS, "maxIter": 5}
+    quick = {**trees.GBT_PARAMS, "maxIter": 5}
     res = training.train(spark, sf001, enforce_gate=False, params=quick)
     metrics = res.metrics.toPandas()
     assert set(metrics["model"]) == {"persistence", "seasonal_naive", "gbt", "interval"}
@@ -70,7 +70,7 @@ def test_gated_training_run_is_empty_when_every_station_fails(spark, sf001):
 def test_backtest_counts_and_baselines_match_walk_forward_metrics(spark, sf001):
     from aerocast.operators import trees
 
-    quick = {**trees.QUICK_GBT_PARAMS, "maxIter": 3}
+    quick = {**trees.GBT_PARAMS, "maxIter": 3}
     bt = training.walk_forward_backtest(spark, sf001, params=quick).toPandas()
     wf = evaluation.walk_forward_metrics(spark, sf001).toPandas().set_index(["station_id", "fold"])
     summary = evaluation.walk_forward_summary(spark, sf001).toPandas().set_index("station_id")
@@ -94,7 +94,7 @@ def test_saved_models_serve_the_batch_forecast(spark, sf001, tmp_path):
     from aerocast.operators import trees
 
     out = str(tmp_path / "saved")
-    quick = {**trees.QUICK_GBT_PARAMS, "maxIter": 5}
+    quick = {**trees.GBT_PARAMS, "maxIter": 5}
     res = training.train(spark, sf001, enforce_gate=False, params=quick)
     training.save_point_model(spark, res.point_model, res.split, out + "/point_model")
     forest, leaves, offsets = res.quantile_models
