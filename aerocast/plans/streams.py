@@ -13,28 +13,33 @@ from aerocast.streaming import hourly
 FILES_PER_BATCH = 64
 
 
-def _landing(spark: SparkSession, tables_dir: str, with_daily: bool) -> hourly.HourlyLanding:
-    """Land the feed of one table folder; a rerun takes up where the last one stopped."""
+def _landing(spark: SparkSession, tables_dir: str, with_daily: bool, root: str | None) -> hourly.HourlyLanding:
+    """Land the feed of one table folder.
+
+    A job that names its ``root`` takes up where it last stopped, also in a new session.
+    Without one, calls resume within the application.
+    """
     feed = table_path(tables_dir, AIR_HOURLY)
-    name = hashlib.sha256(f"{feed} {with_daily}".encode()).hexdigest()[:16]
-    return hourly.run_landing(spark, feed, "*.parquet", hourly.stream_root(spark, f"landing-{name}"), with_daily, FILES_PER_BATCH)
+    run = hashlib.sha256(f"{spark.sparkContext.applicationId} {feed} {with_daily}".encode()).hexdigest()[:16]
+    root = root or hourly.stream_root(spark, f"landing-{run}")
+    return hourly.run_landing(spark, feed, "*.parquet", root, with_daily, FILES_PER_BATCH)
 
 
-def stream_hourly_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Clean hourly table built by the landing stream."""
-    paths = _landing(spark, tables_dir, with_daily=False)
+    paths = _landing(spark, tables_dir, with_daily=False, root=root)
     return spark.read.parquet(paths.clean).select(*hourly.CLEAN_COLUMNS)
 
 
-def stream_daily_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_mean(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Daily means per station kept current by the landing stream."""
-    paths = _landing(spark, tables_dir, with_daily=True)
+    paths = _landing(spark, tables_dir, with_daily=True, root=root)
     return spark.read.parquet(paths.daily).select("station_id", "date", "pm2_5_mean", "pm10_mean", "n_readings")
 
 
-def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Latest air-quality band per station-day kept by the landing stream."""
-    paths = _landing(spark, tables_dir, with_daily=True)
+    paths = _landing(spark, tables_dir, with_daily=True, root=root)
     return spark.read.parquet(paths.alerts).select("station_id", "date", "pm2_5_mean", "category", "unhealthy")
 
 

@@ -14,6 +14,8 @@ from aerocast.plans import (
     monitoring_sql,
     preparation,
     preparation_sql,
+    reports,
+    reports_sql,
 )
 from tests.conftest import data_root
 from tests.frames import assert_same_rows
@@ -62,6 +64,10 @@ CASES = [
     (monitoring.fleet_alerts, monitoring_sql.FLEET_ALERTS_SQL),
     (monitoring.forecast_run_health, monitoring_sql.FORECAST_RUN_HEALTH_SQL),
     (monitoring.overlay_frame, monitoring_sql.OVERLAY_FRAME_SQL),
+    (reports.hourly_diurnal_profile, reports_sql.HOURLY_DIURNAL_PROFILE_SQL),
+    (reports.pollution_episodes, reports_sql.POLLUTION_EPISODES_SQL),
+    (reports.alert_outcomes, reports_sql.ALERT_OUTCOMES_SQL),
+    (reports.run_input_audit, reports_sql.RUN_INPUT_AUDIT_SQL),
     (ingest.payload_air_readings, ingest_sql.PAYLOAD_AIR_READINGS_SQL),
     (ingest.payload_weather_days, ingest_sql.PAYLOAD_WEATHER_DAYS_SQL),
     (ingest.weather_upsert, ingest_sql.WEATHER_UPSERT_SQL),
