@@ -35,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAX_WORDS = 300_000
+MAX_WORDS = 400_000
 MANIFEST = "manifest"
 INDEX_ROW = np.dtype([("key", "<i8"), ("offset", "<u8"), ("size", "<u8"), ("ids", "<u8")])
 SLICE_BYTES = 32 << 20
