@@ -46,16 +46,13 @@ def leakage_mismatches(
         base = build(daily)
         alt = build(changed)
         feats = [c for c in base.columns if c not in ("station_id", "date")]
-        a = base.select("station_id", "date", *[F.col(c).alias(f"a_{c}") for c in feats])
-        b = alt.select("station_id", "date", *[F.col(c).alias(f"b_{c}") for c in feats])
+        early = [x.join(cuts, "station_id").where(F.col("date") < F.col("_cut")) for x in (base, alt)]
+        a = early[0].select("station_id", "date", *[F.col(c).alias(f"a_{c}") for c in feats])
+        b = early[1].select("station_id", "date", *[F.col(c).alias(f"b_{c}") for c in feats])
         same = F.lit(True)
         for c in feats:
             same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
-        compared = (
-            a.join(b, ["station_id", "date"])
-            .join(cuts, "station_id")
-            .where(F.col("date") < F.col("_cut"))
-        )
+        compared = a.join(b, ["station_id", "date"])
         per_station = compared.groupBy("station_id").agg(
             F.count(F.lit(1)).alias("n_compared"),
             F.count_if(~same).alias("mismatches"),

@@ -327,25 +327,22 @@ def feature_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
     """Boosted trees refit at every walk-forward cutoff against both baselines, per fold and pooled.
 
-    Fold f of every station is fitted together: its training set is each
-    station's rows before that station's f-th test window.
+    Fold f of every station is fitted together, on rows of all stations from before
+    the first day that any of them tests in it. Stations start on different days, so
+    a later limit would train on what some of them are yet to see.
     """
     p = params or trees.GBT_PARAMS
     sup = inputs.supervised_with_baselines(spark, tables_dir)
     labelled = materialize(spark, baselines.label_walk_folds(sup))
-    fold_windows = labelled.where(F.col("fold").isNotNull()).groupBy("station_id", "fold").agg(
-        F.min("window").alias("fold_window"))
-    n_folds = fold_windows.agg(F.max("fold")).collect()[0][0] or 0
+    firsts = labelled.where(F.col("fold").isNotNull()).groupBy("fold").agg(F.min("date").alias("day")).collect()
 
-    def one(f: int):
+    def one(f: int, first_day):
         def run() -> DataFrame:
-            cut = fold_windows.where(F.col("fold") == f).select("station_id", "fold_window")
-            train = labelled.join(cut, "station_id").where(F.col("window") < F.col("fold_window"))
-            model = trees.fit_gbt(train, params=p)
+            model = trees.fit_gbt(labelled.where(F.col("date") < F.lit(first_day)), params=p)
             return trees.predict_gbt(model, labelled.where(F.col("fold") == f))
         return run
 
-    scored = trees.parallel([one(f) for f in range(1, n_folds + 1)])
+    scored = trees.parallel([one(r["fold"], r["day"]) for r in sorted(firsts)])
     if not scored:
         return spark.createDataFrame([], "station_id bigint, fold int, n_test bigint, model_mae double, "
                                          "persistence_mae double, seasonal_mae double, folds_beating_persistence bigint")
