@@ -31,13 +31,13 @@ GLOBAL = 0  # internal month key of the global profile row (null on output)
 APPROX_ACCURACY = 10000
 
 
-def monitored_long(features: DataFrame) -> DataFrame:
-    """(station_id, date, month, feature, value) for non-null monitored values."""
+def monitored_long(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(station_id, date, month, feature, value) for non-null monitored values, and the columns to keep."""
     pairs = F.array(
         *[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in MONITORED_FEATURES]
     )
     return (
-        features.select("station_id", "date", F.month("date").alias("month"), F.inline(pairs))
+        features.select("station_id", "date", F.month("date").alias("month"), *keep, F.inline(pairs))
         .where(F.col("value").isNotNull())
     )
 
@@ -76,7 +76,7 @@ def _fractions_from_bins(binned: DataFrame, keys: list[str], carry: list[str]) -
         F.sequence(F.lit(0), F.col("k") - 1),
         lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0)).cast("double") / F.col("total"),
     )
-    return per.select(*keys, *carry, fractions.alias("fractions"))
+    return per.select(*keys, *carry, "total", fractions.alias("fractions"))
 
 
 def reference_profile(train_features: DataFrame, exact: bool = True) -> DataFrame:
@@ -147,15 +147,20 @@ def psi_of(actual: Column, expected: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def feature_psi(profile: DataFrame, recent_features: DataFrame) -> DataFrame:
+def feature_psi(profile: DataFrame, recent_features: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     """Row-weighted month PSI per (station_id, feature in profile) with status.
 
     ``profile`` is a stored profile table (small: at most 13 rows per station
     and feature); each recent value is joined to its month's row and to the
     global row, and the month's profile is used when it exists.
+
+    With ``checks`` (station_id, check_date) there is one result for each of them too.
+    The recent rows then carry ``check_dates``, the checks that each belongs to, and
+    are binned once before they are counted for every check.
     """
-    long = monitored_long(recent_features)
-    keys = ["station_id", "feature", "month"]
+    per = [] if checks is None else ["check_date"]
+    long = monitored_long(recent_features, ("check_dates",) if per else ())
+    keys = ["station_id", *per, "feature", "month"]
     glob = profile.where(F.col("month").isNull()).select(
         "station_id", "feature", "constant",
         F.col("edges").alias("g_edges"), F.col("fractions").alias("g_fr"),
@@ -163,25 +168,21 @@ def feature_psi(profile: DataFrame, recent_features: DataFrame) -> DataFrame:
     mon = profile.where(F.col("month").isNotNull()).select(
         "station_id", "feature", "month", F.col("edges").alias("m_edges"), F.col("fractions").alias("m_fr")
     )
-    vals = (
+    edges = F.coalesce("m_edges", "g_edges")
+    binned = (
         long.join(glob.where(~F.col("constant")), ["station_id", "feature"])
-        .join(mon, keys, "left")
+        .join(mon, ["station_id", "feature", "month"], "left")
         .select(
-            *keys,
-            "value",
-            F.coalesce("m_edges", "g_edges").alias("edges"),
+            "station_id", "feature", "month", *[F.explode("check_dates").alias(c) for c in per],
+            bin_index(inner_edges(edges), F.col("value")).alias("bin"), (F.size(edges) - 1).alias("k"),
             F.coalesce("m_fr", "g_fr").alias("expected"),
         )
-        .withColumn("n_m", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-        .where(F.col("n_m") >= MIN_MONTH_SCORE_ROWS)
-    )
-    binned = vals.withColumn("bin", bin_index(inner_edges(F.col("edges")), F.col("value"))).withColumn(
-        "k", F.size("edges") - 1
     )
-    actual = _fractions_from_bins(binned, keys, ["expected", "n_m"])
+    actual = _fractions_from_bins(binned, keys, ["expected"]).where(F.col("total") >= MIN_MONTH_SCORE_ROWS)
     scored = actual.withColumn("psi_m", psi_of(F.col("fractions"), F.col("expected")))
-    per_feature = scored.groupBy("station_id", "feature").agg(
-        (F.sum(F.col("n_m") * F.col("psi_m")) / F.sum("n_m")).alias("psi_raw")
+    wanted = ["station_id", *per, "feature"]
+    per_feature = scored.groupBy(*wanted).agg(
+        (F.sum(F.col("total") * F.col("psi_m")) / F.sum("total")).alias("psi_raw")
     )
     status = (
         F.when(F.col("psi_raw").isNull(), "skipped")
@@ -189,13 +190,41 @@ def feature_psi(profile: DataFrame, recent_features: DataFrame) -> DataFrame:
         .when(F.col("psi_raw") >= PSI_WARN, "warn")
         .otherwise("stable")
     )
+    listed = glob if checks is None else glob.join(checks, "station_id")
     return (
-        glob.select("station_id", "feature")
-        .join(per_feature, ["station_id", "feature"], "left")
-        .select("station_id", "feature", py_round(F.col("psi_raw"), 4).alias("psi"), status.alias("status"), "psi_raw")
+        listed.select(*wanted)
+        .join(per_feature, wanted, "left")
+        .select(*wanted, py_round(F.col("psi_raw"), 4).alias("psi"), status.alias("status"), "psi_raw")
     )
 
 
+def _mondays(after: Column, until: Column) -> Column:
+    """Every Monday later than one date, up to another."""
+    first = F.next_day(after, "Mon")
+    return F.when(first <= until, F.sequence(first, until, F.expr("interval 7 days"))).otherwise(
+        F.array().cast("array<date>"))
+
+
+def weekly_checks(daily: DataFrame, frozen: DataFrame) -> DataFrame:
+    """(station_id, check_date): Mondays after the day ``frozen_on``, up to the day after the last row."""
+    last = daily.groupBy("station_id").agg(F.date_add(F.max("date"), 1).alias("until"))
+    return last.join(frozen, "station_id").select(
+        "station_id", F.explode(_mondays(F.col("frozen_on"), F.col("until"))).alias("check_date"))
+
+
+def with_check_dates(complete_features: DataFrame, daily: DataFrame, frozen: DataFrame,
+                     n: int = DRIFT_WINDOW_ROWS) -> DataFrame:
+    """Each complete row with the weekly checks that count it among their last ``n`` rows.
+
+    A row leaves the window once ``n`` later rows lie before the check.
+    """
+    last = daily.groupBy("station_id").agg(F.date_add(F.max("date"), 1).alias("until"))
+    leaves = F.lead("date", n).over(Window.partitionBy("station_id").orderBy("date"))
+    rows = complete_features.withColumn("_leaves", leaves).join(last.join(frozen, "station_id"), "station_id")
+    dates = _mondays(F.greatest("date", "frozen_on"), F.least("until", "_leaves"))
+    return rows.withColumn("check_dates", dates).where(F.size("check_dates") > 0).drop("_leaves", "until", "frozen_on")
+
+
 def drift_summary(psi: DataFrame) -> DataFrame:
     """Counts of alerting and warning features and their names by psi desc, then name."""
     drifted = F.col("status").isin("alert", "warn")

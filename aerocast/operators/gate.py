@@ -65,6 +65,11 @@ def latest_champions(docs: DataFrame) -> DataFrame:
     return _latest(docs, "champion", "champion")
 
 
+def champion_dates(model_metrics: DataFrame) -> DataFrame:
+    """When each station's serving model was trained; the documents' text is not read."""
+    return model_metrics.where(F.col("role") == "champion").groupBy("station_id").agg(F.max("trained_at").alias("trained_at"))
+
+
 def promotion_gate(docs: DataFrame, tolerance_pct: float = GATE_TOLERANCE_PCT) -> DataFrame:
     """Promote the newest challenger unless its MAE regresses more than the tolerance."""
     chal = _latest(docs, "challenger", "challenger")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocast.operators import drift, fleet, forecast_log, gate, quality
+from aerocast.functions.timecols import utc_date
 from aerocast.operators import features as feats
+from aerocast.operators import splits
 from aerocast.plans import inputs
-from aerocast.session import materialize
+from aerocast.session import materialize, shared_folder
 
 
 def aqi_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,6 +202,29 @@ def drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.drift_summary(_psi(spark, tables_dir))
 
 
+def frozen_profiles(daily: DataFrame, frozen: DataFrame) -> DataFrame:
+    """Profile of each station as it was when its model was trained, from rows dated before ``frozen_on``."""
+    past = daily.join(frozen, "station_id").where(F.col("date") < F.col("frozen_on")).drop("frozen_on")
+    return drift.reference_profile(splits.with_role(feats.build_supervised(past)).where(F.col("role") == "train"))
+
+
+def drift_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Weekly drift of each station against the profile of the day its serving model was trained.
+
+    The profiles are stored in ``folder`` and read from there; a later run that names the
+    same folder scores against what it finds, so the yardstick never moves.
+    """
+    daily = materialize(spark, inputs.daily_raw(spark, tables_dir))
+    frozen = gate.champion_dates(inputs.model_metrics(spark, tables_dir)).select(
+        "station_id", utc_date(F.col("trained_at")).alias("frozen_on"))
+    folder = folder or shared_folder(spark, "drift-profiles")
+    frozen_profiles(daily, frozen).write.mode("ignore").parquet(folder)
+    profile = spark.read.parquet(folder)
+    recent = drift.with_check_dates(feats.complete_feature_rows(daily), daily, frozen)
+    scored = drift.feature_psi(profile, recent, drift.weekly_checks(daily, frozen))
+    return scored.select("station_id", "check_date", "feature", F.col("psi_raw").alias("psi"), "status")
+
+
 def metrics_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gate.metrics_docs(inputs.model_metrics(spark, tables_dir))
 

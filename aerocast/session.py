@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -45,6 +47,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """Name of a new folder that every executor reaches, for a job's stored results."""
+    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(spark: SparkSession, df):
     """Cut the lineage of a frame that several fits will read.
 
