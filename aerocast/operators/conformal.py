@@ -59,6 +59,28 @@ def conformal_offsets(
     )
 
 
+def pooled_offsets(calibration_rows: DataFrame, lower_pred: str = "pred_lower", upper_pred: str = "pred_upper") -> DataFrame:
+    """Offsets over the calibration rows of all stations, for those without rows of their own."""
+    cal = calibration_rows.where(F.col("calibration"))
+    agg = cal.agg(
+        F.count(F.lit(1)).alias("n_calibration"),
+        F.percentile_approx(F.col(lower_pred) - F.col("actual"), 1.0 - LOWER).alias("lo"),
+        F.percentile_approx(F.col("actual") - F.col(upper_pred), UPPER).alias("hi"),
+    )
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), F.greatest(F.coalesce(offset, F.lit(0.0)), F.lit(0.0)).alias("offset"))
+                       for level, offset in ((LOWER, F.col("lo")), (MEDIAN, F.lit(0.0)), (UPPER, F.col("hi")))])
+    return agg.select(F.lit(None).cast("bigint").alias("station_id"), F.inline(levels), "n_calibration").select(
+        "station_id", "level", "n_calibration", "offset")
+
+
+def offsets_for(stations: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Each station's own offsets, or the pooled ones (without a station) where it has none."""
+    own, pooled = offsets.where("station_id is not null"), offsets.where("station_id is null").drop("station_id")
+    levels = F.explode(F.array(*map(F.lit, QUANTILE_LEVELS))).alias("level")
+    others = stations.select("station_id").distinct().join(own, "station_id", "left_anti").select("station_id", levels)
+    return own.unionByName(others.join(pooled, "level"))
+
+
 def with_inline_offsets(
     rows: DataFrame,
     lower_pred: str = "pred_lower",

@@ -47,7 +47,7 @@ def read_metrics_documents(spark, path: str) -> DataFrame:
 
 
 def _latest(docs: DataFrame, role: str, prefix: str) -> DataFrame:
-    pick = F.max(F.struct("trained_at", "doc_id", "test_mae", "malformed"))
+    pick = F.max(F.struct("trained_at", "doc_id", "test_mae", "malformed", "model_version"))
     return (
         docs.where(F.col("role") == role)
         .groupBy("station_id")
@@ -57,6 +57,7 @@ def _latest(docs: DataFrame, role: str, prefix: str) -> DataFrame:
             F.col("d.doc_id").alias(f"{prefix}_doc"),
             F.col("d.test_mae").alias(f"{prefix}_mae"),
             F.col("d.malformed").alias(f"{prefix}_malformed"),
+            F.col("d.model_version").alias(f"{prefix}_version"),
         )
     )
 
@@ -113,6 +114,29 @@ def promotion_gate(docs: DataFrame, tolerance_pct: float = GATE_TOLERANCE_PCT) -
     )
 
 
+def retrain_outcomes(stations: DataFrame, challengers: DataFrame, champions: DataFrame, new_version: str | None,
+                     tolerance_pct: float = GATE_TOLERANCE_PCT) -> DataFrame:
+    """What becomes of each station's freshly trained model, and which version serves it from now on.
+
+    ``challengers`` (station_id, challenger_mae) holds the stations that were trained; all
+    others are withheld. An error that is NaN never replaces a champion, nor does a new
+    model without any scored day.
+    """
+    new, old = F.col("challenger_mae"), F.col("champion_mae")
+    has_champion = F.col("champion_doc").isNotNull()
+    sound = ~F.isnan(F.coalesce(new, F.lit(0.0))) & ~F.isnan(F.coalesce(old, F.lit(0.0)))
+    good = sound & (~has_champion | F.coalesce(new <= old * (1 + tolerance_pct / 100), F.lit(False)))
+    outcome = (F.when(F.col("trained").isNull(), "withheld").when(F.col("champion_malformed"), "malformed")
+               .when(good, "promoted").otherwise("rejected"))
+    return (
+        stations.join(challengers.withColumn("trained", F.lit(True)), "station_id", "left")
+        .join(champions, "station_id", "left").withColumn("outcome", outcome)
+        .select("station_id", "outcome", "champion_doc", "champion_mae", "challenger_mae",
+                (F.try_divide(new - old, old) * 100).alias("delta_pct"),
+                F.when(F.col("outcome") == "promoted", F.lit(new_version)).otherwise(F.col("champion_version")).alias("serving_version"))
+    )
+
+
 def recent_error_drift(actuals: DataFrame, docs: DataFrame, window_rows: int = DRIFT_WINDOW_ROWS) -> DataFrame:
     """Recent live forecast MAE against the champion's committed test MAE."""
     back = F.row_number().over(Window.partitionBy("station_id").orderBy(F.col("prediction_date").desc()))

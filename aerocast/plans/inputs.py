@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerocast.config import WEATHER_COLUMNS
 from aerocast.operators import daily as daily_ops
 from aerocast.operators import features as feats
-from aerocast.operators import splits
+from aerocast.operators import quality, splits
 from aerocast.sources import tables
 from aerocast.sources.hourly import clean_hourly
 from aerocast.sources.weather import current_weather
@@ -33,6 +34,14 @@ def daily_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_ops.join_daily(hourly_daily(spark, tables_dir), weather_now(spark, tables_dir))
 
 
+def trusted_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily raw table in which physically impossible measurements count as missing."""
+    hourly = clean_hourly_table(spark, tables_dir).withColumns(
+        {"pm2_5": quality.possible("pm2_5", "pm2_5_mean"), "pm10": quality.possible("pm10", "pm10_mean")})
+    weather = weather_now(spark, tables_dir).withColumns({c: quality.possible(c, c) for c in WEATHER_COLUMNS})
+    return daily_ops.join_daily(daily_ops.hourly_to_daily(hourly), weather)
+
+
 def supervised(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supervised set S with all 26 features and the target."""
     return feats.build_supervised(daily_raw(spark, tables_dir))

@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerocast.config import VALID_RANGES, WEATHER_COLUMNS
 from aerocast.functions import aqi
 from aerocast.functions.nulls import nan_to_null
 from aerocast.functions.timecols import utc_date
-from aerocast.operators import daily as daily_ops
 from aerocast.operators import quality
 from aerocast.plans import inputs, monitoring
 from aerocast.session import materialize
 
 
-def possible(column: str, measure: str) -> Column:
-    """A value, or null if it lies outside the measure's physical range."""
-    low, high = VALID_RANGES[measure]
-    value = F.col(column)
-    fits = (value >= low) if high is None else value.between(low, high)
-    return F.when(fits, value)
-
-
 def hourly_diurnal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and spread of PM2.5 by hour of day (UTC) per station, over valid readings."""
-    rows = inputs.clean_hourly_table(spark, tables_dir).withColumn("pm2_5", possible("pm2_5", "pm2_5_mean"))
+    rows = inputs.clean_hourly_table(spark, tables_dir).withColumn("pm2_5", quality.possible("pm2_5", "pm2_5_mean"))
     hour = F.pmod(F.floor(F.unix_seconds("ts") / 3600), F.lit(24)).cast("int")
     return rows.where("pm2_5 is not null").groupBy("station_id", hour.alias("hour")).agg(
         F.count("*").alias("n"), F.avg("pm2_5").alias("mean_pm25"), F.stddev_pop("pm2_5").alias("std_pm25"))
@@ -78,13 +68,4 @@ def run_input_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each station's cleaned daily table is fit for training, with every failed check."""
-    hourly = inputs.clean_hourly_table(spark, tables_dir).withColumns(
-        {"pm2_5": possible("pm2_5", "pm2_5_mean"), "pm10": possible("pm10", "pm10_mean")})
-    weather = inputs.weather_now(spark, tables_dir).withColumns({c: possible(c, c) for c in WEATHER_COLUMNS})
-    days = materialize(spark, daily_ops.join_daily(daily_ops.hourly_to_daily(hourly), weather))
-    gap = F.datediff("date", F.lag("date").over(Window.partitionBy("station_id").orderBy("date")))
-    sizes = days.withColumn("gap", gap).groupBy("station_id").agg(
-        F.count("*").alias("n_rows"), F.coalesce(F.max("gap"), F.lit(0)).alias("max_gap_days"))
-    checks = quality.quality_report(days, arrival=("date",)).groupBy("station_id").agg(
-        F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("check")))).alias("failed"))
-    return sizes.join(checks, "station_id").withColumn("accepted", F.size("failed") == 0)
+    return quality.training_gate(materialize(spark, inputs.trusted_daily(spark, tables_dir)))

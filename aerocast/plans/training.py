@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.utils import AnalysisException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerocast.config import (
     CV_FOLDS,
+    HISTORY_TAIL,
     HORIZONS,
     TARGET,
     TEST_DAYS,
@@ -19,13 +21,12 @@ from aerocast.config import (
 from aerocast.functions import aqi
 from aerocast.functions.rounding import py_round
 from aerocast.functions.stats import mae, rmse
-from aerocast.operators import baselines, conformal, drift, leakage, quality, ridge, splits, trees
+from aerocast.operators import baselines, conformal, drift, gate, leakage, quality, ridge, splits, trees
 from aerocast.operators import daily as daily_ops
 from aerocast.operators import features as feats
 from aerocast.operators import serving
-from aerocast.plans import inputs
-from aerocast.session import materialize
-from aerocast.sources import tables
+from aerocast.plans import ingest, inputs
+from aerocast.session import materialize, shared_folder
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +69,7 @@ def save_point_model(spark: SparkSession, model, split: DataFrame, path: str) ->
 def fit_band_models(split: DataFrame, params: dict | None = None):
     """Quantile forest and split-conformal offsets from the training rows.
 
+    The offsets have a pooled row set too, for stations that come without training rows.
     The forest used for calibration is fitted without each station's
     calibration tail; the offsets come from its predictions on that tail;
     the forest that serves is refitted on all training rows. Returns
@@ -83,7 +85,8 @@ def fit_band_models(split: DataFrame, params: dict | None = None):
     cal_pred = trees.predict_quantiles(model_cal, table_cal, cal_part, keys).join(
         cal_part.select(*keys, F.col(TARGET).alias("actual"), "calibration", "n_train", "n_calibration"), keys
     )
-    offsets = conformal.conformal_offsets(cal_pred)
+    cal_pred = materialize(split.sparkSession, cal_pred)
+    offsets = conformal.conformal_offsets(cal_pred).unionByName(conformal.pooled_offsets(cal_pred))
     model_all, table_all = trees.fit_quantile_forest(train, params=params)
     return model_all, table_all, offsets
 
@@ -96,7 +99,7 @@ def band_rows(models, rows: DataFrame) -> DataFrame:
         return rows.select(*keys).withColumns(
             {"lower": null, "median": null, "upper": null, "nominal_coverage": F.lit(conformal.NOMINAL_COVERAGE)})
     model, table, offsets = models
-    return conformal.apply_band(trees.predict_quantiles(model, table, rows, keys), offsets)
+    return conformal.apply_band(trees.predict_quantiles(model, table, rows, keys), conformal.offsets_for(rows, offsets))
 
 
 def _calibrated_band(split: DataFrame, rows: DataFrame, params: dict | None = None) -> tuple[DataFrame, DataFrame]:
@@ -230,11 +233,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _cv_fold_fits(train: DataFrame, params: dict, features=None) -> DataFrame:
-    """Pooled boosted-tree fit per CV fold; returns validation predictions with ``fold``."""
-    return _union(trees.parallel(_cv_fold_tasks(train, params, features)))
-
-
 def _cv_mae(fold_preds: DataFrame) -> DataFrame:
     """Mean over folds of the pooled fold MAE."""
     per_fold = fold_preds.groupBy("fold").agg(mae(F.col(TARGET) - F.col("prediction")).alias("mae"))
@@ -395,11 +393,13 @@ def write_training_table(table: DataFrame, path: str) -> None:
     )
 
 
-def _gate_passing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = quality.gate_input(
-        tables.read_table(spark, tables_dir, tables.WEATHER_DAILY), inputs.hourly_daily(spark, tables_dir)
-    )
-    return quality.passing_stations(quality.quality_report(rows))
+def _trainable(spark: SparkSession, tables_dir: str, enforce_gate: bool) -> DataFrame:
+    """Labelled rows of the cleaned daily table, without the stations that the gate withholds."""
+    days = materialize(spark, inputs.trusted_daily(spark, tables_dir))
+    split = splits.with_role(feats.build_supervised(days, with_seasonal=True))
+    if enforce_gate:
+        split = split.join(quality.training_gate(days).where("accepted").select("station_id"), "station_id", "left_semi")
+    return materialize(spark, split)
 
 
 METRICS_SCHEMA = "station_id bigint, model string, split string, metric string, value double, trained_through date"
@@ -417,16 +417,15 @@ class TrainingResult:
         self.split = split
 
 
-def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, params: dict | None = None) -> TrainingResult:
+def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, params: dict | None = None,
+          cross_validate: bool = True) -> TrainingResult:
     """Split, baselines, CV, point and quantile fits, calibration, metrics and drift profile.
 
-    Stations failing the quality gate are withheld when ``enforce_gate``.
+    Stations failing the training gate are withheld when ``enforce_gate``. The fits
+    don't depend on each other and run side by side.
     """
     p = params or trees.GBT_PARAMS
-    split = inputs.supervised_with_baselines(spark, tables_dir)
-    if enforce_gate:
-        split = split.join(_gate_passing(spark, tables_dir), "station_id", "left_semi")
-    split = materialize(spark, split)
+    split = _trainable(spark, tables_dir, enforce_gate)
     if split.where(F.col("role") == "train").isEmpty():
         return TrainingResult(spark.createDataFrame([], METRICS_SCHEMA), None, None, None, None, split)
     keys = ["station_id", "date"]
@@ -440,7 +439,10 @@ def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, param
         F.struct(F.lit("rmse").alias("metric"), F.col("rmse").alias("value")),
     )))
 
-    point = trees.fit_gbt(split.where(F.col("role") == "train"), params=p)
+    cv_train = materialize(spark, splits.with_cv_block(split.where(F.col("role") == "train")))
+    point, band_models, *cv_scored = trees.parallel([
+        lambda: trees.fit_gbt(split.where(F.col("role") == "train"), params=p), lambda: fit_band_models(split),
+        *(_cv_fold_tasks(cv_train, p) if cross_validate and not cv_train.where("cv_block = 0").isEmpty() else [])])
     gp = trees.predict_gbt(point, test)
     err = F.col(TARGET) - F.col("prediction")
     gbt_test = gp.groupBy("station_id").agg(mae(err).alias("mae"), rmse(err).alias("rmse"))
@@ -449,8 +451,7 @@ def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, param
         F.struct(F.lit("rmse").alias("metric"), F.col("rmse").alias("value")),
     )))
 
-    cv_train = splits.with_cv_block(split.where(F.col("role") == "train"))
-    cvp = _cv_fold_fits(cv_train, p)
+    cvp = _union(cv_scored) if cv_scored else gp.withColumn("fold", F.lit(0)).where("false")
     per_fold = cvp.groupBy("station_id", "fold").agg(mae(err).alias("mae"), rmse(err).alias("rmse"))
     cv = per_fold.groupBy("station_id").agg(
         F.avg("mae").alias("mae_mean"), F.stddev_pop("mae").alias("mae_std"),
@@ -460,7 +461,6 @@ def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, param
         *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("mae_mean", "mae_std", "rmse_mean", "rmse_std")]
     )))
 
-    band_models = fit_band_models(split)
     banded = band_rows(band_models, test)
     offsets = band_models[2] if band_models else None
     im = conformal.interval_metrics(banded.join(test.select(*keys, F.col(TARGET).alias("actual")), keys))
@@ -477,59 +477,98 @@ def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, param
     return TrainingResult(metrics, point, band_models, offsets, profile, split)
 
 
-def training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metrics table of the training run for the stations that pass the quality gate."""
-    return train(spark, tables_dir).metrics
+def model_version(trained_through) -> str:
+    """Name of a pooled model by the last training day behind it."""
+    return f"GBTRegressor@{trained_through}-{len(feature_names())}feat"
+
+
+def newest_version(metrics: DataFrame) -> str | None:
+    day = metrics.agg(F.max("trained_through")).first()[0]
+    return None if day is None else model_version(day)
 
 
 def metrics_documents(metrics: DataFrame) -> DataFrame:
     """One challenger metrics document (JSON text) per station from the long metrics table."""
-    def m(model: str, split: str, metric: str):
-        return F.max(F.when((F.col("model") == model) & (F.col("split") == split) & (F.col("metric") == metric),
-                            F.col("value")))
-
+    found = {"model": ("gbt", "test"), "cv": ("gbt", "cv"), "persistence": ("persistence", "test"),
+             "seasonal_naive": ("seasonal_naive", "test"), "interval": ("interval", "test")}
+    by_metric = lambda model, split: F.map_from_entries(F.collect_list(F.when(
+        (F.col("model") == model) & (F.col("split") == split), F.struct("metric", "value"))))
     wide = metrics.groupBy("station_id").agg(
-        F.max("trained_through").alias("trained_through"),
-        m("gbt", "test", "mae").alias("gm"), m("gbt", "test", "rmse").alias("gr"),
-        m("gbt", "cv", "mae_mean").alias("cm"), m("gbt", "cv", "mae_std").alias("cs"),
-        m("persistence", "test", "mae").alias("pm"), m("persistence", "test", "rmse").alias("pr"),
-    )
+        F.max("trained_through").alias("trained_through"), *[by_metric(*where).alias(name) for name, where in found.items()])
+    errors = lambda name: F.struct(F.struct(*[F.col(name)[m].alias(m) for m in ("mae", "rmse")]).alias("test"))
+    gain = lambda base: (1 - F.try_divide(F.col("model")["mae"], F.col(base)["mae"])) * 100
     doc = F.to_json(F.struct(
         F.struct(F.col("trained_through").cast("string").alias("train_end")).alias("data"),
-        F.struct(F.col("cm").alias("mae_mean"), F.col("cs").alias("mae_std"), F.lit(CV_FOLDS).alias("n_splits")).alias("cv"),
-        F.struct(F.struct(F.struct(F.col("pm").alias("mae"), F.col("pr").alias("rmse")).alias("test")).alias("persistence")).alias("baselines"),
-        F.struct(F.struct(F.col("gm").alias("mae"), F.col("gr").alias("rmse")).alias("test")).alias("model"),
-    ))
+        F.col("cv"), F.struct(*[errors(b).alias(b) for b in ("persistence", "seasonal_naive")]).alias("baselines"),
+        errors("model").alias("model"), F.col("interval").alias("intervals"),
+        F.struct(*[gain(b).alias(b) for b in ("persistence", "seasonal_naive")]).alias("mae_gain_pct")))
     return wide.select(
-        "station_id", F.lit("challenger").alias("role"),
-        F.format_string("GBTRegressor@%s-%dfeat", F.col("trained_through").cast("string"), F.lit(len(feature_names()))).alias("model_version"),
-        F.current_timestamp().alias("trained_at"), doc.alias("body"),
-    )
+        "station_id", F.lit("challenger").alias("role"), F.lit(newest_version(metrics)).alias("model_version"),
+        F.current_timestamp().alias("trained_at"), doc.alias("body"))
 
 
-def run_training(spark: SparkSession, tables_dir: str, output_dir: str, enforce_gate: bool = True) -> DataFrame:
+def save_models(spark: SparkSession, point, band_models, split: DataFrame, output_dir: str) -> None:
+    """Store the point model and, if there are any, the quantile models with their offsets."""
+    save_point_model(spark, point, split, os.path.join(output_dir, "point_model"))
+    if band_models is not None:
+        forest, leaves, offsets = band_models
+        forest.write().overwrite().save(os.path.join(output_dir, "quantile_forest", "model"))
+        leaves.write.mode("overwrite").parquet(os.path.join(output_dir, "quantile_forest", "leaves"))
+        offsets.write.mode("overwrite").parquet(os.path.join(output_dir, "quantile_offsets"))
+
+
+def run_training(spark: SparkSession, tables_dir: str, output_dir: str, enforce_gate: bool = True,
+                 params: dict | None = None, cross_validate: bool = True) -> DataFrame:
     """Training job with its outputs: metrics documents, drift profile and saved models."""
-    res = train(spark, tables_dir, enforce_gate)
+    res = train(spark, tables_dir, enforce_gate, params, cross_validate)
     metrics = materialize(spark, res.metrics)
     if res.point_model is None:
         return metrics
     metrics_documents(metrics).write.mode("overwrite").parquet(os.path.join(output_dir, "metrics_docs"))
     res.profile.write.mode("overwrite").parquet(os.path.join(output_dir, "drift_profile"))
-    save_point_model(spark, res.point_model, res.split, os.path.join(output_dir, "point_model"))
-    if res.quantile_models is not None:
-        forest, leaves, offsets = res.quantile_models
-        forest.write().overwrite().save(os.path.join(output_dir, "quantile_forest", "model"))
-        leaves.write.mode("overwrite").parquet(os.path.join(output_dir, "quantile_forest", "leaves"))
-        offsets.write.mode("overwrite").parquet(os.path.join(output_dir, "quantile_offsets"))
+    save_models(spark, res.point_model, res.quantile_models, res.split, output_dir)
     return metrics
 
 
+def training_run(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
+    """Metrics of a training run over the stations fit for it, whose outputs go to a new shared folder."""
+    return run_training(spark, tables_dir, shared_folder(spark, "training-run"), params=params)
+
+
+def retrain_cycle(spark: SparkSession, tables_dir: str, folder: str | None = None, params: dict | None = None) -> DataFrame:
+    """Train challengers, compare each with its station's champion, and put the accepted ones into service.
+
+    ``folder`` gets the run's own outputs under ``challenger``, the failed checks of
+    withheld stations, and ``serving``: for promoted stations alone, the version and folder
+    of the model that serves them from now on and the drift profile it goes with. Held-out
+    errors decide, so the five further fits of a cross-validation are left to ``training_run``.
+    """
+    folder = folder or shared_folder(spark, "retrain")
+    checked = materialize(spark, quality.training_gate(inputs.trusted_daily(spark, tables_dir)))
+    metrics = run_training(spark, tables_dir, f"{folder}/challenger", params=params, cross_validate=False)
+    scores = metrics.groupBy("station_id").agg(F.max(F.when(
+        (F.col("model") == "gbt") & (F.col("split") == "test") & (F.col("metric") == "mae"), F.col("value"))).alias("challenger_mae"))
+    champions = gate.latest_champions(gate.metrics_docs(inputs.model_metrics(spark, tables_dir)))
+    outcomes = materialize(spark, gate.retrain_outcomes(
+        checked.select("station_id"), scores, champions, newest_version(metrics)))
+    checked.where("not accepted").select("station_id", "failed").write.mode("overwrite").parquet(f"{folder}/withheld")
+    promoted = outcomes.where("outcome = 'promoted'").select("station_id", "serving_version")
+    if not promoted.isEmpty():
+        promoted.withColumn("model_dir", F.lit(f"{folder}/challenger")).write.mode("overwrite").parquet(f"{folder}/serving/models")
+        spark.read.parquet(f"{folder}/challenger/drift_profile").join(promoted, "station_id", "left_semi").write.mode(
+            "overwrite").parquet(f"{folder}/serving/drift_profiles")
+    return outcomes
+
+
 def load_models(spark: SparkSession, model_dir: str):
-    """Saved point model, band models and per-station trained-through dates of a training run."""
+    """Saved point model, band models and model version of a training run; None for what was not saved."""
     from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 
+    try:
+        meta = spark.read.parquet(os.path.join(model_dir, "point_model", "meta"))
+    except AnalysisException:
+        return None, None, None
     point = GBTRegressionModel.load(os.path.join(model_dir, "point_model", "model"))
-    meta = spark.read.parquet(os.path.join(model_dir, "point_model", "meta"))
     forest_dir = os.path.join(model_dir, "quantile_forest")
     try:
         leaves = spark.read.parquet(os.path.join(forest_dir, "leaves"))
@@ -538,34 +577,37 @@ def load_models(spark: SparkSession, model_dir: str):
         band = None
     else:
         band = (RandomForestRegressionModel.load(os.path.join(forest_dir, "model")), leaves, offsets)
-    return point, band, meta.select("station_id", "trained_through")
+    return point, band, newest_version(meta)
 
 
-def forecast_records(spark: SparkSession, tables_dir: str, latest: DataFrame, point, band_models,
-                     through: DataFrame) -> DataFrame:
-    """Published forecast rows for the latest complete feature rows."""
-    pred = trees.predict_gbt(point, latest).select("station_id", "date", "prediction")
+def forecast_records(spark: SparkSession, tables_dir: str, live: DataFrame, latest: DataFrame, point, band_models,
+                     version: str | None) -> DataFrame:
+    """Published forecast rows for the latest complete feature rows; without a model, rows without a forecast."""
+    null = F.lit(None).cast("double")
+    pred = latest.withColumn("prediction", null) if point is None else trees.predict_gbt(point, latest)
     banded = band_rows(band_models, latest)
-    st = inputs.stations(spark, tables_dir).select(
-        "station_id", "city_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
-    ct = inputs.cities(spark, tables_dir).select("city_id", "city_name", F.col("latitude").alias("c_lat"),
-                                                 F.col("longitude").alias("c_lon"))
+    st = inputs.stations(spark, tables_dir).select("station_id", "city_id", "latitude", "longitude")
+    ct = inputs.cities(spark, tables_dir).select("city_id", "city_name")
+    back = F.row_number().over(Window.partitionBy("station_id").orderBy(F.col("date").desc()))
+    history = live.where("pm2_5_mean is not null").withColumn("back", back).where(F.col("back") <= HISTORY_TAIL).groupBy(
+        "station_id").agg(F.sort_array(F.collect_list(F.struct("date", F.col("pm2_5_mean").alias("pm2_5")))).alias("history"))
     j = (
-        pred.join(banded.select("station_id", "date", "lower", "upper"), ["station_id", "date"], "left")
-        .join(through, "station_id", "left")
+        pred.select("station_id", "date", "prediction")
+        .join(banded.select("station_id", "date", "lower", "upper"), ["station_id", "date"], "left")
         .join(st, "station_id", "left")
         .join(ct, "city_id", "left")
+        .join(history, "station_id", "left")
     )
     v = py_round(F.col("prediction"), 2)
     # the published band always contains the published point value
     lo = F.least(py_round(F.col("lower"), 2), v)
     hi = F.greatest(py_round(F.col("upper"), 2), v)
-    has_band = F.col("lower").isNotNull() & F.col("upper").isNotNull()
+    has_band = F.col("prediction").isNotNull() & F.col("lower").isNotNull() & F.col("upper").isNotNull()
     return j.select(
         "station_id",
         F.col("city_name").alias("city"),
-        F.coalesce("s_lat", "c_lat").alias("latitude"),
-        F.coalesce("s_lon", "c_lon").alias("longitude"),
+        "latitude",
+        "longitude",
         F.col("date").alias("feature_date"),
         F.date_add("date", 1).alias("prediction_date"),
         v.alias("predicted_pm25"),
@@ -574,63 +616,50 @@ def forecast_records(spark: SparkSession, tables_dir: str, latest: DataFrame, po
         F.when(has_band, F.lit(conformal.NOMINAL_COVERAGE)).alias("interval_coverage"),
         aqi.category(v).alias("category"),
         aqi.unhealthy(v).alias("unhealthy"),
+        aqi.advice(v).alias("advice"),
         F.lit(UNITS).alias("units"),
-        F.format_string("GBTRegressor@%s-%dfeat", F.col("trained_through").cast("string"),
-                        F.lit(len(feature_names()))).alias("model_version"),
+        F.lit(version).cast("string").alias("model_version"),
+        "history",
     )
 
 
-def batch_forecast_from_saved(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
-    """Next-day forecast records scored with the models saved by ``run_training``."""
-    from aerocast.plans import ingest
-
-    point, band, through = load_models(spark, model_dir)
-    latest = materialize(spark, serving.latest_complete_rows(ingest.live_daily_table(spark, tables_dir)))
-    return forecast_records(spark, tables_dir, latest, point, band, through)
+def batch_forecast_from_saved(spark: SparkSession, tables_dir: str, model_dir: str, log_path: str | None = None) -> DataFrame:
+    """Next-day forecast records scored with the models saved in ``model_dir``.
 
-
-BATCH_SCHEMA = (
-    "station_id bigint, city string, latitude double, longitude double, feature_date date, "
-    "prediction_date date, predicted_pm25 double, pm25_lower double, pm25_upper double, "
-    "interval_coverage double, category string, unhealthy boolean, units string, model_version string"
-)
+    With ``log_path`` the run is appended to that forecast log, stations that could not be
+    served included.
+    """
+    live = materialize(spark, ingest.live_daily_table(spark, tables_dir))
+    latest = materialize(spark, serving.latest_complete_rows(live))
+    records = materialize(spark, forecast_records(spark, tables_dir, live, latest, *load_models(spark, model_dir)))
+    if log_path:
+        append_forecast_log(records, serving.rejected_stations(live, latest), log_path)
+    return records
 
 
 def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
-    """Next-day forecast record per station from the latest complete live feature row.
+    """Train and save the models of the fleet, then publish every station's next-day forecast from them.
 
-    Models are fitted on the stations' training rows (pooled point model,
-    quantile forest and split-conformal offsets) and applied to each
-    station's latest complete row of the live window.
+    Stations that the training gate withholds are served as well: the models are pooled.
     """
-    from aerocast.plans import ingest
-
-    p = params or trees.GBT_PARAMS
-    split = _split(spark, tables_dir)
-    if split.where(F.col("role") == "train").isEmpty():
-        return _empty(spark, BATCH_SCHEMA)
-    live = ingest.live_daily_table(spark, tables_dir)
-    latest = materialize(spark, serving.latest_complete_rows(live))
-    point = trees.fit_gbt(split.where(F.col("role") == "train"), params=p)
-    through = split.where(F.col("role") == "train").groupBy("station_id").agg(F.max("date").alias("trained_through"))
-    return forecast_records(spark, tables_dir, latest, point, fit_band_models(split), through)
-
-
-def append_forecast_log(records: DataFrame, rejected: DataFrame, log_path: str, run_id_base: int) -> None:
-    """Append a run's records to the forecast log; rejected stations are logged with their status."""
-    ok = records.select(
+    folder = shared_folder(spark, "batch-forecast")
+    split = _trainable(spark, tables_dir, enforce_gate=True)
+    rows = split.where(F.col("role") == "train")
+    if not rows.isEmpty():
+        point, band = trees.parallel([lambda: trees.fit_gbt(rows, params=params or trees.GBT_PARAMS), lambda: fit_band_models(split)])
+        save_models(spark, point, band, split, folder)
+    return batch_forecast_from_saved(spark, tables_dir, folder, f"{folder}/forecast_log")
+
+
+def append_forecast_log(records: DataFrame, rejected: DataFrame, log_path: str) -> None:
+    """Append a run to the forecast log, each station with its status and a run id of its own."""
+    scored = F.col("predicted_pm25").isNotNull()
+    served = records.select(
         "station_id", "feature_date", "prediction_date", "predicted_pm25", "pm25_lower", "pm25_upper",
-        "interval_coverage", "model_version", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("error"),
-    )
-    bad = rejected.select(
-        "station_id", F.lit(None).cast("date").alias("feature_date"), F.lit(None).cast("date").alias("prediction_date"),
-        *[F.lit(None).cast("double").alias(c) for c in ("predicted_pm25", "pm25_lower", "pm25_upper", "interval_coverage")],
-        F.lit(None).cast("string").alias("model_version"),
-        F.lit("insufficient_history").alias("status"), F.col("reason").alias("error"),
+        "interval_coverage", "model_version", F.when(scored, "ok").otherwise("model_missing").alias("status"),
+        F.when(~scored, "no saved model").alias("error"),
     )
-    rows = ok.unionByName(bad)
-    rows = rows.withColumn("produced_at", F.current_timestamp()).withColumn(
-        "run_id", F.lit(run_id_base) + F.col("station_id")
-    )
-    rows.write.mode("append").parquet(log_path)
-
+    left_out = rejected.select("station_id", F.lit("insufficient_history").alias("status"), F.col("reason").alias("error"))
+    rows = served.unionByName(left_out, allowMissingColumns=True)
+    rows.withColumn("produced_at", F.current_timestamp()).withColumn(
+        "run_id", F.xxhash64(F.lit(uuid.uuid4().hex), "station_id")).write.mode("append").parquet(log_path)

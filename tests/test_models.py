@@ -1,10 +1,15 @@
 """Tree models, intervals and the backtest: invariants and quality bars."""
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from aerocast.config import feature_names
-from aerocast.plans import evaluation, training
+from aerocast.operators import features as feats
+from aerocast.operators import splits
+from aerocast.plans import evaluation, inputs, reports, training
 
 
 def test_persistence_offsets_nonnegative_and_bands_ordered(spark, sf001):
@@ -37,36 +42,46 @@ def test_quantile_forest_band(spark, sf001):
     assert band.select(F.min("nominal_coverage"), F.max("nominal_coverage")).first() == (pytest.approx(0.8), pytest.approx(0.8))
 
 
-def test_training_run_outputs_round_trip(spark, sf001, tmp_path):
-    from aerocast.operators import gate, trees
+@pytest.fixture(scope="module")
+def trained(spark, sf001, tmp_path_factory):
+    """A training run with few trees: its metrics and its output folder."""
+    from aerocast.operators import trees
+
+    out = str(tmp_path_factory.mktemp("training"))
+    return training.run_training(spark, sf001, out, params={**trees.GBT_PARAMS, "maxIter": 5}).toPandas(), out
+
 
-    out = str(tmp_path / "run")
-    quick = {**trees.GBT_PARAMS, "maxIter": 5}
-    res = training.train(spark, sf001, enforce_gate=False, params=quick)
-    metrics = res.metrics.toPandas()
+def test_training_run_metrics(spark, sf001, trained):
+    metrics, _ = trained
+    gate = reports.training_gate(spark, sf001).toPandas()
+    assert set(metrics["station_id"]) == set(gate[gate["accepted"]]["station_id"]) < set(gate["station_id"])
     assert set(metrics["model"]) == {"persistence", "seasonal_naive", "gbt", "interval"}
+    assert set(metrics[metrics["split"] == "cv"]["metric"]) == {"mae_mean", "mae_std", "rmse_mean", "rmse_std"}
     assert all(v == pytest.approx(0.8) for v in metrics[metrics["metric"] == "nominal_coverage"]["value"])
-    # baseline rows equal the baseline metrics job on the test split
-    base = evaluation.baseline_metrics(spark, sf001).where("split = 'test'").toPandas()
-    for _, r in base.iterrows():
-        got = metrics[(metrics.station_id == r.station_id) & (metrics.model == r.model) & (metrics.metric == "mae")]
-        assert got["value"].iloc[0] == pytest.approx(r.mae)
-    docs = training.metrics_documents(res.metrics)
+    rows = splits.with_role(feats.build_supervised(inputs.trusted_daily(spark, sf001))).toPandas()
+    for station, test in rows[rows["role"] == "test"].groupby("station_id"):
+        got = metrics[(metrics.station_id == station) & (metrics.model == "persistence") & (metrics.metric == "mae")]["value"]
+        assert got.empty or got.iloc[0] == pytest.approx((test["pm25_next_day"] - test["pm2_5_mean"]).abs().mean())
+
+
+def test_training_run_outputs_round_trip(spark, trained):
+    from aerocast.operators import gate
+
+    metrics, out = trained
+    docs = spark.read.parquet(out + "/metrics_docs")
     parsed = gate.metrics_docs(docs.withColumn("doc_id", F.col("station_id"))).toPandas().set_index("station_id")
     gbt_mae = metrics[(metrics.model == "gbt") & (metrics.split == "test") & (metrics.metric == "mae")]
+    assert len(gbt_mae) == len(parsed) > 0
     for _, r in gbt_mae.iterrows():
         assert not parsed.loc[r.station_id, "malformed"]
         assert parsed.loc[r.station_id, "test_mae"] == pytest.approx(r.value)
-    training.save_point_model(spark, res.point_model, res.split, out + "/point_model")
+    body = json.loads(docs.first().body)
+    assert set(body) == {"data", "cv", "baselines", "model", "intervals", "mae_gain_pct"}
     meta = spark.read.parquet(out + "/point_model/meta").toPandas()
     assert len(meta) == metrics["station_id"].nunique()
     assert list(meta["feature_names"].iloc[0]) == feature_names()
 
 
-def test_gated_training_run_is_empty_when_every_station_fails(spark, sf001):
-    assert training.training_run(spark, sf001).count() == 0
-
-
 def test_backtest_counts_and_baselines_match_walk_forward_metrics(spark, sf001):
     from aerocast.operators import trees
 
@@ -90,20 +105,19 @@ def test_backtest_counts_and_baselines_match_walk_forward_metrics(spark, sf001):
         assert r.folds_beating_persistence == len(beats)
 
 
-def test_saved_models_serve_the_batch_forecast(spark, sf001, tmp_path):
-    from aerocast.operators import trees
-
-    out = str(tmp_path / "saved")
-    quick = {**trees.GBT_PARAMS, "maxIter": 5}
-    res = training.train(spark, sf001, enforce_gate=False, params=quick)
-    training.save_point_model(spark, res.point_model, res.split, out + "/point_model")
-    forest, leaves, offsets = res.quantile_models
-    forest.write().overwrite().save(out + "/quantile_forest/model")
-    leaves.write.mode("overwrite").parquet(out + "/quantile_forest/leaves")
-    offsets.write.mode("overwrite").parquet(out + "/quantile_offsets")
-    rec = training.batch_forecast_from_saved(spark, sf001, out).toPandas()
-    assert len(rec) > 0
-    assert rec["model_version"].str.match(r"^GBTRegressor@\d{4}-\d{2}-\d{2}-26feat$").all()
-    ok = rec.dropna(subset=["pm25_lower", "pm25_upper", "predicted_pm25"])
-    assert ((ok.pm25_lower <= ok.predicted_pm25) & (ok.predicted_pm25 <= ok.pm25_upper)).all()
-    assert (rec["prediction_date"] == rec["feature_date"] + __import__("datetime").timedelta(days=1)).all()
+def test_saved_models_serve_every_station(spark, sf001, trained, tmp_path):
+    metrics, out = trained
+    log = str(tmp_path / "log")
+    rec = training.batch_forecast_from_saved(spark, sf001, out, log).toPandas()
+    assert set(rec["station_id"]) > set(metrics["station_id"])  # withheld stations are served too
+    assert set(rec["model_version"]) == {f"GBTRegressor@{metrics['trained_through'].max()}-26feat"}
+    assert ((rec.pm25_lower <= rec.predicted_pm25) & (rec.predicted_pm25 <= rec.pm25_upper)).all()
+    assert (rec["prediction_date"] == rec["feature_date"] + dt.timedelta(days=1)).all()
+    for history in rec["history"]:
+        days = [h["date"] for h in history]
+        assert 0 < len(days) <= 30 and days == sorted(days)
+    missing = training.batch_forecast_from_saved(spark, sf001, str(tmp_path / "nothing"), log).toPandas()
+    assert len(missing) == len(rec) and missing[["predicted_pm25", "pm25_lower", "advice", "model_version"]].isna().all(axis=None)
+    logged = spark.read.parquet(log).toPandas()
+    assert logged["run_id"].is_unique
+    assert (logged["status"] == "ok").sum() == (logged["status"] == "model_missing").sum() == len(rec)
