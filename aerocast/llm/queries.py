@@ -19,8 +19,7 @@ from aerocast.llm import (
     vector_search,
     web_archive,
 )
-from aerocast.llm.storage import shared_folder
-from aerocast.session import checkpoint_dir
+from aerocast.session import checkpoint_dir, shared_folder
 from aerocast.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048

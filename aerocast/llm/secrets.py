@@ -10,7 +10,8 @@ Everything is DataFrame work inside the JVM. The candidates are stored first, so
 join with the texts is planned by their true size.
 
 Defined results: null and empty texts have no spans; repeated keys are looked at row by
-row; offsets count code points, with the end exclusive.
+row; rows without a key are not in the index and are read whole; offsets count code
+points, with the end exclusive.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ def with_secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     spans = [
         rule_spans(whole, r, i) if trigram_query(r.pattern) == ANY
-        else F.when(F.array_contains("_kinds", r.kind), rule_spans(whole, r, i)).otherwise(none)
+        else F.when(F.array_contains("_kinds", r.kind) | F.col(key).isNull(), rule_spans(whole, r, i)).otherwise(none)
         for i, r in enumerate(rules)
     ]
     return joined.withColumn(into, F.array_sort(F.flatten(F.array(*spans)))).drop("_key", "_kinds")

@@ -66,6 +66,10 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return hashed(text)
 
 
+def hex_digits(value: Column) -> Column:
+    return F.lpad(F.lower(F.hex(value)), 16, "0")
+
+
 def anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Anchors of each half within 2 bits of it, as keys, and the row each belongs to."""
     bit = np.arange(1, HALF_BITS + 1)
@@ -155,17 +159,25 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = named.join(smallest, "component").select("print", "component_id")
     return prints.join(labels, "print").select(
-        F.col("key").alias(key), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+        F.col("key").alias(key), hex_digits(F.col("print")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each near-duplicate group: the one with the smallest key.
 
     The texts are not dealt anew unless so many keys go that the list of them is large.
+    If a key is repeated, each of its rows is judged by its own text. Rows without a key
+    all stay, since nothing names them.
     """
-    groups = near_duplicate_groups(docs, key, text).select(F.col(key).alias("_key"), "component_id")
-    leaving = groups.groupBy("_key").agg(F.count("*").alias("n"), F.min(F.col("_key") == F.col("component_id")).alias("stays"))
-    leaving = stored(leaving.where("n > 1 or not stays"), "near-duplicates")
+    groups = near_duplicate_groups(docs, key, text).select(F.col(key).alias("_key"), "fingerprint", "component_id")
+    first = F.col("_key") == F.col("component_id")
+    leaving = groups.groupBy("_key").agg(F.count("*").alias("n"), F.max(first).alias("stays"))
+    leaving = stored(leaving.where("_key is not null and (n > 1 or not stays)"), "near-duplicates")
     once = docs.join(leaving, docs[key] == leaving["_key"], "left_anti")
-    repeated = docs.join(leaving.where("stays"), docs[key] == F.col("_key"), "left_semi").dropDuplicates([key])
-    return once.unionByName(repeated)
+    repeated = leaving.where("n > 1 and stays")
+    if repeated.isEmpty():
+        return once
+    rows = docs.join(repeated, docs[key] == F.col("_key"), "left_semi").withColumn("_print", hex_digits(fingerprint(F.col(text))))
+    kept = groups.where(first)
+    return once.unionByName(rows.join(
+        kept, (rows[key] == kept["_key"]) & (rows["_print"] == kept["fingerprint"]), "left_semi").dropDuplicates([key]).drop("_print"))

@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from aerocast.session import checkpoint_dir
-
-
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor reaches."""
-    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+from aerocast.session import shared_folder
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

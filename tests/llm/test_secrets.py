@@ -43,6 +43,12 @@ def test_spans_equal_a_scan_of_every_text(spark):
     assert with_secret_spans(docs.limit(0)).count() == 0
 
 
+def test_rows_without_a_key_are_read_whole(spark):
+    docs = spark.createDataFrame([(None, TEXTS[4]), (None, "nothing"), (7, TEXTS[4])], "doc_id long, text string")
+    found = sorted(len(r["secret_spans"]) for r in with_secret_spans(docs).collect())
+    assert found == [0, len(plain_spans(TEXTS[4])), len(plain_spans(TEXTS[4]))]
+
+
 def test_queries_hold_only_mandatory_trigrams():
     assert trigram_query(BASE_RULES[1].pattern) == ("and", ("aki", "kia"))
     assert trigram_query(BASE_RULES[2].pattern) == ANY

@@ -3,7 +3,7 @@ import random
 import pytest
 import xxhash
 
-from aerocast.llm.simhash import near_duplicate_groups, star_links, text_fingerprint
+from aerocast.llm.simhash import near_duplicate_groups, star_links, text_fingerprint, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, print string, component string"
 
@@ -83,3 +83,11 @@ def test_dense_group_makes_one_link_for_each_member():
     close = np.array([0] + [1 << b for b in range(60)], np.int64)
     assert len(star_links(close, 3)) == 60
     assert text_fingerprint("A b") == text_fingerprint("a  B\n")
+
+
+def test_repeated_and_missing_keys_keep_one_text_of_each_group(spark):
+    a, b, c = "one two three four five", "red green blue white black", "sun moon star sky cloud"
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, b), (4, None), (5, ""), (None, a), (None, c)]
+    docs = spark.createDataFrame([(k, t, "x", "y") for k, t in rows], SCHEMA)
+    left = [(r[0], r[1]) for r in without_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (2, b), (4, None), (None, a), (None, c)], key=str)

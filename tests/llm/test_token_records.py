@@ -8,7 +8,7 @@ from pyarrow import fs
 from tokenizers import Tokenizer
 
 from aerocast.llm import token_records
-from aerocast.llm.storage import shared_folder
+from aerocast.session import shared_folder
 from aerocast.llm.token_records import framed, read_token_records, unframed, write_token_records
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

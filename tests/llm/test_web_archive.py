@@ -3,7 +3,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from aerocast.llm.storage import shared_folder
+from aerocast.session import shared_folder
 from aerocast.llm.web_archive import header_value, read_archive, record_bytes, write_archive
 
 SCHEMA = "page_id long, url string, html string, digest string"
