@@ -143,6 +143,16 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return at_anchors.mapInPandas(compare, "a long, b long").distinct()
 
 
+def fingerprint_groups(keys_and_texts: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                       max_bits: int = MAX_BITS) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``key`` and ``print``, and every distinct ``print`` with its smallest key (``first``) and ``component``."""
+    prints = keys_and_texts.select("key", fingerprint(F.col("text"), shingle_words).alias("print")).checkpoint()
+    distinct = prints.groupBy("print").agg(F.min("key").alias("first")).checkpoint()
+    groups = connected_components(close_links(distinct.select("print"), max_bits))
+    return prints, distinct.join(groups, distinct["print"] == groups["node"], "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Fingerprint and group of every document; a group is named by its smallest key.
@@ -151,11 +161,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     and blank texts have fingerprint zero and are linked like any other. Equal rows, and
     rows that repeat a key, come back once each. An empty table gives no rows.
     """
-    prints = docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("print")).checkpoint()
-    distinct = prints.groupBy("print").agg(F.min("key").alias("first")).checkpoint()
-    groups = connected_components(close_links(distinct.select("print"), max_bits))
-    named = distinct.join(groups, distinct["print"] == groups["node"], "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component"))
+    prints, named = fingerprint_groups(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), shingle_words, max_bits)
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = named.join(smallest, "component").select("print", "component_id")
     return prints.join(labels, "print").select(
@@ -163,21 +169,27 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each near-duplicate group: the one with the smallest key.
+    """Exactly one row of each near-duplicate group: the one with the smallest key.
+
+    Every row is judged by its own text, so rows of unrelated texts stay even if they share
+    a key or have none. A row without a key stays only if no row of its group has one. Where
+    key and fingerprint are the same, the first text in order stays.
 
     The texts are not dealt anew unless so many keys go that the list of them is large.
-    If a key is repeated, each of its rows is judged by its own text. Rows without a key
-    all stay, since nothing names them.
     """
-    groups = near_duplicate_groups(docs, key, text).select(F.col(key).alias("_key"), "fingerprint", "component_id")
-    first = F.col("_key") == F.col("component_id")
-    leaving = groups.groupBy("_key").agg(F.count("*").alias("n"), F.max(first).alias("stays"))
-    leaving = stored(leaving.where("_key is not null and (n > 1 or not stays)"), "near-duplicates")
-    once = docs.join(leaving, docs[key] == leaving["_key"], "left_anti")
-    repeated = leaving.where("n > 1 and stays")
-    if repeated.isEmpty():
+    prints, named = fingerprint_groups(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    choice = F.min(F.struct(F.col("first").isNull(), F.col("first").alias("_key"), F.col("print").alias("_print")))
+    chosen = named.groupBy("component").agg(choice.alias("c")).select("c._key", "c._print").checkpoint()
+    uses = prints.select(F.col("key").alias("_key"), F.lit(1).alias("n"), F.lit(False).alias("stays")).unionByName(
+        chosen.select("_key", F.lit(0).alias("n"), F.lit(True).alias("stays")))
+    keys = uses.groupBy("_key").agg(F.sum("n").alias("n"), F.max("stays").alias("stays"))
+    unsettled = stored(keys.where("_key is null or n > 1 or not stays"), "near-duplicates")
+    once = docs.where(docs[key].isNotNull()).join(unsettled, docs[key] == unsettled["_key"], "left_anti")
+    shared = unsettled.where("stays")  # keys that don't tell which of their rows stay
+    if shared.isEmpty():
         return once
-    rows = docs.join(repeated, docs[key] == F.col("_key"), "left_semi").withColumn("_print", hex_digits(fingerprint(F.col(text))))
-    kept = groups.where(first)
-    return once.unionByName(rows.join(
-        kept, (rows[key] == kept["_key"]) & (rows["_print"] == kept["fingerprint"]), "left_semi").dropDuplicates([key]).drop("_print"))
+    rows = docs.join(shared, docs[key].eqNullSafe(shared["_key"]), "left_semi").withColumn("_print", fingerprint(F.col(text)))
+    of_choice = rows[key].eqNullSafe(chosen["_key"]) & (rows["_print"] == chosen["_print"])
+    one = rows.join(chosen, of_choice, "left_semi").groupBy(key, "_print").agg(
+        F.min_by(F.struct(*docs.columns), F.struct(text)).alias("_row"))
+    return once.unionByName(one.select("_row.*"))

@@ -90,4 +90,13 @@ def test_repeated_and_missing_keys_keep_one_text_of_each_group(spark):
     rows = [(1, a), (2, a), (2, b), (2, b), (3, b), (4, None), (5, ""), (None, a), (None, c)]
     docs = spark.createDataFrame([(k, t, "x", "y") for k, t in rows], SCHEMA)
     left = [(r[0], r[1]) for r in without_near_duplicates(docs).collect()]
-    assert sorted(left, key=str) == sorted([(1, a), (2, b), (4, None), (None, a), (None, c)], key=str)
+    assert sorted(left, key=str) == sorted([(1, a), (2, b), (4, None), (None, c)], key=str)
+
+
+def test_unrelated_texts_under_one_key_each_keep_a_row(spark):
+    x, y, z = "one two three four five", "red green blue white black", "sun moon star sky cloud"
+    rows = [(7, x), (7, y), (9, y), (None, z), (None, z), (None, x)]
+    docs = spark.createDataFrame([(k, t, "x", "y") for k, t in rows], SCHEMA)
+    left = without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(((r[0], r[1]) for r in left.collect()), key=str) == sorted([(7, x), (7, y), (None, z)], key=str)
