@@ -54,7 +54,7 @@ class ItemIndex:
             norm = K1 * (1 - B + B * len(words) / mean)
             scores = {x: math.log(1 + (len(texts) - spread[x] + 0.5) / (spread[x] + 0.5)) * f * (K1 + 1) / (f + norm)
                       for x, f in Counter(words).items()}
-            least = least_overlap_score(scores, len(self.shingles[n]))
+            least = least_overlap_score(scores, self.shingles[n])
             for x, score in scores.items():
                 postings[x].append((n, score / least))
         self.items = {x: [n for n, _ in p] for x, p in postings.items()}
@@ -146,11 +146,15 @@ class ItemIndex:
         return [(self.ids[n], share) for n, share in sorted(found.items())]
 
 
-def least_overlap_score(scores: dict[str, float], n_shingles: int) -> float:
+def least_overlap_score(scores: dict[str, float], item: set[tuple[str, ...]]) -> float:
     """The least BM25 score of a passage that holds enough of an item's shingles.
 
-    Each word that a passage lacks costs at least one shingle, so at worst it lacks the
-    best-scoring words, as many as shingles may be missing.
+    A passage can't lack a word that stands in more shingles than may be missing. Each
+    other word that it lacks costs at least one shingle, so at worst it lacks the
+    best-scoring of these, as many as shingles may be missing, or all if there are fewer.
     """
-    missing = int(n_shingles * (1 - MIN_OVERLAP) + 1e-9)
-    return max(sum(sorted(scores.values())[: len(scores) - missing]), 1e-9)
+    missing = int(len(item) * (1 - MIN_OVERLAP) + 1e-9)
+    spread = Counter(x for shingle in item for x in set(shingle))
+    needed = sum(score for x, score in scores.items() if spread[x] > missing)
+    others = sorted(score for x, score in scores.items() if spread[x] <= missing)
+    return max(needed + sum(others[: max(len(others) - missing, 0)]), 1e-9)

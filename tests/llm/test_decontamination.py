@@ -52,3 +52,17 @@ def test_index_retrieves_all_items_above_the_bound(monkeypatch):
             for n, s in zip(index.items[x], index.scores[x], strict=True):
                 scores[n] = scores.get(n, 0) + s
         assert index.retrieve(terms) == sorted(n for n, s in scores.items() if s >= 1 - 1e-9)
+
+
+def test_edited_copies_of_items_with_few_distinct_words_are_found():
+    rng = random.Random(10)
+    items, copies = [], []
+    for i in range(100):  # grids of digits with two words of their own, which the copies lack
+        words = rng.choices("0123456789", k=rng.randint(60, 90))
+        own = rng.sample(range(len(words)), 2)
+        items.append((i, " ".join(f"own{i}x{at}" if at in own else w for at, w in enumerate(words))))
+        copies.append(" ".join("changed" if at in own else w for at, w in enumerate(words)))
+    index = ItemIndex(items)
+    shares = {i: index.overlap(i, shingles(words_of(copy))) for i, copy in enumerate(copies)}
+    assert sum(share > 0 for share in shares.values()) > 50
+    assert {i: dict(index.matches(copy)).get(i, 0) for i, copy in enumerate(copies)} == shares
