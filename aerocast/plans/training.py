@@ -417,8 +417,7 @@ class TrainingResult:
         self.split = split
 
 
-def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, params: dict | None = None,
-          cross_validate: bool = True) -> TrainingResult:
+def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, params: dict | None = None) -> TrainingResult:
     """Split, baselines, CV, point and quantile fits, calibration, metrics and drift profile.
 
     Stations failing the training gate are withheld when ``enforce_gate``. The fits
@@ -442,7 +441,7 @@ def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, param
     cv_train = materialize(spark, splits.with_cv_block(split.where(F.col("role") == "train")))
     point, band_models, *cv_scored = trees.parallel([
         lambda: trees.fit_gbt(split.where(F.col("role") == "train"), params=p), lambda: fit_band_models(split),
-        *(_cv_fold_tasks(cv_train, p) if cross_validate and not cv_train.where("cv_block = 0").isEmpty() else [])])
+        *(_cv_fold_tasks(cv_train, p) if not cv_train.where("cv_block = 0").isEmpty() else [])])
     gp = trees.predict_gbt(point, test)
     err = F.col(TARGET) - F.col("prediction")
     gbt_test = gp.groupBy("station_id").agg(mae(err).alias("mae"), rmse(err).alias("rmse"))
@@ -518,9 +517,9 @@ def save_models(spark: SparkSession, point, band_models, split: DataFrame, outpu
 
 
 def run_training(spark: SparkSession, tables_dir: str, output_dir: str, enforce_gate: bool = True,
-                 params: dict | None = None, cross_validate: bool = True) -> DataFrame:
+                 params: dict | None = None) -> DataFrame:
     """Training job with its outputs: metrics documents, drift profile and saved models."""
-    res = train(spark, tables_dir, enforce_gate, params, cross_validate)
+    res = train(spark, tables_dir, enforce_gate, params)
     metrics = materialize(spark, res.metrics)
     if res.point_model is None:
         return metrics
@@ -540,12 +539,12 @@ def retrain_cycle(spark: SparkSession, tables_dir: str, folder: str | None = Non
 
     ``folder`` gets the run's own outputs under ``challenger``, the failed checks of
     withheld stations, and ``serving``: for promoted stations alone, the version and folder
-    of the model that serves them from now on and the drift profile it goes with. Held-out
-    errors decide, so the five further fits of a cross-validation are left to ``training_run``.
+    of the model that serves them from now on and the drift profile it goes with.
+    Held-out errors decide.
     """
     folder = folder or shared_folder(spark, "retrain")
     checked = materialize(spark, quality.training_gate(inputs.trusted_daily(spark, tables_dir)))
-    metrics = run_training(spark, tables_dir, f"{folder}/challenger", params=params, cross_validate=False)
+    metrics = run_training(spark, tables_dir, f"{folder}/challenger", params=params)
     scores = metrics.groupBy("station_id").agg(F.max(F.when(
         (F.col("model") == "gbt") & (F.col("split") == "test") & (F.col("metric") == "mae"), F.col("value"))).alias("challenger_mae"))
     champions = gate.latest_champions(gate.metrics_docs(inputs.model_metrics(spark, tables_dir)))

@@ -1,14 +1,15 @@
 """Serving from stored values, retrain outcomes and weekly drift checks."""
 
 import datetime as dt
+import json
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerocast.operators import drift, gate
+from aerocast.operators import drift, gate, trees
 from aerocast.operators import features as feats
-from aerocast.plans import modelling, monitoring
+from aerocast.plans import modelling, monitoring, training
 from tests.frames import daily_frame, seasonal
 
 
@@ -70,3 +71,9 @@ def test_weekly_checks_equal_single_checks(spark):
     changed = days.withColumn("pm2_5_mean", F.when(F.col("date") >= F.lit(trained_on), 0.0).otherwise(F.col("pm2_5_mean")))
     again = monitoring.frozen_profiles(changed, frozen)
     assert again.exceptAll(profile).isEmpty() and profile.exceptAll(again).isEmpty()
+
+
+def test_challenger_documents_hold_cross_validated_errors(spark, sf001, tmp_path):
+    training.retrain_cycle(spark, sf001, str(tmp_path), params={**trees.GBT_PARAMS, "maxIter": 1})
+    docs = [json.loads(r.body) for r in spark.read.parquet(str(tmp_path / "challenger" / "metrics_docs")).collect()]
+    assert docs and all(set(d["cv"]) == {"mae_mean", "mae_std", "rmse_mean", "rmse_std"} for d in docs)
