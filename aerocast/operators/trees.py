@@ -1,11 +1,6 @@
-"""Tree models on Spark MLlib: boosted-tree point forecasts and a quantile forest.
+"""A quantile forest on Spark MLlib, pooled over stations.
 
-Both are pooled over stations: one distributed fit sees every station's
-training rows. Independent fits (folds, trials, candidates) are submitted
-from a small driver thread pool, the way MLlib's own tuning runs models in
-parallel, so their many short Spark jobs overlap.
-
-The quantile forest follows quantile regression forests (Meinshausen 2006),
+It follows quantile regression forests (Meinshausen 2006),
 simplified: a random forest is grown on the point target, every training row
 is sent down each tree (``leafCol``), each (tree, leaf) keeps approximate
 quantiles of its training targets, and a new row's quantile is the mean of
@@ -15,16 +10,15 @@ trees x 2^depth rows, a bound fixed by the parameters, so it is broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.config import GBT_PARAMS, QUANTILE_LEVELS, SEED, TARGET, feature_names
+from aerocast.config import QUANTILE_LEVELS, SEED, TARGET, feature_names
 
 FOREST_PARAMS = {
     "numTrees": 40,
@@ -35,7 +29,6 @@ FOREST_PARAMS = {
     "seed": SEED,
 }
 LEAF_QUANTILE_ACCURACY = 1000
-PARALLEL_FITS = 8
 
 
 def assemble(df: DataFrame, features: Sequence[str] | None = None, out: str = "features") -> DataFrame:
@@ -57,30 +50,6 @@ def sized_for_fit(data: DataFrame) -> DataFrame:
     return data.repartition(max(1, -(-n // ROWS_PER_TASK)))
 
 
-def fit_gbt(train: DataFrame, features: Sequence[str] | None = None, target: str = TARGET,
-            params: dict | None = None) -> GBTRegressionModel:
-    """Fit the boosted-tree point model on assembled training rows."""
-    p = dict(params or GBT_PARAMS)
-    gbt = GBTRegressor(featuresCol="features", labelCol=target, predictionCol="prediction", **p)
-    rows = sized_for_fit(assemble(train, features).select("features", target)).persist()
-    try:
-        return gbt.fit(rows)
-    finally:
-        rows.unpersist()
-
-
-def predict_gbt(model: GBTRegressionModel, rows: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
-    return model.transform(assemble(rows, features)).drop("features")
-
-
-def parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
-    """Run independent Spark fits concurrently from driver threads."""
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
-        return list(pool.map(lambda t: t(), tasks))
-
-
 def fit_quantile_forest(train: DataFrame, features: Sequence[str] | None = None, target: str = TARGET,
                         levels: Sequence[float] = QUANTILE_LEVELS, params: dict | None = None):
     """Grow the forest and the per-leaf quantile table. Returns (model, leaf_table)."""

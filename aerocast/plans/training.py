@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.utils import AnalysisException
@@ -13,6 +15,7 @@ from aerocast.config import (
     CV_FOLDS,
     HISTORY_TAIL,
     HORIZONS,
+    QUANTILE_LEVELS,
     TARGET,
     TEST_DAYS,
     UNITS,
@@ -21,12 +24,13 @@ from aerocast.config import (
 from aerocast.functions import aqi
 from aerocast.functions.rounding import py_round
 from aerocast.functions.stats import mae, rmse
-from aerocast.operators import baselines, conformal, drift, gate, leakage, quality, ridge, splits, trees
+from aerocast.operators import baselines, conformal, drift, explanations, gate, quality, ridge, splits, trees
+from aerocast.operators.boosting import Fit, TreeModel, TreeSettings, fit_trees, load_trees, predicted, predicted_by, save_trees
 from aerocast.operators import daily as daily_ops
 from aerocast.operators import features as feats
 from aerocast.operators import serving
 from aerocast.plans import ingest, inputs
-from aerocast.session import materialize, shared_folder
+from aerocast.session import checkpoint_dir, materialize, shared_folder
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,72 +46,81 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _gbt_test_predictions(split: DataFrame, params: dict) -> DataFrame:
-    if split.where(F.col("role") == "train").isEmpty():
+def is_role(role: str):
+    return F.col("role") == role
+
+
+def point_fit(settings: TreeSettings) -> Fit:
+    return Fit(F.when(is_role("train"), F.col(TARGET)), settings=settings)
+
+
+def _gbt_test_predictions(split: DataFrame, model: TreeModel | None) -> DataFrame:
+    if model is None:
         return _empty(split.sparkSession, PREDICTION_SCHEMA)
-    model = trees.fit_gbt(split.where(F.col("role") == "train"), params=params)
-    test = split.where(F.col("role") == "test")
-    return trees.predict_gbt(model, test).select(
-        "station_id", "date", F.col(TARGET).alias("actual"), "prediction"
-    )
+    return split.where(is_role("test")).select(
+        "station_id", "date", F.col(TARGET).alias("actual"), predicted(model).alias("prediction"))
 
 
-def gbt_forecast(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
-    """Boosted-tree next-day forecast trained on all stations' training rows, scored on held-out rows."""
-    return _gbt_test_predictions(_split(spark, tables_dir), params or trees.GBT_PARAMS)
+def gbt_forecast(spark: SparkSession, tables_dir: str, settings: TreeSettings = TreeSettings(),
+                 output_dir: str | None = None) -> DataFrame:
+    """Boosted-tree next-day forecast trained on all stations' training rows, scored on held-out rows.
 
+    The model is saved with its features and the last training day of each station.
+    """
+    split = _split(spark, tables_dir)
+    model, = fit_trees(split, [point_fit(settings)])
+    if model is not None:
+        save_models(spark, {POINT: model}, None, split, output_dir or shared_folder(spark, "point-model"))
+    return _gbt_test_predictions(split, model)
 
-def save_point_model(spark: SparkSession, model, split: DataFrame, path: str) -> None:
-    """Save the fitted model with its feature list and per-station trained-through dates."""
-    model.write().overwrite().save(os.path.join(path, "model"))
-    meta = split.where(F.col("role") == "train").groupBy("station_id").agg(F.max("date").alias("trained_through"))
-    meta.withColumn("model_type", F.lit(type(model).__name__.replace("Model", ""))).withColumn(
-        "feature_names", F.array(*[F.lit(f) for f in feature_names()])
-    ).write.mode("overwrite").parquet(os.path.join(path, "meta"))
 
+POINT = "point"
+BAND_MODELS = {f"level {level}": level for level in QUANTILE_LEVELS}
+BAND_COLUMNS = ("pred_lower", "pred_median", "pred_upper")
 
-def fit_band_models(split: DataFrame, params: dict | None = None):
-    """Quantile forest and split-conformal offsets from the training rows.
 
-    The offsets have a pooled row set too, for stations that come without training rows.
-    The forest used for calibration is fitted without each station's
-    calibration tail; the offsets come from its predictions on that tail;
-    the forest that serves is refitted on all training rows. Returns
-    (model, leaf_table, offsets), or None when there is nothing to fit.
+def with_calibration_marks(split: DataFrame) -> DataFrame:
+    """Training rows with their cross-validation block and calibration flag, and the other rows without."""
+    train = splits.with_cv_block(conformal.with_calibration_flag(split.where(is_role("train"))))
+    return train.unionByName(split.where(~is_role("train")), allowMissingColumns=True)
+
+
+def with_levels(rows: DataFrame, models: list[TreeModel | None]) -> DataFrame:
+    """Forecasts of the three quantile levels, before calibration."""
+    return rows.withColumns({c: predicted(m) for c, m in zip(BAND_COLUMNS, models, strict=True)})
+
+
+def calibration_offsets(rows: DataFrame, models: list[TreeModel | None]) -> DataFrame:
+    """Offsets per station, and pooled for stations that come without training rows.
+
+    ``models`` have not seen the calibration rows.
     """
-    train = conformal.with_calibration_flag(split.where(F.col("role") == "train"))
-    fit_part = train.where(~F.col("calibration"))
-    cal_part = train.where(F.col("calibration"))
-    if fit_part.isEmpty():
-        return None
-    keys = ["station_id", "date"]
-    model_cal, table_cal = trees.fit_quantile_forest(fit_part, params=params)
-    cal_pred = trees.predict_quantiles(model_cal, table_cal, cal_part, keys).join(
-        cal_part.select(*keys, F.col(TARGET).alias("actual"), "calibration", "n_train", "n_calibration"), keys
-    )
-    cal_pred = materialize(split.sparkSession, cal_pred)
-    offsets = conformal.conformal_offsets(cal_pred).unionByName(conformal.pooled_offsets(cal_pred))
-    model_all, table_all = trees.fit_quantile_forest(train, params=params)
-    return model_all, table_all, offsets
+    scored = materialize(rows.sparkSession, with_levels(rows.where("calibration"), models).select(
+        "station_id", F.col(TARGET).alias("actual"), "calibration", "n_train", "n_calibration", *BAND_COLUMNS))
+    return conformal.conformal_offsets(scored).unionByName(conformal.pooled_offsets(scored))
 
 
-def band_rows(models, rows: DataFrame) -> DataFrame:
-    """Calibrated band per row from fitted band models (null bounds without models)."""
-    keys = ["station_id", "date"]
-    if models is None:
+def band_rows(models: dict[str, TreeModel], offsets: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Calibrated band per row (null bounds without quantile models)."""
+    if offsets is None or not models.keys() >= BAND_MODELS.keys():
         null = F.lit(None).cast("double")
-        return rows.select(*keys).withColumns(
+        return rows.select("station_id", "date").withColumns(
             {"lower": null, "median": null, "upper": null, "nominal_coverage": F.lit(conformal.NOMINAL_COVERAGE)})
-    model, table, offsets = models
-    return conformal.apply_band(trees.predict_quantiles(model, table, rows, keys), conformal.offsets_for(rows, offsets))
+    levels = with_levels(rows, [models[name] for name in BAND_MODELS]).select("station_id", "date", *BAND_COLUMNS)
+    return conformal.apply_band(levels, conformal.offsets_for(rows, offsets))
 
 
-def _calibrated_band(split: DataFrame, rows: DataFrame, params: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Quantile forest with split-conformal offsets; returns (banded rows, offsets)."""
-    models = fit_band_models(split, params)
-    offsets = models[2] if models else split.sparkSession.createDataFrame(
-        [], "station_id bigint, level double, n_calibration bigint, offset double")
-    return band_rows(models, rows), offsets
+def forest_band(split: DataFrame, rows: DataFrame) -> DataFrame:
+    """Band of a quantile forest; offsets come from a forest that has not seen the calibration rows."""
+    train = conformal.with_calibration_flag(split.where(is_role("train")))
+    keys = ["station_id", "date"]
+    before, leaves = trees.fit_quantile_forest(train.where("not calibration"))
+    tail = train.where("calibration")
+    scored = materialize(split.sparkSession, trees.predict_quantiles(before, leaves, tail, keys).join(
+        tail.select(*keys, F.col(TARGET).alias("actual"), "calibration", "n_train", "n_calibration"), keys))
+    model, leaves = trees.fit_quantile_forest(train)
+    return conformal.apply_band(trees.predict_quantiles(model, leaves, rows, keys),
+                                conformal.offsets_for(rows, conformal.conformal_offsets(scored)))
 
 
 def quantile_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,11 +128,10 @@ def quantile_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _split(spark, tables_dir)
     if split.where(F.col("role") == "train").isEmpty():
         return _empty(spark, BAND_SCHEMA)
-    banded, _ = _calibrated_band(split, split.where(F.col("role") == "test"))
-    return banded.select("station_id", "date", "lower", "median", "upper", "nominal_coverage")
+    return forest_band(split, split.where(is_role("test"))).select("station_id", "date", "lower", "median", "upper", "nominal_coverage")
 
 
-def multi_horizon(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
+def multi_horizon(spark: SparkSession, tables_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Direct h-day-ahead boosted-tree models with persistence at each horizon."""
     daily = inputs.daily_raw(spark, tables_dir)
     cols = feats.feature_columns()
@@ -139,22 +151,9 @@ def multi_horizon(spark: SparkSession, tables_dir: str, params: dict | None = No
         "role", F.when(F.col("date") <= F.date_sub(latest, TEST_DAYS), "train").otherwise("test")
     )
     rows = materialize(spark, rows)
-    p = params or trees.GBT_PARAMS
-
-    def one(h: int):
-        def run() -> DataFrame:
-            hr = rows.where(F.col("horizon") == h)
-            model = trees.fit_gbt(hr.where(F.col("role") == "train"), target="target", params=p)
-            return trees.predict_gbt(model, hr.where(F.col("role") == "test"))
-        return run
-
-    trained = [h for h in HORIZONS if not rows.where((F.col("horizon") == h) & (F.col("role") == "train")).isEmpty()]
-    if not trained:
-        return _empty(spark, "station_id bigint, horizon int, n_test bigint, persistence_mae double, model_mae double")
-    scored = trees.parallel([one(h) for h in trained])
-    out = scored[0]
-    for s in scored[1:]:
-        out = out.unionByName(s)
+    models = dict(zip(HORIZONS, fit_trees(rows, [
+        Fit(F.when(is_role("train") & (F.col("horizon") == h), F.col("target")), settings=settings) for h in HORIZONS]), strict=True))
+    out = rows.where(is_role("test")).withColumn("prediction", predicted_by(models, F.col("horizon")))
     return out.groupBy("station_id", "horizon").agg(
         F.count(F.lit(1)).alias("n_test"),
         mae(F.col("target") - F.col("persistence")).alias("persistence_mae"),
@@ -162,7 +161,7 @@ def multi_horizon(spark: SparkSession, tables_dir: str, params: dict | None = No
     )
 
 
-def model_comparison(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
+def model_comparison(spark: SparkSession, tables_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Held-out leaderboard of persistence, seasonal-naive, ridge and boosted trees per station."""
     split = _split(spark, tables_dir)
     base = baselines.baseline_forecasts(split.where(F.col("role") == "test"))
@@ -177,7 +176,7 @@ def model_comparison(spark: SparkSession, tables_dir: str, params: dict | None =
     rid = ridge.predict(split.where(F.col("role") == "test"), coefs, ["station_id"]).select(
         "station_id", "date", F.col(TARGET).alias("actual"), F.lit("ridge").alias("model"), "prediction"
     )
-    gbt = _gbt_test_predictions(split, params or trees.GBT_PARAMS).withColumn("model", F.lit("gbt"))
+    gbt = _gbt_test_predictions(split, fit_trees(split, [point_fit(settings)])[0]).withColumn("model", F.lit("gbt"))
     allm = long.unionByName(rid).unionByName(gbt.select("station_id", "date", "actual", "model", "prediction"))
     err = F.col("actual") - F.col("prediction")
     agg = allm.where(F.col("prediction").isNotNull()).groupBy("station_id", "model").agg(
@@ -212,170 +211,6 @@ def seasonal_ar(spark: SparkSession, tables_dir: str, alpha: float = 1e-6) -> Da
     )
 
 
-def _cv_fold_tasks(train: DataFrame, params: dict, features=None):
-    """One task per CV fold: a pooled boosted-tree fit scored on that fold's block."""
-    blocked = train.where(F.col("cv_block").isNotNull())
-
-    def one(k: int):
-        def run() -> DataFrame:
-            model = trees.fit_gbt(blocked.where(F.col("cv_block") < k), features=features, params=params)
-            valid = blocked.where(F.col("cv_block") == k)
-            return trees.predict_gbt(model, valid, features).withColumn("fold", F.lit(k))
-        return run
-
-    return [one(k) for k in range(1, CV_FOLDS + 1)]
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def _cv_mae(fold_preds: DataFrame) -> DataFrame:
-    """Mean over folds of the pooled fold MAE."""
-    per_fold = fold_preds.groupBy("fold").agg(mae(F.col(TARGET) - F.col("prediction")).alias("mae"))
-    return per_fold.agg(F.avg("mae").alias("cv_mae"), F.stddev_pop("mae").alias("cv_mae_std"))
-
-
-PARAM_TRIALS = (
-    {"maxDepth": 3, "stepSize": 0.2},
-    {"maxDepth": 5, "stepSize": 0.2},
-    {"maxDepth": 5, "stepSize": 0.1},
-    {"maxDepth": 4, "stepSize": 0.3},
-)
-
-
-def param_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded search over boosted-tree settings, each trial scored by expanding-window CV MAE.
-
-    All trial x fold fits are independent and run concurrently.
-    """
-    train = materialize(spark, splits.with_cv_block(inputs.split_supervised(spark, tables_dir).where(
-        F.col("role") == "train")))
-    schema = "trial int, max_depth int, step_size double, max_iter int, cv_mae double, cv_mae_std double"
-    if train.where(F.col("cv_block") == 0).isEmpty():
-        return _empty(spark, schema + ", rank int")
-    trials = [{**trees.GBT_PARAMS, **t} for t in PARAM_TRIALS]
-    tasks = [task for p in trials for task in _cv_fold_tasks(train, p)]
-    preds = trees.parallel(tasks)
-    rows = []
-    for i, (trial, params) in enumerate(zip(PARAM_TRIALS, trials), start=1):
-        res = _cv_mae(_union(preds[(i - 1) * CV_FOLDS:i * CV_FOLDS])).collect()[0]
-        rows.append((i, int(trial["maxDepth"]), float(trial["stepSize"]), int(params["maxIter"]),
-                     res["cv_mae"], res["cv_mae_std"]))
-    out = spark.createDataFrame(rows, schema)
-    return out.withColumn("rank", F.row_number().over(Window.orderBy("cv_mae", "trial")).cast("int"))
-
-
-def feature_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Six candidate feature groups: leakage guard, CV MAE delta vs the 26 features, keepers combined."""
-    daily = materialize(spark, inputs.daily_raw(spark, tables_dir))
-    base_cols = feature_names()
-
-    def builder(groups):
-        def build(d: DataFrame) -> DataFrame:
-            return feats.build_with_candidates(d, groups).drop(TARGET)
-        return build
-
-    names = list(feats.CANDIDATES)
-    checks = leakage.leakage_mismatches(daily, {n: builder([n]) for n in names})
-    leak = {r["builder"]: r["bad"] == 0 for r in checks.groupBy("builder").agg(F.sum("mismatches").alias("bad")).collect()}
-
-    def cv_train(groups):
-        cols = base_cols + [c for g in groups for c in feats.CANDIDATE_COLUMNS[g]]
-        sup = feats.build_with_candidates(daily, groups).dropna(how="any", subset=[*cols, TARGET])
-        return splits.with_cv_block(splits.with_role(sup).where(F.col("role") == "train")), cols
-
-    def cv_scores(group_sets: list[list[str]]) -> list[float | None]:
-        tasks = []
-        for groups in group_sets:
-            train, cols = cv_train(groups)
-            if train.where(F.col("cv_block") == 0).isEmpty():
-                return [None] * len(group_sets)
-            tasks += _cv_fold_tasks(train, trees.GBT_PARAMS, cols)
-        preds = trees.parallel(tasks)
-        return [
-            _cv_mae(_union(preds[i * CV_FOLDS:(i + 1) * CV_FOLDS])).collect()[0]["cv_mae"]
-            for i in range(len(group_sets))
-        ]
-
-    passing = [n for n in names if leak.get(n, True)]
-    scores = cv_scores([[]] + [[n] for n in passing])
-    baseline = scores[0]
-    by_name = dict(zip(passing, scores[1:]))
-    results = []
-    keepers = []
-    for n in names:
-        ok = leak.get(n, True)
-        score = by_name.get(n)
-        delta = None if score is None or baseline is None else score - baseline
-        keep = delta is not None and delta < 0
-        if keep:
-            keepers.append(n)
-        results.append((n, ok, score, delta, keep))
-    combined = cv_scores([keepers])[0] if keepers else baseline
-    results.append(("combined", all(leak.get(k, True) for k in keepers), combined,
-                    None if combined is None or baseline is None else combined - baseline, None))
-    results.append(("baseline", True, baseline, 0.0, None))
-    return spark.createDataFrame(results, "candidate string, leakage_ok boolean, cv_mae double, delta double, keep boolean")
-
-
-def walk_forward_backtest(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
-    """Boosted trees refit at every walk-forward cutoff against both baselines, per fold and pooled.
-
-    Fold f of every station is fitted together, on rows of all stations from before
-    the first day that any of them tests in it. Stations start on different days, so
-    a later limit would train on what some of them are yet to see.
-    """
-    p = params or trees.GBT_PARAMS
-    sup = inputs.supervised_with_baselines(spark, tables_dir)
-    labelled = materialize(spark, baselines.label_walk_folds(sup))
-    firsts = labelled.where(F.col("fold").isNotNull()).groupBy("fold").agg(F.min("date").alias("day")).collect()
-
-    def one(f: int, first_day):
-        def run() -> DataFrame:
-            model = trees.fit_gbt(labelled.where(F.col("date") < F.lit(first_day)), params=p)
-            return trees.predict_gbt(model, labelled.where(F.col("fold") == f))
-        return run
-
-    scored = trees.parallel([one(r["fold"], r["day"]) for r in sorted(firsts)])
-    if not scored:
-        return spark.createDataFrame([], "station_id bigint, fold int, n_test bigint, model_mae double, "
-                                         "persistence_mae double, seasonal_mae double, folds_beating_persistence bigint")
-    allp = scored[0]
-    for s in scored[1:]:
-        allp = allp.unionByName(s)
-    y = F.col(TARGET)
-    per = allp.groupBy("station_id", "fold").agg(
-        F.count(F.lit(1)).alias("n_test"),
-        mae(y - F.col("prediction")).alias("model_mae"),
-        mae(y - F.col("pm2_5_mean")).alias("persistence_mae"),
-        mae(y - F.col("seasonal_naive")).alias("seasonal_mae"),
-    )
-    beats = per.groupBy("station_id").agg(F.count_if(F.col("model_mae") < F.col("persistence_mae")).alias("b"))
-    pooled = allp.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("n_test"),
-        mae(y - F.col("prediction")).alias("model_mae"),
-        mae(y - F.col("pm2_5_mean")).alias("persistence_mae"),
-        mae(y - F.col("seasonal_naive")).alias("seasonal_mae"),
-    ).join(beats, "station_id")
-    return per.select(
-        "station_id", F.col("fold").cast("int"), "n_test", "model_mae", "persistence_mae", "seasonal_mae",
-        F.lit(None).cast("bigint").alias("folds_beating_persistence"),
-    ).unionByName(
-        pooled.select(
-            "station_id", F.lit(None).cast("int").alias("fold"), "n_test", "model_mae", "persistence_mae",
-            "seasonal_mae", F.col("b").alias("folds_beating_persistence"),
-        )
-    )
-
-
-def write_backtest_report(report: DataFrame, path: str) -> None:
-    report.write.mode("overwrite").parquet(path)
-
-
 def training_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """26 leakage-safe features per station-day with every null row dropped."""
     return feats.complete_feature_rows(inputs.daily_raw(spark, tables_dir))
@@ -393,92 +228,82 @@ def write_training_table(table: DataFrame, path: str) -> None:
     )
 
 
-def _trainable(spark: SparkSession, tables_dir: str, enforce_gate: bool) -> DataFrame:
-    """Labelled rows of the cleaned daily table, without the stations that the gate withholds."""
-    days = materialize(spark, inputs.trusted_daily(spark, tables_dir))
+def _trainable(days: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Labelled rows of a daily table, without the stations that the training gate withholds."""
+    if checked is None:
+        days = materialize(days.sparkSession, days)
+        checked = quality.training_gate(days)
     split = splits.with_role(feats.build_supervised(days, with_seasonal=True))
-    if enforce_gate:
-        split = split.join(quality.training_gate(days).where("accepted").select("station_id"), "station_id", "left_semi")
-    return materialize(spark, split)
+    return materialize(days.sparkSession, split.join(checked.where("accepted").select("station_id"), "station_id", "left_semi"))
 
 
 METRICS_SCHEMA = "station_id bigint, model string, split string, metric string, value double, trained_through date"
 
 
+@dataclass
 class TrainingResult:
     """Everything one training run produces."""
 
-    def __init__(self, metrics, point_model, quantile_models, offsets, profile, split):
-        self.metrics = metrics
-        self.point_model = point_model
-        self.quantile_models = quantile_models
-        self.offsets = offsets
-        self.profile = profile
-        self.split = split
+    metrics: DataFrame
+    models: dict[str, TreeModel]
+    offsets: DataFrame | None
+    profile: DataFrame | None
+    split: DataFrame
+
 
+def _long(rows: DataFrame, model: str, split: str, metrics: Sequence[str]) -> DataFrame:
+    """One row per station and metric."""
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    return rows.select("station_id", F.lit(model).alias("model"), F.lit(split).alias("split"), F.inline(pairs))
 
-def train(spark: SparkSession, tables_dir: str, enforce_gate: bool = True, params: dict | None = None) -> TrainingResult:
-    """Split, baselines, CV, point and quantile fits, calibration, metrics and drift profile.
 
-    Stations failing the training gate are withheld when ``enforce_gate``. The fits
-    don't depend on each other and run side by side.
+def train(spark: SparkSession, split: DataFrame, settings: TreeSettings = TreeSettings()) -> TrainingResult:
+    """Baselines, cross-validation, point and quantile fits, calibration, metrics and drift profile.
+
+    The point model, the quantile models with and without the calibration rows, and the
+    models of all folds grow together.
     """
-    p = params or trees.GBT_PARAMS
-    split = _trainable(spark, tables_dir, enforce_gate)
-    if split.where(F.col("role") == "train").isEmpty():
-        return TrainingResult(spark.createDataFrame([], METRICS_SCHEMA), None, None, None, None, split)
-    keys = ["station_id", "date"]
-    test = split.where(F.col("role") == "test")
-    through = split.where(F.col("role") == "train").groupBy("station_id").agg(F.max("date").alias("trained_through"))
-
-    fc = baselines.baseline_forecasts(split, carry=("role",))
-    base = baselines.baseline_metrics(fc).where(F.col("split") == "test")
-    base_long = base.select("station_id", "model", "split", F.inline(F.array(
-        F.struct(F.lit("mae").alias("metric"), F.col("mae").alias("value")),
-        F.struct(F.lit("rmse").alias("metric"), F.col("rmse").alias("value")),
-    )))
-
-    cv_train = materialize(spark, splits.with_cv_block(split.where(F.col("role") == "train")))
-    point, band_models, *cv_scored = trees.parallel([
-        lambda: trees.fit_gbt(split.where(F.col("role") == "train"), params=p), lambda: fit_band_models(split),
-        *(_cv_fold_tasks(cv_train, p) if not cv_train.where("cv_block = 0").isEmpty() else [])])
-    gp = trees.predict_gbt(point, test)
-    err = F.col(TARGET) - F.col("prediction")
-    gbt_test = gp.groupBy("station_id").agg(mae(err).alias("mae"), rmse(err).alias("rmse"))
-    gbt_long = gbt_test.select("station_id", F.lit("gbt").alias("model"), F.lit("test").alias("split"), F.inline(F.array(
-        F.struct(F.lit("mae").alias("metric"), F.col("mae").alias("value")),
-        F.struct(F.lit("rmse").alias("metric"), F.col("rmse").alias("value")),
-    )))
-
-    cvp = _union(cv_scored) if cv_scored else gp.withColumn("fold", F.lit(0)).where("false")
-    per_fold = cvp.groupBy("station_id", "fold").agg(mae(err).alias("mae"), rmse(err).alias("rmse"))
-    cv = per_fold.groupBy("station_id").agg(
-        F.avg("mae").alias("mae_mean"), F.stddev_pop("mae").alias("mae_std"),
-        F.avg("rmse").alias("rmse_mean"), F.stddev_pop("rmse").alias("rmse_std"),
-    )
-    cv_long = cv.select("station_id", F.lit("gbt").alias("model"), F.lit("cv").alias("split"), F.inline(F.array(
-        *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("mae_mean", "mae_std", "rmse_mean", "rmse_std")]
-    )))
-
-    banded = band_rows(band_models, test)
-    offsets = band_models[2] if band_models else None
-    im = conformal.interval_metrics(banded.join(test.select(*keys, F.col(TARGET).alias("actual")), keys))
-    names = ("nominal_coverage", "empirical_coverage", "mean_width", "pinball_p10", "pinball_p50", "pinball_p90")
-    im_long = im.select("station_id", F.lit("interval").alias("model"), F.lit("test").alias("split"), F.inline(F.array(
-        *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in names]
-    )))
+    if split.where(is_role("train")).isEmpty():
+        return TrainingResult(_empty(spark, METRICS_SCHEMA), {}, None, None, split)
+    rows = materialize(spark, with_calibration_marks(split))
+    test = rows.where(is_role("test"))
+    early = F.when(~F.col("calibration"), F.col(TARGET))
+    fits = {POINT: point_fit(settings)}
+    fits |= {name: Fit(fits[POINT].target, level, settings=settings) for name, level in BAND_MODELS.items()}
+    fits |= {f"early {name}": Fit(early, level, settings=settings) for name, level in BAND_MODELS.items()}
+    fits |= {k: Fit(F.when(F.col("cv_block") < k, F.col(TARGET)), settings=settings) for k in range(1, CV_FOLDS + 1)}
+    grown = dict(zip(fits, fit_trees(rows, list(fits.values())), strict=True))
+    models = {name: grown[name] for name in (POINT, *BAND_MODELS)}
+    before = [grown[f"early {name}"] for name in BAND_MODELS]
+    offsets = None if None in before else calibration_offsets(rows, before)
+
+    base = baselines.baseline_metrics(baselines.baseline_forecasts(split, carry=("role",))).where("split = 'test'")
+    error = F.col(TARGET) - F.col("prediction")
+    gbt = test.withColumn("prediction", predicted(models[POINT])).groupBy("station_id").agg(
+        mae(error).alias("mae"), rmse(error).alias("rmse"))
+    folds = {k: grown[k] for k in range(1, CV_FOLDS + 1)}
+    per_fold = rows.where("cv_block > 0").withColumn("prediction", predicted_by(folds, F.col("cv_block"))).groupBy(
+        "station_id", "cv_block").agg(mae(error).alias("mae"), rmse(error).alias("rmse"))
+    spread = {f"{m}_{name}": f(m) for m in ("mae", "rmse") for name, f in (("mean", F.avg), ("std", F.stddev_pop))}
+    cv = per_fold.groupBy("station_id").agg(*[c.alias(name) for name, c in spread.items()])
+    bands = band_rows(models, offsets, test).join(test.select("station_id", "date", F.col(TARGET).alias("actual")), ["station_id", "date"])
+    through = split.where(is_role("train")).groupBy("station_id").agg(F.max("date").alias("trained_through"))
     metrics = (
-        base_long.unionByName(gbt_long).unionByName(cv_long).unionByName(im_long)
+        _long(base.where("model = 'persistence'"), "persistence", "test", ("mae", "rmse"))
+        .unionByName(_long(base.where("model = 'seasonal_naive'"), "seasonal_naive", "test", ("mae", "rmse")))
+        .unionByName(_long(gbt, "gbt", "test", ("mae", "rmse")))
+        .unionByName(_long(cv, "gbt", "cv", list(spread)))
+        .unionByName(_long(conformal.interval_metrics(bands), "interval", "test", (
+            "nominal_coverage", "empirical_coverage", "mean_width", "pinball_p10", "pinball_p50", "pinball_p90")))
         .join(through, "station_id")
-        .select("station_id", "model", "split", "metric", F.col("value").cast("double"), "trained_through")
+        .select("station_id", "model", "split", "metric", "value", "trained_through")
     )
-    profile = drift.reference_profile(split.where(F.col("role") == "train"))
-    return TrainingResult(metrics, point, band_models, offsets, profile, split)
+    return TrainingResult(metrics, models, offsets, drift.reference_profile(split.where(is_role("train"))), split)
 
 
 def model_version(trained_through) -> str:
     """Name of a pooled model by the last training day behind it."""
-    return f"GBTRegressor@{trained_through}-{len(feature_names())}feat"
+    return f"BoostedTrees@{trained_through}-{len(feature_names())}feat"
 
 
 def newest_version(metrics: DataFrame) -> str | None:
@@ -506,35 +331,65 @@ def metrics_documents(metrics: DataFrame) -> DataFrame:
         F.current_timestamp().alias("trained_at"), doc.alias("body"))
 
 
-def save_models(spark: SparkSession, point, band_models, split: DataFrame, output_dir: str) -> None:
-    """Store the point model and, if there are any, the quantile models with their offsets."""
-    save_point_model(spark, point, split, os.path.join(output_dir, "point_model"))
-    if band_models is not None:
-        forest, leaves, offsets = band_models
-        forest.write().overwrite().save(os.path.join(output_dir, "quantile_forest", "model"))
-        leaves.write.mode("overwrite").parquet(os.path.join(output_dir, "quantile_forest", "leaves"))
-        offsets.write.mode("overwrite").parquet(os.path.join(output_dir, "quantile_offsets"))
+def save_models(spark: SparkSession, models: dict[str, TreeModel], offsets: DataFrame | None, split: DataFrame,
+                output_dir: str) -> None:
+    """Store models, calibration offsets, the feature list and the last training day of each station."""
+    save_trees(spark, models, f"{output_dir}/models")
+    if offsets is not None:
+        offsets.write.mode("overwrite").parquet(f"{output_dir}/quantile_offsets")
+    split.where(is_role("train")).groupBy("station_id").agg(F.max("date").alias("trained_through")).withColumn(
+        "feature_names", F.array(*map(F.lit, feature_names()))).write.mode("overwrite").parquet(f"{output_dir}/meta")
 
 
-def run_training(spark: SparkSession, tables_dir: str, output_dir: str, enforce_gate: bool = True,
-                 params: dict | None = None) -> DataFrame:
+def run_training(spark: SparkSession, split: DataFrame, output_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Training job with its outputs: metrics documents, drift profile and saved models."""
-    res = train(spark, tables_dir, enforce_gate, params)
+    res = train(spark, split, settings)
     metrics = materialize(spark, res.metrics)
-    if res.point_model is None:
-        return metrics
-    metrics_documents(metrics).write.mode("overwrite").parquet(os.path.join(output_dir, "metrics_docs"))
-    res.profile.write.mode("overwrite").parquet(os.path.join(output_dir, "drift_profile"))
-    save_models(spark, res.point_model, res.quantile_models, res.split, output_dir)
+    if res.models:
+        metrics_documents(metrics).write.mode("overwrite").parquet(f"{output_dir}/metrics_docs")
+        res.profile.write.mode("overwrite").parquet(f"{output_dir}/drift_profile")
+        save_models(spark, res.models, res.offsets, res.split, output_dir)
     return metrics
 
 
-def training_run(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
-    """Metrics of a training run over the stations fit for it, whose outputs go to a new shared folder."""
-    return run_training(spark, tables_dir, shared_folder(spark, "training-run"), params=params)
+def run_list(spark: SparkSession, tables_dir: str) -> str:
+    """The stored list of finished training runs over one folder of tables."""
+    return f"{checkpoint_dir(spark)}/training-runs/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 
 
-def retrain_cycle(spark: SparkSession, tables_dir: str, folder: str | None = None, params: dict | None = None) -> DataFrame:
+def training_run(spark: SparkSession, tables_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Metrics of a training run over the stations fit for it.
+
+    Its outputs go to a new shared folder, which joins the list that serving picks the newest run from.
+    """
+    folder = shared_folder(spark, "training-run")
+    metrics = run_training(spark, _trainable(inputs.trusted_daily(spark, tables_dir)), folder, settings)
+    if not metrics.isEmpty():
+        spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("finished_at")).write.mode(
+            "append").parquet(run_list(spark, tables_dir))
+    return metrics
+
+
+def newest_run(spark: SparkSession, tables_dir: str) -> str | None:
+    """Folder of the last finished training run, if there is one."""
+    try:
+        last = spark.read.parquet(run_list(spark, tables_dir)).agg(F.max_by("folder", "finished_at")).first()
+    except AnalysisException:
+        return None
+    return last[0]
+
+
+def serving_run(spark: SparkSession, tables_dir: str, settings: TreeSettings = TreeSettings()) -> str:
+    """The run that serves: the newest one, or a first one where none has been made."""
+    found = newest_run(spark, tables_dir)
+    if found is None:
+        training_run(spark, tables_dir, settings)
+        found = newest_run(spark, tables_dir)
+    return found or shared_folder(spark, "no-models")
+
+
+def retrain_cycle(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                  settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Train challengers, compare each with its station's champion, and put the accepted ones into service.
 
     ``folder`` gets the run's own outputs under ``challenger``, the failed checks of
@@ -543,8 +398,9 @@ def retrain_cycle(spark: SparkSession, tables_dir: str, folder: str | None = Non
     Held-out errors decide.
     """
     folder = folder or shared_folder(spark, "retrain")
-    checked = materialize(spark, quality.training_gate(inputs.trusted_daily(spark, tables_dir)))
-    metrics = run_training(spark, tables_dir, f"{folder}/challenger", params=params)
+    days = materialize(spark, inputs.trusted_daily(spark, tables_dir))
+    checked = materialize(spark, quality.training_gate(days))
+    metrics = run_training(spark, _trainable(days, checked), f"{folder}/challenger", settings)
     scores = metrics.groupBy("station_id").agg(F.max(F.when(
         (F.col("model") == "gbt") & (F.col("split") == "test") & (F.col("metric") == "mae"), F.col("value"))).alias("challenger_mae"))
     champions = gate.latest_champions(gate.metrics_docs(inputs.model_metrics(spark, tables_dir)))
@@ -559,32 +415,24 @@ def retrain_cycle(spark: SparkSession, tables_dir: str, folder: str | None = Non
     return outcomes
 
 
-def load_models(spark: SparkSession, model_dir: str):
-    """Saved point model, band models and model version of a training run; None for what was not saved."""
-    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-
+def load_models(spark: SparkSession, model_dir: str) -> tuple[dict[str, TreeModel], DataFrame | None, str | None]:
+    """Saved models, calibration offsets and model version of a training run; nothing where none was saved."""
     try:
-        meta = spark.read.parquet(os.path.join(model_dir, "point_model", "meta"))
+        version = newest_version(spark.read.parquet(f"{model_dir}/meta"))
     except AnalysisException:
-        return None, None, None
-    point = GBTRegressionModel.load(os.path.join(model_dir, "point_model", "model"))
-    forest_dir = os.path.join(model_dir, "quantile_forest")
+        return {}, None, None
     try:
-        leaves = spark.read.parquet(os.path.join(forest_dir, "leaves"))
-        offsets = spark.read.parquet(os.path.join(model_dir, "quantile_offsets"))
+        offsets = spark.read.parquet(f"{model_dir}/quantile_offsets")
     except AnalysisException:  # a run without quantile models serves null bands
-        band = None
-    else:
-        band = (RandomForestRegressionModel.load(os.path.join(forest_dir, "model")), leaves, offsets)
-    return point, band, newest_version(meta)
+        offsets = None
+    return load_trees(spark, f"{model_dir}/models"), offsets, version
 
 
-def forecast_records(spark: SparkSession, tables_dir: str, live: DataFrame, latest: DataFrame, point, band_models,
-                     version: str | None) -> DataFrame:
+def forecast_records(spark: SparkSession, tables_dir: str, live: DataFrame, latest: DataFrame, models: dict[str, TreeModel],
+                     offsets: DataFrame | None, version: str | None) -> DataFrame:
     """Published forecast rows for the latest complete feature rows; without a model, rows without a forecast."""
-    null = F.lit(None).cast("double")
-    pred = latest.withColumn("prediction", null) if point is None else trees.predict_gbt(point, latest)
-    banded = band_rows(band_models, latest)
+    pred = latest.withColumn("prediction", predicted(models.get(POINT)))
+    banded = band_rows(models, offsets, latest)
     st = inputs.stations(spark, tables_dir).select("station_id", "city_id", "latitude", "longitude")
     ct = inputs.cities(spark, tables_dir).select("city_id", "city_name")
     back = F.row_number().over(Window.partitionBy("station_id").orderBy(F.col("date").desc()))
@@ -636,18 +484,36 @@ def batch_forecast_from_saved(spark: SparkSession, tables_dir: str, model_dir: s
     return records
 
 
-def batch_forecast(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
-    """Train and save the models of the fleet, then publish every station's next-day forecast from them.
+def batch_forecast(spark: SparkSession, tables_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Publish every station's next-day forecast from the newest training run.
 
     Stations that the training gate withholds are served as well: the models are pooled.
     """
-    folder = shared_folder(spark, "batch-forecast")
-    split = _trainable(spark, tables_dir, enforce_gate=True)
-    rows = split.where(F.col("role") == "train")
-    if not rows.isEmpty():
-        point, band = trees.parallel([lambda: trees.fit_gbt(rows, params=params or trees.GBT_PARAMS), lambda: fit_band_models(split)])
-        save_models(spark, point, band, split, folder)
-    return batch_forecast_from_saved(spark, tables_dir, folder, f"{folder}/forecast_log")
+    return batch_forecast_from_saved(spark, tables_dir, serving_run(spark, tables_dir, settings),
+                                     f"{run_list(spark, tables_dir)}-forecast-log")
+
+
+REASONS = 5
+
+
+def served_explanation(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                       settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """The five inputs that move each station's next-day forecast most, up or down, by Shapley values.
+
+    Explains the saved model that ``batch_forecast`` serves. Without a model the result is empty.
+    """
+    models, _, _ = load_models(spark, model_dir or serving_run(spark, tables_dir, settings))
+    if POINT not in models:
+        return _empty(spark, "station_id bigint, rank int, feature_date date, feature string, value double, impact double, "
+                             "direction string, base_value double, other_impact double, predicted_pm25 double")
+    latest = materialize(spark, serving.latest_complete_rows(ingest.live_daily_table(spark, tables_dir)))
+    found = explanations.top_impacts(latest, models[POINT], REASONS)
+    shown = latest.select("station_id", py_round(predicted(models[POINT]), 2).alias("predicted_pm25"))
+    return found.join(shown, "station_id").select(
+        "station_id", "rank", F.col("date").alias("feature_date"), "feature", py_round(F.col("value"), 3).alias("value"),
+        py_round(F.col("impact"), 3).alias("impact"), F.when(F.col("impact") > 0, "up").otherwise("down").alias("direction"),
+        py_round(F.col("base_value"), 3).alias("base_value"), py_round(F.col("other_impact"), 3).alias("other_impact"),
+        "predicted_pm25")
 
 
 def append_forecast_log(records: DataFrame, rejected: DataFrame, log_path: str) -> None:

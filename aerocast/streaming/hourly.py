@@ -51,11 +51,14 @@ CLEAN_COLUMNS = ["station_id", "ts", "city_id", "pm2_5", "pm10", "ingested_at"]
 
 def hourly_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream landed hourly Parquet files of a folder as they arrive."""
+    """Stream landed hourly Parquet files of a folder as they arrive; ``folder`` may also be a single file.
+
+    Spark takes a plain path for a folder. As a pattern that matches only itself it may be either.
+    """
     reader = spark.readStream.schema(AIR_HOURLY_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder[:-1]}[{folder[-1]}]")
 
 
 class HourlyLanding:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerocast.functions.json_text import is_one_document
 from aerocast.operators import forecast_log, gate, quality, ridge
-from aerocast.plans import streams, training
+from aerocast.plans import experiments, streams
 from aerocast.sources import payloads
 from aerocast.sources.hourly import clean_hourly
 
@@ -87,18 +87,15 @@ def test_stream_reads_a_folder_of_part_files_and_resumes(spark, sf0001, tmp_path
 
 
 def test_backtest_trains_on_no_row_from_after_a_folds_first_test_day(spark, sf001, monkeypatch):
-    limits, tested = [], []
-
-    def fit(train, params):
-        limits.append(train.agg(F.max("date")).first()[0])
-        return limits[-1]
-
-    def predict(limit, rows):
-        tested.append((limit, rows.agg(F.min("date")).first()[0]))
-        return rows.withColumn("prediction", F.col("pm2_5_mean"))
-
-    monkeypatch.setattr(training.trees, "fit_gbt", fit)
-    monkeypatch.setattr(training.trees, "predict_gbt", predict)
-    found = training.walk_forward_backtest(spark, sf001).where("fold is not null")
-    assert found.where("model_mae <> persistence_mae").count() == 0
-    assert tested and all(limit < first for limit, first in tested)
+    limits = []
+
+    def fit(rows, fits):
+        limits.extend(rows.agg(*[F.max(F.when(f.target.isNotNull(), F.col("date"))) for f in fits]).first())
+        return [None] * len(fits)
+
+    monkeypatch.setattr(experiments, "fit_trees", fit)
+    found = experiments.walk_forward_backtest(spark, sf001).where("fold is not null")
+    assert found.where("model_mae is not null").count() == 0
+    days = experiments.baselines.label_walk_folds(experiments.inputs.supervised_with_baselines(spark, sf001))
+    firsts = sorted(r.day for r in days.where("fold is not null").groupBy("fold").agg(F.min("date").alias("day")).collect())
+    assert limits and all(limit < first for limit, first in zip(sorted(limits), firsts, strict=True))

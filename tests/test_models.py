@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from aerocast.config import feature_names
 from aerocast.operators import features as feats
 from aerocast.operators import splits
-from aerocast.plans import evaluation, inputs, reports, training
+from aerocast.operators.boosting import TreeSettings
+from aerocast.plans import evaluation, experiments, inputs, reports, training
+
+FEW = TreeSettings(trees=40, step=0.04)
 
 
 def test_persistence_offsets_nonnegative_and_bands_ordered(spark, sf001):
@@ -19,14 +22,16 @@ def test_persistence_offsets_nonnegative_and_bands_ordered(spark, sf001):
     assert band.where(~((F.col("lower") <= F.col("median")) & (F.col("median") <= F.col("upper")))).count() == 0
 
 
-def test_gbt_quality_bar(spark, sf001):
-    pred = training.gbt_forecast(spark, sf001)
+def test_gbt_quality_bar(spark, sf001, tmp_path):
+    pred = training.gbt_forecast(spark, sf001, TreeSettings(trees=200, step=0.04), str(tmp_path)).cache()
     model_mae = pred.agg(F.avg(F.abs(F.col("actual") - F.col("prediction")))).first()[0]
     base = evaluation.baseline_forecasts(spark, sf001).join(
         evaluation.chrono_split(spark, sf001).where("role = 'test'"), ["station_id", "date"]
     )
     persistence_mae = base.agg(F.avg(F.abs(F.col("actual") - F.col("persistence")))).first()[0]
     assert model_mae <= 1.25 * persistence_mae
+    models, offsets, version = training.load_models(spark, str(tmp_path))
+    assert list(models) == ["point"] and offsets is None and version.endswith("-26feat")
 
 
 def test_quantile_forest_band(spark, sf001):
@@ -45,10 +50,9 @@ def test_quantile_forest_band(spark, sf001):
 @pytest.fixture(scope="module")
 def trained(spark, sf001, tmp_path_factory):
     """A training run with few trees: its metrics and its output folder."""
-    from aerocast.operators import trees
-
     out = str(tmp_path_factory.mktemp("training"))
-    return training.run_training(spark, sf001, out, params={**trees.GBT_PARAMS, "maxIter": 5}).toPandas(), out
+    split = training._trainable(inputs.trusted_daily(spark, sf001))
+    return training.run_training(spark, split, out, FEW).toPandas(), out
 
 
 def test_training_run_metrics(spark, sf001, trained):
@@ -77,16 +81,13 @@ def test_training_run_outputs_round_trip(spark, trained):
         assert parsed.loc[r.station_id, "test_mae"] == pytest.approx(r.value)
     body = json.loads(docs.first().body)
     assert set(body) == {"data", "cv", "baselines", "model", "intervals", "mae_gain_pct"}
-    meta = spark.read.parquet(out + "/point_model/meta").toPandas()
+    meta = spark.read.parquet(out + "/meta").toPandas()
     assert len(meta) == metrics["station_id"].nunique()
     assert list(meta["feature_names"].iloc[0]) == feature_names()
 
 
 def test_backtest_counts_and_baselines_match_walk_forward_metrics(spark, sf001):
-    from aerocast.operators import trees
-
-    quick = {**trees.GBT_PARAMS, "maxIter": 3}
-    bt = training.walk_forward_backtest(spark, sf001, params=quick).toPandas()
+    bt = experiments.walk_forward_backtest(spark, sf001, TreeSettings(trees=20)).toPandas()
     wf = evaluation.walk_forward_metrics(spark, sf001).toPandas().set_index(["station_id", "fold"])
     summary = evaluation.walk_forward_summary(spark, sf001).toPandas().set_index("station_id")
     per = bt[bt["fold"].notna()]
@@ -110,7 +111,7 @@ def test_saved_models_serve_every_station(spark, sf001, trained, tmp_path):
     log = str(tmp_path / "log")
     rec = training.batch_forecast_from_saved(spark, sf001, out, log).toPandas()
     assert set(rec["station_id"]) > set(metrics["station_id"])  # withheld stations are served too
-    assert set(rec["model_version"]) == {f"GBTRegressor@{metrics['trained_through'].max()}-26feat"}
+    assert set(rec["model_version"]) == {f"BoostedTrees@{metrics['trained_through'].max()}-26feat"}
     assert ((rec.pm25_lower <= rec.predicted_pm25) & (rec.predicted_pm25 <= rec.pm25_upper)).all()
     assert (rec["prediction_date"] == rec["feature_date"] + dt.timedelta(days=1)).all()
     for history in rec["history"]:
@@ -121,3 +122,49 @@ def test_saved_models_serve_every_station(spark, sf001, trained, tmp_path):
     logged = spark.read.parquet(log).toPandas()
     assert logged["run_id"].is_unique
     assert (logged["status"] == "ok").sum() == (logged["status"] == "model_missing").sum() == len(rec)
+
+
+def test_explanations_add_up_to_the_served_forecast(spark, sf001, trained):
+    _, out = trained
+    served = training.batch_forecast_from_saved(spark, sf001, out).toPandas().set_index("station_id")
+    found = training.served_explanation(spark, sf001, out).toPandas()
+    assert set(found["station_id"]) == set(served.index) and set(found["rank"]) == {1, 2, 3, 4, 5}
+    for station, rows in found.groupby("station_id"):
+        rows = rows.sort_values("rank")
+        total = rows["base_value"].iloc[0] + rows["impact"].sum() + rows["other_impact"].iloc[0]
+        assert total == pytest.approx(served.loc[station, "predicted_pm25"], abs=0.01)
+        assert (rows["impact"].abs().diff().dropna() <= 0).all() and rows["feature"].is_unique
+        assert ((rows["impact"] > 0) == (rows["direction"] == "up")).all()
+
+
+def test_serving_uses_the_newest_run(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "run_list", lambda spark, tables_dir: str(tmp_path / "runs"))
+    first = training.serving_run(spark, sf001, TreeSettings(trees=20))
+    assert training.serving_run(spark, sf001) == first  # no second training
+    training.training_run(spark, sf001, TreeSettings(trees=20))
+    assert training.serving_run(spark, sf001) != first
+
+
+def test_multi_horizon_errors(spark, sf001):
+    got = training.multi_horizon(spark, sf001, FEW).toPandas()
+    daily = inputs.daily_raw(spark, sf001)
+    rows = feats.complete_feature_rows(daily).select("station_id", "date").join(
+        feats.target_horizons(daily), ["station_id", "date"]).toPandas()
+    for _, r in got.iterrows():
+        own = rows[(rows.station_id == r.station_id) & (rows.horizon == r.horizon)]
+        held = own[own["date"] > own["date"].max() - dt.timedelta(days=90)]
+        assert r.n_test == len(held)
+        assert r.persistence_mae == pytest.approx((held["target"] - held["persistence"]).abs().mean())
+    total = lambda column: (got[column] * got["n_test"]).sum() / got["n_test"].sum()
+    assert total("model_mae") < 1.25 * total("persistence_mae")
+
+
+def test_leaderboard_ranks_by_error(spark, sf001):
+    got = training.model_comparison(spark, sf001, FEW).toPandas()
+    assert set(got["model"]) == {"persistence", "seasonal_naive", "ridge", "gbt"}
+    known = evaluation.baseline_metrics(spark, sf001).where("split = 'test'").toPandas().set_index(["station_id", "model"])
+    for station, rows in got.groupby("station_id"):
+        rows = rows.sort_values(["mae", "model"])
+        assert list(rows["rank"]) == list(range(1, len(rows) + 1))
+        for model in ("persistence", "seasonal_naive"):
+            assert rows[rows.model == model]["mae"].iloc[0] == pytest.approx(known.loc[(station, model), "mae"])

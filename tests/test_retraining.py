@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerocast.operators import drift, gate, trees
+from aerocast.operators import drift, gate
 from aerocast.operators import features as feats
+from aerocast.operators.boosting import TreeSettings
 from aerocast.plans import modelling, monitoring, training
 from tests.frames import daily_frame, seasonal
 
@@ -74,6 +75,6 @@ def test_weekly_checks_equal_single_checks(spark):
 
 
 def test_challenger_documents_hold_cross_validated_errors(spark, sf001, tmp_path):
-    training.retrain_cycle(spark, sf001, str(tmp_path), params={**trees.GBT_PARAMS, "maxIter": 1})
+    training.retrain_cycle(spark, sf001, str(tmp_path), settings=TreeSettings(trees=20))
     docs = [json.loads(r.body) for r in spark.read.parquet(str(tmp_path / "challenger" / "metrics_docs")).collect()]
     assert docs and all(set(d["cv"]) == {"mae_mean", "mae_std", "rmse_mean", "rmse_std"} for d in docs)
