@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.llm import (
+    compression_quality,
     decontamination,
     language,
+    lexical_search,
+    phrases,
     secrets,
     simhash,
     token_counts,
@@ -116,3 +119,22 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return vector_search.top_products(vectors, F.col("vec_id") % 20 == 0, NEIGHBOURS)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out of the fit."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = compression_quality.fit_quality(docs, labels.where(fold("doc_id", 4) != 2))
+    return docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"),
+                       compression_quality.quality_score(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that hold together best."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.top_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
