@@ -2,13 +2,13 @@
 
 Every word and every run of words has a Rabin-Karp fingerprint, taken from prefix sums of
 polynomials over whole batches of text, so no phrase is built as a string to be counted.
-Tasks fold equal fingerprints and keep one occurrence (document and word number); Spark adds
-them up. Only phrases that are frequent get materialised, by cutting each from the text of
-its occurrence. Two fingerprints with different bases go together, and the text cut out must
+Tasks fold equal fingerprints and Spark adds them up, with one occurrence (document and word
+number) of each phrase. Only phrases that are frequent get materialised, by cutting each from the
+text of its occurrence. Two fingerprints with different bases go together, and the text cut out must
 have both again, so different phrases are never taken for one.
 
-Three passes read the texts: for words, for pairs of frequent words, and for longer phrases all of
-whose pairs are frequent. Which fingerprints are frequent reaches the tasks as a bitmap of
+Three passes read the texts: for words; for pairs of frequent words, by one fingerprint and
+without an occurrence, to learn which may be frequent; and for phrases whose pairs all are. Which fingerprints are frequent reaches the tasks as a bitmap of
 fixed size. It may let a rare one through, which only costs work: counts are exact.
 
 Defined results: a null text has no words; a null language is ``und``. A document with a
@@ -38,7 +38,8 @@ BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, so each has an inverse
 ROLE = np.array([1 if c in b" \t" else 2 if c in b".,;:!?\n\x0b\x0c\r" else 0 for c in range(256)], np.uint8)
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint64)
 UNKNOWN = "und"
-COUNTED = "lang string, words int, a bigint, b bigint, count bigint, row bigint, at int"
+COUNTED = "lang string, words int, a bigint, b bigint, count bigint, seen bigint"
+AT_BITS, ROW_BITS = 27, 36  # an occurrence in one number: the word, and a hash of the document
 
 
 @cache
@@ -96,8 +97,8 @@ class Words:
         return at, [_mixed(_runs(p, at, at + n, b) + np.uint64(n)) for p, b in zip(self.prints, BASES, strict=True)]
 
 
-def phrase_counts(docs: DataFrame, sizes: tuple[int, ...], frequent: np.ndarray | None) -> DataFrame:
-    """Phrases of the given numbers of words, counted by fingerprint, each with one occurrence.
+def folded_phrases(docs: DataFrame, sizes: tuple[int, ...], frequent: np.ndarray | None) -> DataFrame:
+    """Phrases of the given numbers of words by fingerprint, folded within each block of text.
 
     ``frequent`` marks the fingerprints of parts that a phrase must consist of: words for
     pairs, pairs for longer phrases.
@@ -113,19 +114,17 @@ def phrase_counts(docs: DataFrame, sizes: tuple[int, ...], frequent: np.ndarray
                     yield from _folded(words, sizes, shared, str(lang), numbers[at:at + len(texts)])
                     at += len(texts)
 
-    return docs.mapInPandas(count, COUNTED).groupBy("lang", "words", "a", "b").agg(
-        F.sum("count").alias("count"), F.min(F.struct("row", "at")).alias("seen"))
+    return docs.mapInPandas(count, COUNTED)
 
 
 def _folded(words: Words, sizes: tuple[int, ...], shared, lang: str, numbers: np.ndarray) -> Iterator[pd.DataFrame]:
     """Equal phrases of a block as one row each."""
-    part_size = min(sizes) - 1 if min(sizes) < 3 else 2
+    part_size = min(max(sizes) - 1, 2)  # parts that must be frequent: words of pairs, pairs of all phrases
     common = None
     if shared is not None:
         at, prints = words.phrases(part_size)
         common = np.zeros(len(words.part) + 1, bool)
-        slots = (prints[0] % np.uint64(BITMAP_BITS)).astype(np.int64)
-        common[at] = (shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1
+        common[at] = marked(shared.value, prints[0].view(np.int64))
     for n in sizes:
         at, (a, b) = words.phrases(n)
         if common is not None:
@@ -138,21 +137,20 @@ def _folded(words: Words, sizes: tuple[int, ...], shared, lang: str, numbers: np
         new = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
         seen = at[new]
         yield pd.DataFrame({"lang": lang, "words": np.int32(n), "a": a[new].view(np.int64), "b": b[new].view(np.int64),
-                            "count": np.diff(np.append(new, len(at))), "row": numbers[words.text[seen]],
-                            "at": (seen - words.first[words.text[seen]]).astype(np.int32)})
+                            "count": np.diff(np.append(new, len(at))),
+                            "seen": (numbers[words.text[seen]] << AT_BITS) + seen - words.first[words.text[seen]]})
 
 
 def with_rare_ones_folded(counts: DataFrame, least: int) -> DataFrame:
-    """Phrases with at least ``least`` occurrences; all others of a language as one row without fingerprint."""
+    """Words with at least ``least`` occurrences; all others of a language as one row without fingerprint."""
     kept = lambda c: F.when(F.col("count") >= least, F.col(c)).alias(c)
-    return counts.select("lang", "words", kept("a"), kept("b"), "count", kept("seen")).groupBy("lang", "words", "a", "b").agg(
-        F.sum("count").alias("count"), F.min("seen").alias("seen"))
+    return counts.select("lang", kept("a"), kept("b"), "count").groupBy("lang", "a", "b").agg(F.sum("count").alias("count"))
 
 
-def frequent_bitmap(counts: DataFrame) -> np.ndarray:
-    """A bit for the fingerprint of every row; its size doesn't depend on their number."""
-    slot = F.col("a").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
-    parts = counts.where("a is not null").groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+def bitmap_of(rows: DataFrame, number: str) -> np.ndarray:
+    """A bit for the number in every row, by its last digits; the size doesn't depend on how many there are."""
+    slot = F.col(number).bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
+    parts = rows.where(F.col(number).isNotNull()).groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
     whole = np.zeros(BITMAP_BITS // 8, np.uint8)
     for part in parts:
@@ -162,6 +160,11 @@ def frequent_bitmap(counts: DataFrame) -> np.ndarray:
     return whole
 
 
+def marked(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    slots = numbers & (BITMAP_BITS - 1)
+    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 > 0
+
+
 PRINTS = "struct<a:bigint,b:bigint>"
 TEXTS = (f"lang string, words int, a bigint, b bigint, count bigint, phrase string, "
          f"cuts array<struct<k:int,left:{PRINTS},right:{PRINTS}>>, inner array<{PRINTS}>")
@@ -184,8 +187,14 @@ def _phrase_row(words: Words, text: bytes, want) -> dict | None:
 
 def materialised(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """Frequent phrases as text, from the one document that each points to."""
-    wanted = phrases.groupBy(F.col("seen.row").alias("row")).agg(F.collect_list(
-        F.struct(F.col("seen.at").alias("at"), "words", "a", "b", "count")).alias("wanted"))
+    word = F.col("seen").bitwiseAND(F.lit(2**AT_BITS - 1)).alias("at")
+    wanted = phrases.groupBy(F.shiftright("seen", AT_BITS).alias("row")).agg(
+        F.collect_list(F.struct(word, "words", "a", "b", "count")).alias("wanted"))
+    rows = docs.sparkSession.sparkContext.broadcast(bitmap_of(wanted, "row"))
+
+    @F.pandas_udf("boolean")
+    def pointed_at(numbers: pd.Series) -> pd.Series:
+        return pd.Series(marked(rows.value, numbers.to_numpy()))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -196,7 +205,7 @@ def materialised(docs: DataFrame, phrases: DataFrame) -> DataFrame:
                 if found:
                     yield pd.DataFrame(found)[["lang", "words", "a", "b", "count", "phrase", "cuts", "inner"]]
 
-    return docs.join(wanted, "row").select("lang", "text", "wanted").mapInPandas(cut, TEXTS).dropDuplicates(["lang", "a", "b"])
+    return docs.where(pointed_at("row")).join(wanted, "row").select("lang", "text", "wanted").mapInPandas(cut, TEXTS).dropDuplicates(["lang", "a", "b"])
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, key: str = "doc_id", text: str = "text",
@@ -208,14 +217,16 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, key: str =
     that occur only within a longer one are left out.
     """
     whole = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"),
-                        F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(key, text).alias("row"))
-    singles = stored(with_rare_ones_folded(phrase_counts(whole, (1,), None), least), "word-counts")
-    pairs = stored(phrase_counts(whole, (2,), frequent_bitmap(singles)).where(F.col("count") >= least), "pair-counts")
-    longer = stored(phrase_counts(whole, tuple(range(3, MAX_WORDS + 1)), frequent_bitmap(pairs)).where(
-        F.col("count") >= least), "phrase-counts")
-    phrases = stored(materialised(whole, pairs.unionByName(longer)), "phrases")
-
-    counts = singles.where("a is not null").unionByName(pairs).unionByName(longer)
+                        F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(key, text).bitwiseAND(F.lit(2**ROW_BITS - 1)).alias("row"))
+    total = F.sum("count").alias("count")
+    singles = stored(with_rare_ones_folded(
+        folded_phrases(whole, (1,), None).groupBy("lang", "a", "b").agg(total), least), "word-counts")
+    pairs = folded_phrases(whole, (2,), bitmap_of(singles, "a")).groupBy("a").agg(total).where(F.col("count") >= least)
+    found = stored(folded_phrases(whole, tuple(range(2, MAX_WORDS + 1)), bitmap_of(pairs, "a")).groupBy(
+        "lang", "words", "a", "b").agg(total, F.min("seen").alias("seen")).where(F.col("count") >= least), "phrase-counts")
+    phrases = stored(materialised(whole, found), "phrases")
+
+    counts = singles.where("a is not null").unionByName(found.select("lang", "a", "b", "count"))
     part = lambda side, name: counts.select("lang", F.struct("a", "b").alias(side), F.col("count").alias(name))
     cuts = phrases.select("lang", "a", "b", "phrase", "count", F.inline("cuts")).join(part("left", "l"), ["lang", "left"]).join(
         part("right", "r"), ["lang", "right"]).join(singles.groupBy("lang").agg(F.sum("count").alias("n")), "lang")
