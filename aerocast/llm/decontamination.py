@@ -1,11 +1,12 @@
 """Benchmark items that stand in training texts.
 
 Items are indexed in shards of at most ``SHARD_ITEMS``, a bound on what is sent to every
-executor; a larger benchmark takes more shards, each read against all texts. Every passage
+executor; a larger benchmark takes more shards, one after another, each read against all texts
+with its finds stored before the next. Every passage
 of a text queries the index, and what it retrieves is verified by five-word shingles.
 
-Defined results: null and empty texts, and texts of fewer than five words, have no items;
-items that are null or shorter than that are never found; repeated items are each found.
+Defined results: null and empty texts have no items; items of fewer than five words are found
+where they stand as a whole; items without any word are never found; repeated items are each found.
 """
 
 from __future__ import annotations
@@ -17,17 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerocast.llm.item_index import ItemIndex
+from aerocast.llm.storage import stored
 
 SHARD_ITEMS = 20_000
 FOUND = "array<struct<item_id:bigint,overlap:double>>"
 
 
-def item_indexes(items: DataFrame, key: str = "item_id", text: str = "text") -> list[ItemIndex]:
+def item_indexes(items: DataFrame, key: str = "item_id", text: str = "text") -> Iterator[ItemIndex]:
+    """One index per shard, built when its turn comes."""
     rows = items.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    shards = -(-rows.count() // SHARD_ITEMS)
-    of = F.pmod(F.xxhash64("key", "text"), F.lit(2 * shards))  # twice as many, so that uneven shards keep the bound
-    return [ItemIndex([tuple(r) for r in rows.where(of == s).collect()]) for s in range(2 * shards)] if shards > 1 else [
-        ItemIndex([tuple(r) for r in rows.collect()])]
+    shards = max(1, -(-rows.count() // SHARD_ITEMS))
+    shards = 1 if shards == 1 else 2 * shards  # twice as many, so that uneven shards keep the bound
+    of = F.pmod(F.xxhash64("key", "text"), F.lit(shards))
+    for shard in range(shards):
+        yield ItemIndex([tuple(r) for r in rows.where(of == shard).collect()])
 
 
 def found_items(text: Column, index: ItemIndex) -> Column:
@@ -41,5 +45,8 @@ def found_items(text: Column, index: ItemIndex) -> Column:
 
 def with_found_items(docs: DataFrame, items: DataFrame, text: str = "text", into: str = "found_items") -> DataFrame:
     """The rows with the benchmark items that each text holds and their share of shingles found."""
-    found = [found_items(F.col(text), index) for index in item_indexes(items)]
-    return docs.withColumn(into, F.flatten(F.array(*found)))
+    found = docs.withColumn(into, F.array().cast(FOUND))
+    for number, index in enumerate(item_indexes(items)):
+        found = (stored(found, "found-items") if number else found).withColumn(
+            into, F.concat(into, found_items(F.col(text), index)))
+    return found

@@ -39,11 +39,15 @@ def question_and_answer(text: str, words: list[str]) -> tuple[list[str], list[st
 
 
 class ItemIndex:
-    """Items of at least five words; shorter ones can't be told from chance and are left out."""
+    """Items by their words; those of fewer than five are found as a whole sequence, without the search."""
 
     def __init__(self, items: list[tuple[int, str | None]]) -> None:
         texts = [(i, t, w) for i, t in sorted(items, key=lambda x: x[0]) if len(w := words_of(t)) >= SHINGLE_WORDS]
         self.ids = [i for i, *_ in texts]
+        self.short: dict[int, dict[tuple[str, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
+        for i, t in items:
+            if 0 < len(w := words_of(t)) < SHINGLE_WORDS:
+                self.short[len(w)][tuple(w)].append(i)
         self.shingles = [shingles(w) for *_, w in texts]
         self.parts = [[s for part in question_and_answer(t, w) if (s := shingles(part))] for _, t, w in texts]
         self.span = max((len(w) for *_, w in texts), default=0)
@@ -131,8 +135,10 @@ class ItemIndex:
         the text lies wholly within one.
         """
         words, found = words_of(text), {}
+        whole = [(i, 1.0) for n, known in self.short.items()
+                 for held in known.keys() & set(zip(*(words[k:] for k in range(n)), strict=False)) for i in known[held]]
         if not self.span:
-            return []
+            return sorted(whole)
         common_only = min(self.rare_need) <= 0  # an item that common words alone can lift to the bound
         for at in range(0, max(len(words) - self.span, 1), self.span):
             part = words[at:at + 2 * self.span]
@@ -143,7 +149,7 @@ class ItemIndex:
             for n in near:
                 if (share := self.overlap(n, passage)) > found.get(n, 0):
                     found[n] = share
-        return [(self.ids[n], share) for n, share in sorted(found.items())]
+        return sorted(whole + [(self.ids[n], share) for n, share in found.items()])
 
 
 def least_overlap_score(scores: dict[str, float], item: set[tuple[str, ...]]) -> float:

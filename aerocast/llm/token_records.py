@@ -193,7 +193,8 @@ def read_token_records(spark: SparkSession, folder: str, shuffle_seed: int | Non
                 for at in range(0, len(chosen), 1000):
                     yield records_at(f, index, starts, chosen[at:at + 1000])
 
-    return slices.repartition("shard", "slice").mapInPandas(read, RECORD_SCHEMA)
+    tasks = manifest.agg(F.sum(F.ceil(F.col("bytes") / SLICE_BYTES))).first()[0] or 1
+    return slices.repartition(int(tasks), "shard", "slice").mapInPandas(read, RECORD_SCHEMA)
 
 
 def records_at(file, index: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> pd.DataFrame:

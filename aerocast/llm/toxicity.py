@@ -6,7 +6,7 @@ different word before it, because copies of one toxic text would otherwise make
 words look hostile. The weights of clause kinds come from a logistic fit on the same texts.
 
 Fitting reads about ``LABELLED_ROWS`` labelled texts, chosen by a hash of the key. Words
-are counted by Spark; at most ``MAX_TERMS`` terms and one row of clause counts for each
+are counted by Spark; the terms found in them and one row of clause counts for each
 labelled text reach the driver.
 
 Defined results: null and empty texts score like texts without any hostile clause; with
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from aerocast.llm.toxicity_grammar import KINDS, PRIOR, WordSymbols, clause_counts
 
 LABELLED_ROWS = 8_000
-MAX_TERMS = 5_000
 PREFIX_SIZES = (4, 5)
 MIN_EVIDENCE = 14.0  # log-likelihood ratio of a term against chance
 MIN_PRECISION = 0.85
@@ -60,7 +59,7 @@ def hostile_terms(texts: DataFrame) -> list[str]:
     total = F.col("a") + F.col("b")
     evidence = 2 * (part(F.col("a"), total * share) + part(F.col("b"), total * (1 - share)))
     kept = counted.where((F.col("a") >= MIN_PRECISION * total) & (evidence > MIN_EVIDENCE))
-    return [r["term"] for r in kept.orderBy(evidence.desc(), "term").limit(MAX_TERMS).collect()]
+    return [r["term"] for r in kept.select("term").collect()]
 
 
 def fitted_weights(counts: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, float]:

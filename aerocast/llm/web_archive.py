@@ -8,8 +8,8 @@ every stored payload is hashed again, so a wrong byte stops the job instead of s
 Of the records with equal payloads, the one with the smallest key is a response and the
 others revisit it. Payloads under ``MIN_SHARED_BYTES`` are all responses.
 
-Defined results: a null payload is empty; a null address leaves its header line out; line
-breaks in an address are percent-encoded, so they can't end a header early. Repeated keys
+Defined results: a null payload is empty; a null address leaves its header line out; control and
+separator characters of an address are percent-encoded, so they can't end a header line early. Repeated keys
 give one record per row. An empty table gives an empty archive.
 """
 
@@ -20,15 +20,23 @@ from pyspark.sql import functions as F
 
 MIN_SHARED_BYTES = 100
 NEW_LINE = "\r\n"
+BREAKING = r"[\p{Cc}\p{Zl}\p{Zp}]"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def safe_address(address: Column) -> Column:
+    encoded = F.transform(F.split(address, ""), lambda c: F.when(c.rlike(BREAKING), F.url_encode(c)).otherwise(c))
+    return F.when(address.rlike(BREAKING), F.concat_ws("", encoded)).otherwise(address)
 
 
 def record_header(kind: Column, key: Column, address: Column, digest: Column, original: Column, n_bytes: Column) -> Column:
     """The header lines of a record, up to the empty line before its payload."""
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(NEW_LINE))
-    safe = F.replace(F.replace(address, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     lines = [
         F.lit(f"WARC/1.1{NEW_LINE}"), line("WARC-Type", kind), line("WARC-Record-ID", F.concat(F.lit("<urn:record:"), key, F.lit(">"))),
-        line("WARC-Target-URI", safe), line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
+        line("WARC-Date", now), line("WARC-Target-URI", safe_address(address)), line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
+        line("WARC-Profile", F.when(original.isNotNull(), SAME_PAYLOAD)),
         line("WARC-Refers-To", F.concat(F.lit("<urn:record:"), original, F.lit(">"))), line("Content-Length", n_bytes), F.lit(NEW_LINE),
     ]
     return F.concat(*[F.coalesce(x, F.lit("")) for x in lines])
@@ -67,7 +75,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_value(name: str, pattern: str) -> Column:
     """A value from a record's header, or null if the line is missing."""
-    found = F.regexp_extract("header", rf"(?m)^{name}: {pattern}$", 1)
+    found = F.regexp_extract("header", rf"\r\n{name}: {pattern}\r\n", 1)
     return F.when(found != "", found)
 
 

@@ -1,6 +1,6 @@
 import random
 
-from aerocast.llm import item_index
+from aerocast.llm import decontamination, item_index
 from aerocast.llm.decontamination import with_found_items
 from aerocast.llm.item_index import MIN_OVERLAP, ItemIndex, shingles, words_of
 
@@ -66,3 +66,11 @@ def test_edited_copies_of_items_with_few_distinct_words_are_found():
     shares = {i: index.overlap(i, shingles(words_of(copy))) for i, copy in enumerate(copies)}
     assert sum(share > 0 for share in shares.values()) > 50
     assert {i: dict(index.matches(copy)).get(i, 0) for i, copy in enumerate(copies)} == shares
+
+
+def test_short_items_and_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_ITEMS", 2)
+    items = [(1, "Only four words here"), (2, "seven words that stand in a row"), (3, "one"), (4, None), (5, "?!")]
+    docs = [(1, "x only FOUR words, here y"), (2, "four only words here"), (3, "seven words that stand in a row: one"), (4, None)]
+    found = with_found_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"]: sorted(x["item_id"] for x in r["found_items"]) for r in found.collect()} == {1: [1], 2: [], 3: [2, 3], 4: []}
