@@ -25,6 +25,12 @@ def hourly_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_ops.hourly_to_daily(clean_hourly_table(spark, tables_dir))
 
 
+def possible_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily means on a full calendar, from hours without physically impossible PM2.5."""
+    return daily_ops.hourly_to_daily(clean_hourly_table(spark, tables_dir).withColumn(
+        "pm2_5", quality.possible("pm2_5", "pm2_5_mean")))
+
+
 def weather_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_weather(tables.read_table(spark, tables_dir, tables.WEATHER_DAILY))
 

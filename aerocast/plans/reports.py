@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerocast.functions import aqi
 from aerocast.functions.nulls import nan_to_null
 from aerocast.functions.timecols import utc_date
-from aerocast.operators import quality
+from aerocast.operators import neighbours, quality
 from aerocast.plans import inputs, monitoring
 from aerocast.session import materialize
 
@@ -69,3 +69,8 @@ def run_input_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each station's cleaned daily table is fit for training, with every failed check."""
     return quality.training_gate(materialize(spark, inputs.trusted_daily(spark, tables_dir)))
+
+
+def neighbour_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station-day beside an estimate from the stations within 25 km."""
+    return neighbours.neighbour_estimates(inputs.possible_daily(spark, tables_dir), inputs.stations(spark, tables_dir))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) of the jobs in ``reports``."""
 
 from aerocast.plans.monitoring_sql import CITY_DAILY_SUMMARY_SQL, FORECAST_ACTUALS_SQL
-from aerocast.plans.preparation_sql import HOURLY_INGEST_SQL
+from aerocast.plans.preparation_sql import HOURLY_INGEST_SQL, HOURLY_TO_DAILY_SQL
 
 HOURLY_DIURNAL_PROFILE_SQL = f"""
 SELECT station_id, CAST(extract(hour FROM ts) AS INTEGER) AS hour, count(*) AS n, avg(pm2_5) AS mean_pm25,
@@ -46,3 +46,32 @@ b AS (SELECT *, list_transform([known_pm25, final_pm25], lambda v: len(list_filt
 SELECT run_id, station_id, feature_date, known_hours, final_hours, known_pm25, final_pm25, final_pm25 - known_pm25 AS change,
        CASE WHEN known_pm25 IS NOT NULL AND final_pm25 IS NOT NULL THEN band[1] <> band[2] END AS category_changed FROM b
 """
+
+POSSIBLE_DAILY_SQL = HOURLY_TO_DAILY_SQL.replace(
+    HOURLY_INGEST_SQL, f"SELECT * REPLACE (CASE WHEN pm2_5 BETWEEN 0 AND 500 THEN pm2_5 END AS pm2_5) FROM ({HOURLY_INGEST_SQL})")
+
+NEIGHBOUR_ESTIMATES_SQL = f"""
+WITH days AS ({POSSIBLE_DAILY_SQL}),
+placed AS (SELECT * FROM stations WHERE NOT isnan(latitude) AND NOT isnan(longitude)),
+pairs AS (
+  SELECT a.station_id, b.station_id AS other, 2 * 6371 * asin(least(1, sqrt(
+    sin(radians(b.latitude - a.latitude) / 2) ** 2
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))) AS km
+  FROM placed a, placed b WHERE a.station_id <> b.station_id),
+found AS (
+  SELECT p.station_id, d.date, sum(d.pm2_5_mean / greatest(km, 0.1) ** 2) / sum(1 / greatest(km, 0.1) ** 2) AS estimate, count(*) AS n
+  FROM pairs p JOIN days d ON d.station_id = p.other WHERE km <= 25 AND d.pm2_5_mean IS NOT NULL GROUP BY ALL)
+SELECT d.station_id, d.date, d.pm2_5_mean AS actual, f.estimate, coalesce(f.n, 0) AS n_neighbours, d.pm2_5_mean - f.estimate AS difference
+FROM days d JOIN placed USING (station_id) LEFT JOIN found f USING (station_id, date)
+"""
+
+CLOSED_DAYS_SQL = """
+WITH timely AS (
+  SELECT station_id, CAST(ts AS DATE) AS date, ts, ingested_at,
+         CASE WHEN NOT isnan(pm2_5) THEN pm2_5 END AS pm2_5, CASE WHEN NOT isnan(pm10) THEN pm10 END AS pm10
+  FROM air_hourly WHERE ingested_at < CAST(ts AS DATE) + INTERVAL 2 DAY),
+kept AS (SELECT * FROM timely QUALIFY row_number() OVER (
+  PARTITION BY station_id, ts ORDER BY ingested_at DESC, pm2_5 DESC NULLS LAST, pm10 DESC NULLS LAST) = 1)
+SELECT station_id, date, avg(pm2_5) AS pm2_5_mean, avg(pm10) AS pm10_mean, count(*) AS n_readings
+FROM kept WHERE date + INTERVAL 2 DAY <= (SELECT max(ingested_at) FROM air_hourly) GROUP BY station_id, date
+"""

@@ -7,8 +7,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocast.session import shared_folder
 from aerocast.sources.tables import AIR_HOURLY, table_path
-from aerocast.streaming import hourly
+from aerocast.streaming import closed_days, hourly
 
 FILES_PER_BATCH = 64
 
@@ -46,3 +47,11 @@ def stream_alerts(spark: SparkSession, tables_dir: str, root: str | None = None)
 def stream_alert_events(spark: SparkSession, root: str) -> DataFrame:
     """Alert events emitted by a landing stream, one row per batch and unhealthy station-day."""
     return spark.read.parquet(hourly.HourlyLanding(root).events).where(F.col("category").isNotNull())
+
+
+def stream_closed_days(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each station's closed days, emitted once while the feed streams in; late readings are set aside."""
+    feed = table_path(tables_dir, AIR_HOURLY)
+    root = root or shared_folder(spark, "closed-days")
+    closed_days.run_closing(spark, feed, root)
+    return spark.read.schema(closed_days.CLOSED_SCHEMA).parquet(f"{root}/closed_days")

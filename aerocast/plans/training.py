@@ -6,6 +6,7 @@ import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.utils import AnalysisException
@@ -24,13 +25,14 @@ from aerocast.config import (
 from aerocast.functions import aqi
 from aerocast.functions.rounding import py_round
 from aerocast.functions.stats import mae, rmse
-from aerocast.operators import baselines, conformal, drift, explanations, gate, quality, ridge, splits, trees
+from aerocast.operators import baselines, conformal, drift, explanations, gate, quality, refresh, ridge, splits, trees
 from aerocast.operators.boosting import Fit, TreeModel, TreeSettings, fit_trees, load_trees, predicted, predicted_by, save_trees
 from aerocast.operators import daily as daily_ops
 from aerocast.operators import features as feats
 from aerocast.operators import serving
 from aerocast.plans import ingest, inputs
 from aerocast.session import checkpoint_dir, materialize, shared_folder
+from aerocast.sources.tables import WEATHER_DAILY, read_table
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,6 +239,39 @@ def _trainable(days: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     return materialize(days.sparkSession, split.join(checked.where("accepted").select("station_id"), "station_id", "left_semi"))
 
 
+REFRESH_DAYS = 7
+
+
+def training_table_refresh(spark: SparkSession, tables_dir: str, since: datetime | None = None, path: str | None = None) -> DataFrame:
+    """Bring the stored training table at ``path`` up to date with all data that arrived from ``since`` on.
+
+    Returns the rows added, changed or removed. Only years with changes are written, each as a
+    whole, so a refresh that is repeated or was cut short leaves the same table. Without a
+    table at ``path``, the one from before ``since`` is stored first.
+    """
+    air = inputs.air_hourly(spark, tables_dir)
+    weather = read_table(spark, tables_dir, WEATHER_DAILY)
+    if since is None:
+        last = air.agg(F.date_trunc("day", F.max("ts"))).first()[0]
+        if last is None:
+            return _empty(spark, "station_id bigint, date date, change string").join(
+                training_table_build(spark, tables_dir), ["station_id", "date"])
+        since = last - timedelta(days=REFRESH_DAYS)
+    path = path or shared_folder(spark, "training-table")
+    days = materialize(spark, refresh.daily_versions(air, weather, since))
+    changes = materialize(spark, refresh.training_table_changes(days))
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        before = days.where("not station_id.now").withColumn("station_id", F.col("station_id.id"))
+        write_training_table(feats.complete_feature_rows(before), path)
+        stored = spark.read.parquet(path)
+    years = changes.select(F.year("date").alias("year")).distinct()
+    touched = stored.join(F.broadcast(years), "year", "left_semi").drop("year")  # a few years
+    write_training_table(materialize(spark, refresh.applied(touched, changes)), path)
+    return changes
+
+
 METRICS_SCHEMA = "station_id bigint, model string, split string, metric string, value double, trained_through date"
 
 
