@@ -57,13 +57,13 @@ def training_table_changes(days: DataFrame) -> DataFrame:
     part = stale.withColumn("before", before).where((F.col("date") >= F.col("first")) | (F.col("before") <= REACH))
     names = feature_names()
     rows = feats.build_features(part, extra=["first"]).dropna(how="any", subset=names).where(F.col("date") >= F.col("first"))
-    both = rows.groupBy(station, "date").agg(_side(False, names).alias("old"), _side(True, names).alias("new"))
-    apart = F.lit(False)
-    for name in names:
-        apart = apart | (F.abs(F.col("old")[name] - F.col("new")[name]) > TOLERANCE)
-    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(apart, "changed")
-    return both.select(F.col("id").alias("station_id"), "date", change.alias("change"), *[F.col("new")[n].alias(n) for n in names]).where(
-        "change is not null")
+    numbers = [F.col(n).cast("double") for n in names]
+    values = lambda now: F.max(F.when(F.col("station_id.now") == now, F.array(*numbers)))
+    both = rows.groupBy(station, "date").agg(values(False).alias("before"), values(True).alias("after"), _side(True, names).alias("new"))
+    apart = F.exists(F.zip_with("before", "after", lambda x, y: F.abs(x - y) > TOLERANCE), lambda far: far)
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(apart, "changed")
+    return both.withColumn("change", change).where("change is not null").select(
+        F.col("id").alias("station_id"), "date", "change", *[F.col("new")[n].alias(n) for n in names])
 
 
 def applied(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -56,8 +56,9 @@ def close_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 def closed_days(feed: DataFrame) -> DataFrame:
     """Stream of closed days from a stream of hourly readings."""
     microseconds = lambda c: F.unix_micros(F.col(c)).cast("double").alias(c)  # exact up to the year 2255
-    on_time = feed.where(F.col("ingested_at") < closing_time(F.col("ts"))).withColumn("arrived", F.col("ingested_at"))
-    rows = on_time.withWatermark("arrived", "1 millisecond").select(
+    # late readings also tell how far arrivals have come; a filter on the event time stays above the watermark
+    arrivals = feed.withColumn("arrived", F.col("ingested_at")).withWatermark("arrived", "1 millisecond")
+    rows = arrivals.where(F.col("arrived") < closing_time(F.col("ts"))).select(
         "station_id", utc_date(F.col("ts")).alias("date"), "arrived", microseconds("ts"), microseconds("ingested_at"),
         nan_to_null(F.col("pm2_5")).alias("pm2_5"), nan_to_null(F.col("pm10")).alias("pm10"))
     return rows.groupBy("station_id", "date").applyInPandasWithState(
