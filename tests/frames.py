@@ -18,19 +18,14 @@ DAILY_SCHEMA = (
 
 
 def daily_frame(spark, pm, start="2024-01-01", station=1, dates=None):
-    """Daily raw table for one station with the shape of the reference fixtures."""
+    """Daily raw table for one station; every weather column cycles through values of its own."""
     n = len(pm)
     if dates is None:
         base = dt.date.fromisoformat(start)
         dates = [base + dt.timedelta(days=i) for i in range(n)]
-    weather = {
-        "temperature_2m_mean": np.linspace(24, 30, n),
-        "wind_speed_10m_max": np.linspace(5, 15, n),
-        "wind_direction_10m_dominant": np.linspace(0, 359, n),
-        "relative_humidity_2m_mean": np.linspace(60, 90, n),
-        "precipitation_sum": np.zeros(n),
-        "surface_pressure_mean": np.linspace(1005, 1015, n),
-    }
+    day = np.arange(n)
+    cycles = ((4.0, 1.3, 17), (2.0, 0.9, 23), (5.0, 11.0, 31), (41.0, 1.7, 29), (0.0, 0.0, 2), (987.0, 0.8, 37))
+    weather = {c: low + step * (day * 3 % length) for c, (low, step, length) in zip(WEATHER_COLUMNS, cycles, strict=True)}
     rows = []
     for i in range(n):
         p = None if pm[i] is None else float(pm[i])
@@ -40,14 +35,10 @@ def daily_frame(spark, pm, start="2024-01-01", station=1, dates=None):
     return spark.createDataFrame(rows, DAILY_SCHEMA)
 
 
-def ramp(n=80):
-    return list(range(1, n + 1))
-
-
 def seasonal(n=90, repeat=1):
+    """A triangle wave of 40 days with a small pattern of 11 days on it."""
     t = np.arange(n)
-    one = 20 + 8 * np.sin(2 * np.pi * t / 30) + (t % 7)
-    return list(np.tile(one, repeat))
+    return list(np.tile(14 + 0.9 * np.abs(t % 40 - 20) + t * t % 11 / 2, repeat))
 
 
 def _norm(v):
