@@ -47,8 +47,7 @@ SELECT run_id, station_id, feature_date, known_hours, final_hours, known_pm25, f
        CASE WHEN known_pm25 IS NOT NULL AND final_pm25 IS NOT NULL THEN band[1] <> band[2] END AS category_changed FROM b
 """
 
-POSSIBLE_DAILY_SQL = HOURLY_TO_DAILY_SQL.replace(
-    HOURLY_INGEST_SQL, f"SELECT * REPLACE (CASE WHEN pm2_5 BETWEEN 0 AND 500 THEN pm2_5 END AS pm2_5) FROM ({HOURLY_INGEST_SQL})")
+POSSIBLE_DAILY_SQL = HOURLY_TO_DAILY_SQL.replace("avg(pm2_5)", "avg(CASE WHEN pm2_5 BETWEEN 0 AND 500 THEN pm2_5 END)")
 
 NEIGHBOUR_ESTIMATES_SQL = f"""
 WITH days AS ({POSSIBLE_DAILY_SQL}),

@@ -16,6 +16,7 @@ from aerocast.plans import (
     preparation_sql,
     reports,
     reports_sql,
+    streams,
 )
 from tests.conftest import data_root
 from tests.frames import assert_same_rows
@@ -68,6 +69,8 @@ CASES = [
     (reports.pollution_episodes, reports_sql.POLLUTION_EPISODES_SQL),
     (reports.alert_outcomes, reports_sql.ALERT_OUTCOMES_SQL),
     (reports.run_input_audit, reports_sql.RUN_INPUT_AUDIT_SQL),
+    (reports.neighbour_estimates, reports_sql.NEIGHBOUR_ESTIMATES_SQL),
+    (streams.stream_closed_days, reports_sql.CLOSED_DAYS_SQL),
     (ingest.payload_air_readings, ingest_sql.PAYLOAD_AIR_READINGS_SQL),
     (ingest.payload_weather_days, ingest_sql.PAYLOAD_WEATHER_DAYS_SQL),
     (ingest.weather_upsert, ingest_sql.WEATHER_UPSERT_SQL),
