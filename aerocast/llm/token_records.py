@@ -55,6 +55,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 LATIN_WORDS = re.compile(r" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Characters that the two libraries class differently.
 UNLIKE = "²³¹¼½¾\x1c\x1d\x1e\x1f"
+#: Byte-level vocabularies write visible Latin-1 bytes as themselves and number the others from 256.
+HIDDEN_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(HIDDEN_BYTES)}
 
 
 def split_words(text: str) -> list[str]:
@@ -75,6 +78,12 @@ class EncodedWords(dict):
 
     def __init__(self, tokenizer, kind: str) -> None:
         self._tokenizer, self._kind, self._before = tokenizer, kind, {}
+        self._merged = tokenizer.model.tokenize
+
+    def word(self, word: str) -> bytes:
+        """One word needs no splitting, so the merges alone give its ids, in about half the time."""
+        letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array(self._kind, [token.id for token in self._merged(letters)]).tobytes()
 
     def whole(self, text: str) -> bytes:
         return array(self._kind, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -83,7 +92,7 @@ class EncodedWords(dict):
         if len(self) >= MAX_WORDS:
             self._before = dict(self)
             self.clear()
-        ids = self[word] = self._before.get(word) or self.whole(word)
+        ids = self[word] = self._before.get(word) or self.word(word)
         return ids
 
 
