@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerocast.operators import daily as daily_ops
 from aerocast.operators import features as feats
-from aerocast.operators import leakage
+from aerocast.operators import leakage, point_in_time
 from aerocast.plans import inputs
 from aerocast.session import materialize
+from aerocast.sources import tables
 
 
 def hourly_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,3 +79,10 @@ def gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling30_min15(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.rolling30_min15(inputs.daily_raw(spark, tables_dir))
+
+
+def point_in_time_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows whose features hold only what had arrived by the next morning."""
+    air = inputs.air_hourly(spark, tables_dir)
+    weather = tables.read_table(spark, tables_dir, tables.WEATHER_DAILY)
+    return point_in_time.point_in_time_rows(air, weather, inputs.daily_raw(spark, tables_dir))
