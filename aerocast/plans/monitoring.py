@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerocast.operators import drift, fleet, forecast_log, gate, quality
+from aerocast.operators import drift, fleet, forecast_log, gate, quality, sketches
 from aerocast.functions.timecols import utc_date
 from aerocast.operators import features as feats
 from aerocast.operators import splits
@@ -276,3 +276,16 @@ def publish_alerts(alerts: DataFrame, sink_path: str) -> None:
         .partitionBy("prediction_date")
         .parquet(sink_path)
     )
+
+
+def seasonal_shift(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Shift of each city's features against the same quarter a year before.
+
+    Monthly sketches of every station are written to ``folder``, one partition a month, so a
+    rerun replaces the months it read. All quarters and cities are merged from that table.
+    """
+    folder = folder or shared_folder(spark, "feature-sketches")
+    sketches.monthly_sketches(feats.build_features(inputs.daily_raw(spark, tables_dir))).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("month").parquet(folder)
+    cities = inputs.stations(spark, tables_dir).select("station_id", "city_id").dropDuplicates(["station_id"])
+    return sketches.change_in_a_year(spark.read.parquet(folder).join(cities, "station_id"), "city_id")
