@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts that a node's links are dealt over, as one node may have a third of all links.
+PARTS = 256
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest reachable node of every node that has an edge.
@@ -29,9 +32,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _to_smallest(links: DataFrame, moved) -> DataFrame:
-    """Link each chosen neighbour ``b`` of ``a``, and ``a`` itself, to the smallest node around ``a``."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    joined = links.withColumnRenamed("b", "n").join(smallest, "a")
+    """Link each chosen neighbour ``b`` of ``a``, and ``a`` itself, to the smallest node around ``a``.
+
+    Only the minima of a node's parts meet in one task, never its links.
+    """
+    dealt = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    parts = dealt.groupBy("a", "part").agg(F.min("b").alias("m"))
+    smallest = parts.withColumn("m", F.least("a", F.min("m").over(Window.partitionBy("a"))))
+    joined = dealt.withColumnRenamed("b", "n").join(smallest, ["a", "part"])
     moved_links = joined.where(moved & (F.col("n") != F.col("m"))).select(F.col("n").alias("a"), F.col("m").alias("b"))
     own = smallest.where("a <> m").select("a", F.col("m").alias("b"))
     return moved_links.unionByName(own).where("a > b").distinct()
