@@ -39,6 +39,7 @@ ROLE = np.array([1 if c in b" \t" else 2 if c in b".,;:!?\n\x0b\x0c\r" else 0 fo
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint64)
 UNKNOWN = "und"
 COUNTED = "lang string, words int, a bigint, b bigint, count bigint, seen bigint"
+PAIR_BITS = 40  # of a pair's fingerprint, to learn which may be frequent; pairs that share them only count too high
 AT_BITS, ROW_BITS = 27, 36  # an occurrence in one number: the word, and a hash of the document
 
 
@@ -221,7 +222,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, key: str =
     total = F.sum("count").alias("count")
     singles = stored(with_rare_ones_folded(
         folded_phrases(whole, (1,), None).groupBy("lang", "a", "b").agg(total), least), "word-counts")
-    pairs = folded_phrases(whole, (2,), bitmap_of(singles, "a")).groupBy("a").agg(total).where(F.col("count") >= least)
+    short = F.col("a").bitwiseAND(F.lit(2**PAIR_BITS - 1)).alias("a")
+    pairs = folded_phrases(whole, (2,), bitmap_of(singles, "a")).select(short, "count").groupBy("a").agg(total).where(F.col("count") >= least)
     found = stored(folded_phrases(whole, tuple(range(2, MAX_WORDS + 1)), bitmap_of(pairs, "a")).groupBy(
         "lang", "words", "a", "b").agg(total, F.min("seen").alias("seen")).where(F.col("count") >= least), "phrase-counts")
     phrases = stored(materialised(whole, found), "phrases")
