@@ -25,15 +25,6 @@ PAYLOAD_WINS = 1
 STORED = 0
 
 
-def merge_by_order(stored: DataFrame, fresh: DataFrame, keys: list[str], order: list[str],
-                   rest: list[str]) -> DataFrame:
-    """Per key the row greatest in ``order`` (then ``rest``) among both sides."""
-    cols = [*keys, *order, *rest]
-    both = stored.select(*cols).unionByName(fresh.select(*cols))
-    best = F.max(F.struct(*order, *rest)).alias("b")
-    return both.groupBy(*keys).agg(best).select(*keys, *[F.col(f"b.{c}").alias(c) for c in (*order, *rest)])
-
-
 def merge_latest(stored: DataFrame, fresh: DataFrame, keys: list[str], values: list[str], time_col: str) -> DataFrame:
     """Per key the row with the later ``time_col``; on equal time the fresh row."""
     tagged = stored.select(*keys, F.col(time_col).alias("_t"), F.lit(STORED).alias("_src"), *values).unionByName(

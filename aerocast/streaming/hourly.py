@@ -33,7 +33,6 @@ from aerocast.functions import aqi
 from aerocast.functions.timecols import utc_date
 from aerocast.operators.daily import daily_means
 from aerocast.sources.hourly import clean_hourly
-from aerocast.sources.upsert import merge_by_order
 
 AIR_HOURLY_SCHEMA = StructType(
     [
@@ -104,20 +103,16 @@ def _overwrite_days(df: DataFrame, path: str, day_col: str, reads_target: bool =
 def merge_batch(batch: DataFrame, batch_id: int, paths: HourlyLanding, with_daily: bool = True) -> None:
     """Merge one micro-batch into the clean table and refresh the touched days."""
     spark = batch.sparkSession
-    fresh = clean_hourly(batch).withColumn("day", utc_date(F.col("ts")))
-    fresh = fresh.persist()
-    if fresh.isEmpty():
-        fresh.unpersist()
+    day = utc_date(F.col("ts")).alias("day")
+    touched = batch.select(day).distinct().persist()
+    if touched.isEmpty():
+        touched.unpersist()
         return
-    touched = fresh.select("day").distinct()
-    order, rest = ["ingested_at", "pm2_5", "pm10", "city_id"], ["day"]
     stored = _read_or_none(spark, paths.clean)
+    rows = batch.select(*CLEAN_COLUMNS)
     if stored is not None:
-        old = stored.join(F.broadcast(touched), "day", "left_semi")
-        merged = merge_by_order(old, fresh, ["station_id", "ts"], order, rest)
-    else:
-        merged = merge_by_order(fresh.limit(0), fresh, ["station_id", "ts"], order, rest)
-    _overwrite_days(merged.select(*CLEAN_COLUMNS, "day"), paths.clean, "day", reads_target=True)
+        rows = stored.join(F.broadcast(touched), "day", "left_semi").select(*CLEAN_COLUMNS).unionByName(rows)
+    _overwrite_days(clean_hourly(rows).select(*CLEAN_COLUMNS, day), paths.clean, "day", reads_target=stored is not None)
     if with_daily:
         rows = spark.read.parquet(paths.clean).join(F.broadcast(touched), "day", "left_semi")
         daily = daily_means(rows).withColumn("day", F.col("date"))
@@ -135,7 +130,7 @@ def merge_batch(batch: DataFrame, batch_id: int, paths: HourlyLanding, with_dail
             .select("station_id", "date", "pm2_5_mean", "category", F.lit(batch_id).alias("batch_id"))
         )
         events.write.mode("overwrite").parquet(f"{paths.events}/batch_id={batch_id}")
-    fresh.unpersist()
+    touched.unpersist()
 
 
 def start_landing(source: DataFrame, root: str, with_daily: bool = True,
