@@ -11,19 +11,18 @@ from aerocast.session import shared_folder
 from aerocast.sources.tables import AIR_HOURLY, table_path
 from aerocast.streaming import closed_days, hourly
 
-FILES_PER_BATCH = 64
-
 
 def _landing(spark: SparkSession, tables_dir: str, with_daily: bool, root: str | None) -> hourly.HourlyLanding:
     """Land the feed of one table folder.
 
     A job that names its ``root`` takes up where it last stopped, also in a new session.
-    Without one, calls resume within the application.
+    Without one, calls resume within the application. All that has landed since is one batch:
+    files hold readings of any day, so each further batch would rewrite the same days again.
     """
     feed = table_path(tables_dir, AIR_HOURLY)
     run = hashlib.sha256(f"{spark.sparkContext.applicationId} {feed} {with_daily}".encode()).hexdigest()[:16]
     root = root or hourly.stream_root(spark, f"landing-{run}")
-    return hourly.run_landing(spark, feed, "*.parquet", root, with_daily, FILES_PER_BATCH)
+    return hourly.run_landing(spark, feed, "*.parquet", root, with_daily)
 
 
 def stream_hourly_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
