@@ -5,7 +5,7 @@ import os
 import duckdb
 import pyarrow.parquet as pq
 
-from aerocast.plans import preparation_sql
+from aerocast.plans import preparation_sql, streams
 from aerocast.streaming import hourly
 from tests.conftest import data_root
 from tests.frames import assert_same_rows
@@ -57,3 +57,15 @@ def test_restart_gives_same_final_tables(spark, tmp_path):
     assert alerts.count() == daily.where("pm2_5_mean is not null").count()
     events = spark.read.parquet(paths.events)
     assert events.where("category is null").count() == 0
+
+
+def test_a_backlog_of_many_files_is_written_once(spark, tmp_path):
+    feed = tmp_path / "air_hourly.parquet"
+    feed.mkdir()
+    table = pq.read_table(os.path.join(data_root(), "sf0.001", "air_hourly.parquet")).slice(0, 140)
+    for i in range(70):
+        pq.write_table(table.slice(2 * i, 2), feed / f"air_hourly_{i:03d}.parquet")
+    root = str(tmp_path / "landing")
+    clean = streams.stream_hourly_ingest(spark, str(tmp_path), root)
+    assert_same_rows(clean.toPandas(), _expected(str(feed), preparation_sql.HOURLY_INGEST_SQL), clean.columns)
+    assert [f for f in os.listdir(f"{root}/checkpoint/commits") if f.isdigit()] == ["0"]
