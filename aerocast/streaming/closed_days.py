@@ -1,9 +1,11 @@
 """Daily values that no longer move: each station's day is closed once, in arrival time.
 
-A UTC day closes ``GRACE_HOURS`` after its end. Until then its readings are kept as state, one
-per hour; when arrivals pass the closing time, a timer emits the day's means and drops the
-state. Arrival time is the stream's event time, so pauses and restarts don't shift a closing.
-Readings that arrive later than that go to a table of their own.
+A UTC day closes ``GRACE_HOURS`` after its end. Until then its readings are kept in the state of
+its station, one per hour. The day's means are emitted, and its readings dropped, as soon as the
+station's own arrivals pass the closing time, or else by a timer when those of others do. So a
+station's state holds its last few days, however much lands at once. Arrival time is the stream's
+event time, so pauses and restarts don't shift a closing. Readings that arrive later than that go
+to a table of their own.
 """
 
 from __future__ import annotations
@@ -36,21 +38,26 @@ def latest_readings(rows: pd.DataFrame) -> pd.DataFrame:
     return order.drop_duplicates("ts", keep="last")[READINGS]
 
 
-def close_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a day's readings, or emit its means when its time has come."""
-    station, date = key
-    kept = pd.DataFrame(np.frombuffer(state.get[0], float).reshape(-1, 4) if state.exists else np.zeros((0, 4)), columns=READINGS)
-    if state.hasTimedOut:
-        state.remove()
-        means = [None if column.isna().all() else float(column.mean()) for column in (kept["pm2_5"], kept["pm10"])]
-        yield pd.DataFrame({"station_id": [station], "date": [date], "pm2_5_mean": pd.Series(means[:1], dtype=float),
-                            "pm10_mean": pd.Series(means[1:], dtype=float), "n_readings": [len(kept)]})
-        return
-    rows = latest_readings(pd.concat([kept, *[b[READINGS].astype(float) for b in batches]]))
-    state.update((rows.to_numpy(float).tobytes(),))
-    closes = int(pd.Timestamp(date).value // 1_000_000) + DAY_MS + GRACE_HOURS * 3_600_000
-    # arrivals count up to the millisecond before the newest, see ``closed_days``
-    state.setTimeoutTimestamp(max(closes - 2, state.getCurrentWatermarkMs() + 1))
+def close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a station's open days, and emit the means of those whose time has come."""
+    closed_until, stored = state.get if state.exists else (0, b"")
+    rows = pd.DataFrame(np.frombuffer(stored, float).reshape(-1, 4), columns=READINGS)
+    arrived = state.getCurrentWatermarkMs() + 1  # the watermark stays a millisecond behind the newest arrival
+    if not state.hasTimedOut:
+        for batch in batches:
+            arrived = max(arrived, int(batch["ingested_at"].max() // 1000))
+            rows = latest_readings(pd.concat([rows, batch[READINGS].astype(float)]))
+    day = rows["ts"] // (1000 * DAY_MS)
+    closes = (day + 1) * DAY_MS + GRACE_HOURS * 3_600_000
+    closed, still_open = (closes > closed_until) & (closes <= arrived), closes > arrived
+    state.update((max(closed_until, arrived), rows[still_open].to_numpy(float).tobytes()))
+    if still_open.any():
+        state.setTimeoutTimestamp(max(int(closes[still_open].min()) - 2, state.getCurrentWatermarkMs() + 1))
+    if closed.any():
+        means = rows[closed].groupby(day[closed]).agg(
+            pm2_5_mean=("pm2_5", "mean"), pm10_mean=("pm10", "mean"), n_readings=("ts", "size")).reset_index(names="date")
+        yield means.assign(station_id=key[0], date=pd.to_datetime(means["date"], unit="D").dt.date)[
+            ["station_id", "date", "pm2_5_mean", "pm10_mean", "n_readings"]]
 
 
 def closed_days(feed: DataFrame) -> DataFrame:
@@ -59,10 +66,10 @@ def closed_days(feed: DataFrame) -> DataFrame:
     # late readings also tell how far arrivals have come; a filter on the event time stays above the watermark
     arrivals = feed.withColumn("arrived", F.col("ingested_at")).withWatermark("arrived", "1 millisecond")
     rows = arrivals.where(F.col("arrived") < closing_time(F.col("ts"))).select(
-        "station_id", utc_date(F.col("ts")).alias("date"), "arrived", microseconds("ts"), microseconds("ingested_at"),
+        "station_id", "arrived", microseconds("ts"), microseconds("ingested_at"),
         nan_to_null(F.col("pm2_5")).alias("pm2_5"), nan_to_null(F.col("pm10")).alias("pm10"))
-    return rows.groupBy("station_id", "date").applyInPandasWithState(
-        close_day, CLOSED_SCHEMA, "readings binary", "append", GroupStateTimeout.EventTimeTimeout)
+    return rows.groupBy("station_id").applyInPandasWithState(
+        close_days, CLOSED_SCHEMA, "closed_until bigint, readings binary", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_closing(spark: SparkSession, feed_path: str, root: str) -> None:

@@ -62,6 +62,31 @@ def test_days_close_once_however_the_stream_is_cut(spark, tmp_path):
     assert spark.read.parquet(f"{root}/late_readings").count() == late > 0
 
 
+class OneState:
+    """What a station's state offers, with the watermark of a first batch."""
+
+    exists, hasTimedOut, kept, timeout = False, False, None, None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def update(self, value):
+        self.kept = value
+
+    def setTimeoutTimestamp(self, at):
+        self.timeout = at
+
+
+def test_a_long_backlog_leaves_only_open_days_in_the_state():
+    hours = np.arange(24 * 400) * 3.6e9
+    rows = pd.DataFrame({"ts": hours, "ingested_at": hours + 60e6, "pm2_5": 7.0, "pm10": np.nan})
+    state = OneState()
+    closed = pd.concat(closed_days.close_days((1,), iter([rows]), state))
+    assert len(closed) == 398 and set(closed["n_readings"]) == {24} and closed["pm10_mean"].isna().all()
+    assert len(state.kept[1]) == 2 * 24 * 4 * 8
+    assert state.timeout == 400 * 86_400_000 - 2  # the first open day closes a day after its end
+
+
 def test_refresh_equals_two_full_builds_and_can_be_repeated(spark, tmp_path):
     air = spark.createDataFrame(readings(70), AIR)
     rng = np.random.default_rng(2)
