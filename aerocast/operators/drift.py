@@ -9,6 +9,8 @@ per-group arrays hold at most six edges and five fractions.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +44,6 @@ def monitored_long(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def _quantile_edges(exact: bool) -> Column:
-    points = F.array(*[F.lit(p) for p in QUANTILE_POINTS])
-    if exact:
-        return F.percentile(F.col("value"), points)
-    return F.percentile_approx("value", list(QUANTILE_POINTS), APPROX_ACCURACY)
-
-
 def inner_edges(edges: Column) -> Column:
     return F.slice(edges, 2, F.greatest(F.size(edges) - 2, F.lit(0)))
 
@@ -79,9 +74,54 @@ def _fractions_from_bins(binned: DataFrame, keys: list[str], carry: list[str]) -
     return per.select(*keys, *carry, "total", fractions.alias("fractions"))
 
 
-def reference_profile(train_features: DataFrame, exact: bool = True) -> DataFrame:
+PROFILE_SCHEMA = ("station_id bigint, feature string, month int, constant boolean, edges array<double>, "
+                  "fractions array<double>, n bigint, mean double, std double")
+
+
+def _sample_edges(ordered: np.ndarray) -> np.ndarray:
+    """Distinct linear quantiles of sorted values."""
+    at = np.array(QUANTILE_POINTS) * (len(ordered) - 1)
+    low, high = np.floor(at).astype(int), np.ceil(at).astype(int)
+    between = (high - at) * ordered[low] + (at - low) * ordered[high]
+    return np.unique(np.where(ordered[low] == ordered[high], ordered[low], between))
+
+
+def station_profile(rows: pd.DataFrame) -> pd.DataFrame:
+    """Profile rows of one station from its daily values."""
+    months, found = rows["month"].to_numpy(), []
+    for feature in MONITORED_FEATURES:
+        column = rows[feature].to_numpy(dtype=float, na_value=np.nan)
+        for month in (None, *range(1, 13)):
+            values = np.sort(column[~np.isnan(column) & ((months == month) if month else True)])
+            if len(values) < (MIN_MONTH_PROFILE_ROWS if month else 1):
+                continue
+            edges = _sample_edges(values)
+            constant = len(edges) < 3
+            if constant and month:
+                continue
+            bins = np.searchsorted(edges[1:-1], values, side="right")
+            shares = None if constant else np.bincount(bins, minlength=len(edges) - 1) / len(values)
+            found.append((rows["station_id"].iloc[0], feature, month, constant, None if constant else edges, shares,
+                          len(values), values.mean(), values.std()))
+            if constant:
+                break
+    profile = pd.DataFrame(found, columns=[c.split()[0] for c in PROFILE_SCHEMA.split(", ")])
+    return profile.astype({"month": "Int32"})
+
+
+def reference_profile(train_features: DataFrame) -> DataFrame:
     """Profile rows per (station_id, feature, month); month null is the global row.
 
+    A station has one row per day, so all its samples fit into one group of the shuffle.
+    """
+    values = [F.col(f).cast("double").alias(f) for f in MONITORED_FEATURES]
+    return train_features.select("station_id", F.month("date").alias("month"), *values).groupBy("station_id").applyInPandas(
+        station_profile, PROFILE_SCHEMA)
+
+
+def approx_reference_profile(train_features: DataFrame) -> DataFrame:
+    """The same profile with approximate quintile edges.
+
     Each value is emitted twice, under its calendar month and under the global
     key, so one window pass over (station, feature, month) gives every sample's
     edges and moments, and the bin counts reuse that partitioning.
@@ -93,7 +133,7 @@ def reference_profile(train_features: DataFrame, exact: bool = True) -> DataFram
     )
     keys = ["station_id", "feature", "month"]
     w = Window.partitionBy(*keys)
-    edges = F.array_distinct(_quantile_edges(exact).over(w))
+    edges = F.array_distinct(F.percentile_approx("value", list(QUANTILE_POINTS), APPROX_ACCURACY).over(w))
     stats = sample.select(
         *keys,
         "value",
@@ -126,10 +166,19 @@ def reference_profile(train_features: DataFrame, exact: bool = True) -> DataFram
     )
 
 
+def is_recent(complete: Column, n: int = DRIFT_WINDOW_ROWS) -> Column:
+    """Whether a row is one of its station's last ``n`` complete ones.
+
+    Both counts use the order in which features are built, so rows are not sorted again.
+    """
+    station = Window.partitionBy("station_id")
+    up_to = F.count_if(complete).over(station.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    return complete & (F.count_if(complete).over(station) - up_to < n)
+
+
 def recent_rows(complete_features: DataFrame, n: int = DRIFT_WINDOW_ROWS) -> DataFrame:
     """Last ``n`` rows (date order) of complete feature rows per station."""
-    back = F.row_number().over(Window.partitionBy("station_id").orderBy(F.col("date").desc()))
-    return complete_features.withColumn("_back", back).where(F.col("_back") <= n).drop("_back")
+    return complete_features.withColumn("_recent", is_recent(F.lit(True), n)).where("_recent").drop("_recent")
 
 
 def psi_of(actual: Column, expected: Column) -> Column:
