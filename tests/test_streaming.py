@@ -69,3 +69,6 @@ def test_a_backlog_of_many_files_is_written_once(spark, tmp_path):
     clean = streams.stream_hourly_ingest(spark, str(tmp_path), root)
     assert_same_rows(clean.toPandas(), _expected(str(feed), preparation_sql.HOURLY_INGEST_SQL), clean.columns)
     assert [f for f in os.listdir(f"{root}/checkpoint/commits") if f.isdigit()] == ["0"]
+    pq.write_table(pq.read_table(os.path.join(data_root(), "sf0.001", "air_hourly.parquet")).slice(100, 80), feed / "air_hourly_later.parquet")
+    clean = streams.stream_hourly_ingest(spark, str(tmp_path), root)
+    assert_same_rows(clean.toPandas(), _expected(str(feed), preparation_sql.HOURLY_INGEST_SQL), clean.columns)
