@@ -79,8 +79,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_days(df: DataFrame, path: str, day_col: str, reads_target: bool = False) -> None:
-    """Overwrite only the day partitions present in ``df``; a large day is written by several tasks.
+def _overwrite_days(df: DataFrame, path: str, day_col: str, reads_target: bool = False, dealt: bool = False) -> None:
+    """Overwrite only the day partitions present in ``df``, which may be ``dealt`` by day already.
 
     When ``df`` reads the very partitions it replaces (``reads_target``), its
     rows are first checkpointed to the shared checkpoint folder.
@@ -92,7 +92,7 @@ def _overwrite_days(df: DataFrame, path: str, day_col: str, reads_target: bool =
         checkpoint_dir(df.sparkSession)
         frozen = df.checkpoint(eager=True)
     (
-        frozen.hint("rebalance", F.col(day_col))
+        (frozen if dealt else frozen.hint("rebalance", F.col(day_col)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
@@ -112,7 +112,9 @@ def merge_batch(batch: DataFrame, batch_id: int, paths: HourlyLanding, with_dail
     rows = batch.select(*CLEAN_COLUMNS)
     if stored is not None:
         rows = stored.join(F.broadcast(touched), "day", "left_semi").select(*CLEAN_COLUMNS).unionByName(rows)
-    _overwrite_days(clean_hourly(rows).select(*CLEAN_COLUMNS, day), paths.clean, "day", reads_target=stored is not None)
+    # one shuffle by day serves both the choice among revisions and the write
+    clean = clean_hourly(rows.withColumn("day", day).repartition("day"), ("day",)).select(*CLEAN_COLUMNS, "day")
+    _overwrite_days(clean, paths.clean, "day", reads_target=stored is not None, dealt=True)
     if with_daily:
         rows = spark.read.parquet(paths.clean).join(F.broadcast(touched), "day", "left_semi")
         daily = daily_means(rows).withColumn("day", F.col("date"))

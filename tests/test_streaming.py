@@ -4,8 +4,11 @@ import os
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from aerocast.functions.timecols import utc_date
 from aerocast.plans import preparation_sql, streams
+from aerocast.sources.hourly import clean_hourly
 from aerocast.streaming import hourly
 from tests.conftest import data_root
 from tests.frames import assert_same_rows
@@ -72,3 +75,10 @@ def test_a_backlog_of_many_files_is_written_once(spark, tmp_path):
     pq.write_table(pq.read_table(os.path.join(data_root(), "sf0.001", "air_hourly.parquet")).slice(100, 80), feed / "air_hourly_later.parquet")
     clean = streams.stream_hourly_ingest(spark, str(tmp_path), root)
     assert_same_rows(clean.toPandas(), _expected(str(feed), preparation_sql.HOURLY_INGEST_SQL), clean.columns)
+
+
+def test_rows_dealt_by_day_are_cleaned_where_they_are(spark):
+    rows = spark.read.parquet(os.path.join(data_root(), "sf0.001", "air_hourly.parquet")).withColumn("day", utc_date(F.col("ts")))
+    clean = clean_hourly(rows.repartition("day"), ("day",))
+    assert clean._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert clean.drop("day").exceptAll(clean_hourly(rows)).isEmpty() and clean.count() == clean_hourly(rows).count()
