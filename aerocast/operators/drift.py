@@ -33,13 +33,13 @@ GLOBAL = 0  # internal month key of the global profile row (null on output)
 APPROX_ACCURACY = 10000
 
 
-def monitored_long(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(station_id, date, month, feature, value) for non-null monitored values, and the columns to keep."""
+def monitored_long(features: DataFrame) -> DataFrame:
+    """(station_id, date, month, feature, value) for non-null monitored values."""
     pairs = F.array(
         *[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in MONITORED_FEATURES]
     )
     return (
-        features.select("station_id", "date", F.month("date").alias("month"), *keep, F.inline(pairs))
+        features.select("station_id", "date", F.month("date").alias("month"), F.inline(pairs))
         .where(F.col("value").isNotNull())
     )
 
@@ -196,55 +196,80 @@ def psi_of(actual: Column, expected: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _psi(actual: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """``psi_of`` for rows of shares."""
+    a, e = np.maximum(actual, PSI_EPSILON), np.maximum(expected, PSI_EPSILON)
+    a, e = a / a.sum(axis=-1, keepdims=True), e / e.sum()
+    return ((a - e) * np.log(a / e)).sum(axis=-1)
+
+
+PSI_SCHEMA = "station_id bigint, check_date int, feature string, psi_raw double"
+
+
+def station_psi(recent: pd.DataFrame, profile: pd.DataFrame, checks: np.ndarray) -> pd.DataFrame:
+    """Row-weighted month PSI of one station for each check and profiled feature; null where it cannot be scored.
+
+    Each recent row lists the checks it belongs to; ``checks`` are scored even without rows.
+    """
+    checks, which = np.unique(np.concatenate([checks, *recent["checks"]]).astype(int), return_inverse=True)
+    which = which[len(which) - recent["checks"].str.len().sum():]
+    at = np.repeat(np.arange(len(recent)), recent["checks"].str.len().astype(int))
+    months = recent["month"].to_numpy(dtype=float, na_value=np.nan)[at]
+    by_month = {month: np.flatnonzero(months == month) for month in range(1, 13)}
+    known = {(feature, int(month)): (edges, shares) for feature, month, edges, shares in zip(
+        profile["feature"], profile["month"].fillna(GLOBAL), profile["edges"], profile["fractions"], strict=True)}
+    found = []
+    for feature, constant in profile.loc[profile["month"].isna(), ["feature", "constant"]].itertuples(index=False):
+        values = recent[feature].to_numpy(dtype=float, na_value=np.nan)[at]
+        total, score = np.zeros(len(checks)), np.zeros(len(checks))
+        for month, own in by_month.items():
+            own = own[~np.isnan(values[own])]
+            if constant or not len(own):
+                continue
+            edges, expected = known.get((feature, month), known[feature, GLOBAL])
+            bins = which[own] * len(expected) + np.searchsorted(edges[1:-1], values[own], side="right")
+            counts = np.bincount(bins, minlength=len(checks) * len(expected)).reshape(len(checks), -1)
+            n = counts.sum(axis=1)
+            enough = n >= MIN_MONTH_SCORE_ROWS
+            total[enough] += n[enough]
+            score[enough] += n[enough] * _psi(counts[enough] / n[enough, None], expected)
+        psi = np.divide(score, total, out=np.full(len(checks), np.nan), where=total > 0)
+        found.append(pd.DataFrame({"check_date": checks, "feature": feature, "psi_raw": psi}))
+    return pd.concat(found) if found else pd.DataFrame(columns=["check_date", "feature", "psi_raw"])
+
+
 def feature_psi(profile: DataFrame, recent_features: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     """Row-weighted month PSI per (station_id, feature in profile) with status.
 
-    ``profile`` is a stored profile table (small: at most 13 rows per station
-    and feature); each recent value is joined to its month's row and to the
-    global row, and the month's profile is used when it exists.
+    Each recent value is held against its month's profile, or the global one where the month
+    has none. A station's recent rows meet its profile (at most 13 rows per feature) in one
+    group, so a day is shuffled as one row however many features are monitored.
 
     With ``checks`` (station_id, check_date) there is one result for each of them too.
-    The recent rows then carry ``check_dates``, the checks that each belongs to, and
-    are binned once before they are counted for every check.
+    The recent rows then carry ``check_dates``, the checks that each belongs to.
     """
-    per = [] if checks is None else ["check_date"]
-    long = monitored_long(recent_features, ("check_dates",) if per else ())
-    keys = ["station_id", *per, "feature", "month"]
-    glob = profile.where(F.col("month").isNull()).select(
-        "station_id", "feature", "constant",
-        F.col("edges").alias("g_edges"), F.col("fractions").alias("g_fr"),
-    )
-    mon = profile.where(F.col("month").isNotNull()).select(
-        "station_id", "feature", "month", F.col("edges").alias("m_edges"), F.col("fractions").alias("m_fr")
-    )
-    edges = F.coalesce("m_edges", "g_edges")
-    binned = (
-        long.join(glob.where(~F.col("constant")), ["station_id", "feature"])
-        .join(mon, ["station_id", "feature", "month"], "left")
-        .select(
-            "station_id", "feature", "month", *[F.explode("check_dates").alias(c) for c in per],
-            bin_index(inner_edges(edges), F.col("value")).alias("bin"), (F.size(edges) - 1).alias("k"),
-            F.coalesce("m_fr", "g_fr").alias("expected"),
-        )
-    )
-    actual = _fractions_from_bins(binned, keys, ["expected"]).where(F.col("total") >= MIN_MONTH_SCORE_ROWS)
-    scored = actual.withColumn("psi_m", psi_of(F.col("fractions"), F.col("expected")))
-    wanted = ["station_id", *per, "feature"]
-    per_feature = scored.groupBy(*wanted).agg(
-        (F.sum(F.col("total") * F.col("psi_m")) / F.sum("total")).alias("psi_raw")
-    )
+    values = [F.col(f).cast("double").alias(f) for f in MONITORED_FEATURES]
+    days = lambda dates: F.transform(dates, F.unix_date).alias("checks")
+    rows = recent_features.select("station_id", F.month("date").alias("month"), *values,
+                                  F.array(F.lit(0)).alias("checks") if checks is None else days(F.col("check_dates")))
+    if checks is not None:
+        every = checks.groupBy("station_id").agg(days(F.collect_list("check_date")))
+        rows = rows.unionByName(every, allowMissingColumns=True)
+    always = np.zeros(int(checks is None), int)
+
+    def score(key: tuple, recent: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        return station_psi(recent, known, always).assign(station_id=key[0])
+
+    scored = rows.groupBy("station_id").cogroup(profile.select(
+        "station_id", "feature", "month", "constant", "edges", "fractions").groupBy("station_id")).applyInPandas(score, PSI_SCHEMA)
     status = (
         F.when(F.col("psi_raw").isNull(), "skipped")
         .when(F.col("psi_raw") >= PSI_ALERT, "alert")
         .when(F.col("psi_raw") >= PSI_WARN, "warn")
         .otherwise("stable")
     )
-    listed = glob if checks is None else glob.join(checks, "station_id")
-    return (
-        listed.select(*wanted)
-        .join(per_feature, wanted, "left")
-        .select(*wanted, py_round(F.col("psi_raw"), 4).alias("psi"), status.alias("status"), "psi_raw")
-    )
+    per = [] if checks is None else [F.date_from_unix_date("check_date").alias("check_date")]
+    return scored.select("station_id", *per, "feature", py_round(F.col("psi_raw"), 4).alias("psi"), status.alias("status"), "psi_raw")
 
 
 def _mondays(after: Column, until: Column) -> Column:
