@@ -1,6 +1,7 @@
 """How the landed tables are cleaned: rows meet before they are sorted, so memory follows partitions, not input splits."""
 
 from aerocast.sources.hourly import clean_hourly
+from aerocast.sources.weather import current_weather
 
 
 def steps(frame) -> list[str]:
@@ -11,3 +12,7 @@ def steps(frame) -> list[str]:
 
 def test_hourly_rows_are_sorted_once_after_the_shuffle(spark, sf0001):
     assert steps(clean_hourly(spark.read.parquet(f"{sf0001}/air_hourly.parquet"))) == ["Exchange", "Sort"]
+
+
+def test_weather_rows_are_sorted_once_after_the_shuffle(spark, sf0001):
+    assert steps(current_weather(spark.read.parquet(f"{sf0001}/weather_daily.parquet"))) == ["Exchange", "Sort"]
