@@ -9,6 +9,8 @@ per-group arrays hold at most six edges and five fractions.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -80,28 +82,33 @@ PROFILE_SCHEMA = ("station_id bigint, feature string, month int, constant boolea
 
 def _sample_edges(ordered: np.ndarray) -> np.ndarray:
     """Distinct linear quantiles of sorted values."""
-    at = np.array(QUANTILE_POINTS) * (len(ordered) - 1)
-    low, high = np.floor(at).astype(int), np.ceil(at).astype(int)
-    between = (high - at) * ordered[low] + (at - low) * ordered[high]
-    return np.unique(np.where(ordered[low] == ordered[high], ordered[low], between))
+    found = []
+    for point in QUANTILE_POINTS:
+        at = point * (len(ordered) - 1)
+        low, high = math.floor(at), math.ceil(at)
+        below, above = ordered.item(low), ordered.item(high)
+        found.append(below if below == above else (high - at) * below + (at - low) * above)
+    return np.unique(found)
 
 
 def station_profile(rows: pd.DataFrame) -> pd.DataFrame:
     """Profile rows of one station from its daily values."""
-    months, found = rows["month"].to_numpy(), []
+    station, months, found = rows["station_id"].iloc[0], rows["month"].to_numpy(), []
+    days = {None: slice(None)} | {month: np.flatnonzero(months == month) for month in range(1, 13)}
     for feature in MONITORED_FEATURES:
         column = rows[feature].to_numpy(dtype=float, na_value=np.nan)
-        for month in (None, *range(1, 13)):
-            values = np.sort(column[~np.isnan(column) & ((months == month) if month else True)])
+        for month, own in days.items():
+            values = column[own]
+            values = np.sort(values[~np.isnan(values)])
             if len(values) < (MIN_MONTH_PROFILE_ROWS if month else 1):
                 continue
             edges = _sample_edges(values)
             constant = len(edges) < 3
             if constant and month:
                 continue
-            bins = np.searchsorted(edges[1:-1], values, side="right")
-            shares = None if constant else np.bincount(bins, minlength=len(edges) - 1) / len(values)
-            found.append((rows["station_id"].iloc[0], feature, month, constant, None if constant else edges, shares,
+            upto = [0, *np.searchsorted(values, edges[1:-1]), len(values)]  # the values are in order
+            shares = None if constant else np.diff(upto) / len(values)
+            found.append((station, feature, month, constant, None if constant else edges, shares,
                           len(values), values.mean(), values.std()))
             if constant:
                 break
