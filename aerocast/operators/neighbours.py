@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 REACH_KM = 25.0
 LEAST_KM = 0.1
+REGION_DEGREES = 1.0
+DAY_BLOCKS = 8
 
 
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -41,13 +43,30 @@ def neighbour_pairs(stations: DataFrame, reach_km: float = REACH_KM) -> DataFram
 
 
 def neighbour_estimates(daily: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each station-day beside the mean of its neighbours, nearer ones weighing more."""
+    """Each station-day beside the mean of its neighbours, nearer ones weighing more.
+
+    Every station has a list of receivers of its values: its neighbours, and itself without a weight.
+    Values and lists are dealt by region, so that most of what a station-day receives is summed before
+    it is shuffled; a region's days go to ``DAY_BLOCKS`` tasks, however many stations it has.
+    """
     placed = with_position(stations)
+    degrees = F.struct(*[F.floor(F.col(c) / REGION_DEGREES).alias(c) for c in ("latitude", "longitude")])
+    regions = placed.where("station_id is not null").groupBy("station_id").agg(F.min(degrees).alias("region"))
     weight = 1 / F.pow(F.greatest("km", F.lit(LEAST_KM)), 2)
-    values = daily.where("pm2_5_mean is not null").select(F.col("station_id").alias("other"), "date", F.col("pm2_5_mean").alias("v"))
-    found = neighbour_pairs(placed).withColumn("w", weight).join(values, "other").groupBy("station_id", "date").agg(
-        (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("estimate"), F.count("*").alias("n"))
-    own = daily.join(placed.select("station_id"), "station_id", "left_semi").select("station_id", "date", F.col("pm2_5_mean").alias("actual"))
-    return own.join(found, ["station_id", "date"], "left").select(
-        "station_id", "date", "actual", "estimate", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_neighbours"),
-        (F.col("actual") - F.col("estimate")).alias("difference"))
+    pairs = neighbour_pairs(placed).select(F.col("other").alias("station_id"), F.col("station_id").alias("to"), weight.alias("w"))
+    itself = regions.select("station_id", F.col("station_id").alias("to"), F.lit(None).cast("double").alias("w"))
+    lists = pairs.unionByName(itself).groupBy("station_id").agg(F.collect_list(F.struct("to", "w")).alias("receivers"))
+
+    block = F.coalesce(F.pmod(F.unix_date("date"), F.lit(DAY_BLOCKS)), F.lit(0))
+    values = daily.select("station_id", "date", F.col("pm2_5_mean").alias("v"), block.alias("block"), F.lit(True).alias("is_value"))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(DAY_BLOCKS - 1))).alias("block")
+    dealt = values.unionByName(lists.select("*", every_block), allowMissingColumns=True).join(regions, "station_id").repartition("region", "block")
+    receivers = F.first("receivers", ignorenulls=True).over(Window.partitionBy("region", "block", "station_id"))
+    sent = dealt.withColumn("receivers", receivers).where("is_value").select("date", "v", F.inline("receivers"))
+
+    own = F.col("w").isNull()
+    received = sent.where(own | (F.col("v").isNotNull() & F.col("date").isNotNull())).groupBy(F.col("to").alias("station_id"), "date").agg(
+        F.max(F.when(own, F.col("v"))).alias("actual"), (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("estimate"),
+        F.count("w").alias("n_neighbours"), F.max(own).alias("has_row"))
+    return received.where("has_row").select(
+        "station_id", "date", "actual", "estimate", "n_neighbours", (F.col("actual") - F.col("estimate")).alias("difference"))

@@ -131,6 +131,28 @@ def test_neighbours_across_the_dateline(spark):
     assert got[3].estimate == pytest.approx((10 * near + 20 * far) / (near + far))
 
 
+def test_neighbours_on_both_sides_of_a_region_edge_and_odd_rows(spark):
+    stations = spark.createDataFrame([(1, 9.99, 20.0), (2, 10.01, 20.0), (3, 10.03, 20.0), (3, 10.03, 20.0), (None, 10.0, 20.0)],
+                                     "station_id long, latitude double, longitude double")
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    daily = spark.createDataFrame(
+        [(1, first, 10.0), (2, first, 20.0), (3, first, 40.0), (2, second, 5.0), (3, second, None), (1, None, 7.0), (2, None, 8.0), (None, first, 9.0), (4, first, 3.0)],
+        "station_id long, date date, pm2_5_mean double")
+    got = neighbours.neighbour_estimates(daily, stations)
+    rows = {(r.station_id, r.date): r for r in got.collect()}
+    assert {k: r.n_neighbours for k, r in rows.items()} == {  # a station that is listed twice counts twice
+        (1, first): 3, (2, first): 3, (3, first): 4, (2, second): 0, (3, second): 2, (1, None): 0, (2, None): 0}
+    assert rows[1, first].estimate == pytest.approx((20 + 2 * 40 / 4) / (1 + 2 / 4)) and rows[2, first].estimate == pytest.approx((10 + 2 * 40) / 3)
+    assert rows[3, second].actual is None and rows[3, second].estimate == pytest.approx(5) and rows[1, None].actual == 7
+
+
+def test_neighbours_read_the_daily_means_once(spark):
+    stations = spark.range(40).selectExpr("id as station_id", "10 + id / 1000 as latitude", "20.0D as longitude")
+    daily = spark.range(4000).selectExpr("id % 40 as station_id", "date_add(date'2025-01-01', int(id / 40)) as date", "double(id) as pm2_5_mean")
+    plan = neighbours.neighbour_estimates(daily, stations)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Range (0, 4000") == 1
+
+
 def test_filter_equals_the_joint_normal_distribution():
     rng = np.random.default_rng(3)
     y = rng.normal(0, 1, 14)
