training_table_refresh: sum readings to days before shuffling them

Symptom: the job shuffled 7 times what it read.
Evidence: over 0.09 GB, 671 MB of shuffle written and read; 260 MB of it were hours in both versions, and another 176 MB partial daily sums, since a day's hours lay in different tasks. The daily rows were then checkpointed twice and shuffled three times to find each station's first changed day.
Fix: readings are dealt by station and month, so a day is summed where its hours are and only then shuffled. A station's daily rows are dealt once, and windows over them find its first changed day.
Effect: at 1 GB of input CPU 961 -> 659 s, shuffle 8.64 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 705 -> 277 MB; at 6 GB of input CPU 4248 -> 2457 s, shuffle 56.24 -> 24.29 GB, spill 3.97 -> 0.00 GB, read 7.52 -> 7.52 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 1174 -> 839 MB; with hot keys, at 1 GB of input CPU 863 -> 633 s, shuffle 7.23 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 738 -> 377 MB.

@@ -17,16 +17,19 @@ from aerocast.config import MEASURE_COLUMNS, WEATHER_COLUMNS, feature_names
 from aerocast.functions.nulls import nan_to_null
 from aerocast.operators import daily as daily_ops
 from aerocast.operators import features as feats
-from aerocast.session import materialize
 
 REACH = 30
 TOLERANCE = 1e-5
 
 
 def both_versions(rows: DataFrame, since: datetime, key: str, arrived: str, values: tuple[str, ...]) -> DataFrame:
-    """The latest revision of every key, before ``since`` and over all; ``station_id`` becomes (id, now)."""
+    """The latest revision of every key, before ``since`` and over all; ``station_id`` becomes (id, now).
+
+    Rows are dealt by station and month, so that daily sums are complete before they are shuffled.
+    """
+    month = F.trunc(key, "month")
     latest = F.struct(arrived, *[nan_to_null(F.col(v)).alias(v) for v in values])
-    found = rows.groupBy("station_id", key).agg(
+    found = rows.repartition("station_id", month).groupBy("station_id", month, key).agg(
         F.max(latest).alias("new"), F.max(F.when(F.col(arrived) < F.lit(since), latest)).alias("old"))
     version = lambda name: F.struct(F.lit(name == "new").alias("now"), F.col(name).alias("best"))
     return found.select("station_id", key, F.inline(F.array(version("old"), version("new")))).where("best is not null").select(
@@ -40,26 +43,27 @@ def daily_versions(air: DataFrame, weather: DataFrame, since: datetime) -> DataF
     return daily_ops.join_daily(daily_ops.hourly_to_daily(hours), days)
 
 
-def _side(now: bool, columns: list[str]) -> Column:
+def _side(now: bool, columns: list[str] | list[Column]) -> Column:
     return F.max(F.when(F.col("station_id.now") == now, F.struct(*columns)))
 
 
 def training_table_changes(days: DataFrame) -> DataFrame:
-    """Rows added, changed or removed between both versions, with their new values."""
-    days = materialize(days.sparkSession, days)
-    station = F.col("station_id.id").alias("id")
-    measures = days.select("station_id", "date", *[F.round(c, 6).alias(c) for c in MEASURE_COLUMNS])  # sums differ in their last digits
-    firsts = measures.groupBy(station, "date").agg(
-        _side(False, list(MEASURE_COLUMNS)).alias("old"), _side(True, list(MEASURE_COLUMNS)).alias("new")).where(
-        ~F.col("old").eqNullSafe(F.col("new"))).groupBy("id").agg(F.min("date").alias("first"))
-    stale = days.withColumn("id", station).join(firsts, "id")
-    before = F.row_number().over(Window.partitionBy("station_id", F.col("date") < F.col("first")).orderBy(F.desc("date")))
+    """Rows added, changed or removed between both versions, with their new values.
+
+    A station's days, in both versions, are dealt to one task, which finds its first changed day.
+    """
+    dealt = days.withColumn("id", F.col("station_id.id")).where("id is not null").repartition("id")
+    measures = [F.round(c, 6).alias(c) for c in MEASURE_COLUMNS]  # sums differ in their last digits
+    old, new = [_side(now, measures).over(Window.partitionBy("id", "date")) for now in (False, True)]
+    first = F.min(F.when(~F.col("same"), F.col("date"))).over(Window.partitionBy("id"))
+    stale = dealt.withColumn("same", old.eqNullSafe(new)).withColumn("first", first).where("first is not null")
+    before = F.row_number().over(Window.partitionBy("id", "station_id", F.col("date") < F.col("first")).orderBy(F.desc("date")))
     part = stale.withColumn("before", before).where((F.col("date") >= F.col("first")) | (F.col("before") <= REACH))
     names = feature_names()
     rows = feats.build_features(part, extra=["first"]).dropna(how="any", subset=names).where(F.col("date") >= F.col("first"))
     numbers = [F.col(n).cast("double") for n in names]
     values = lambda now: F.max(F.when(F.col("station_id.now") == now, F.array(*numbers)))
-    both = rows.groupBy(station, "date").agg(values(False).alias("before"), values(True).alias("after"), _side(True, names).alias("new"))
+    both = rows.groupBy(F.col("station_id.id").alias("id"), "date").agg(values(False).alias("before"), values(True).alias("after"), _side(True, names).alias("new"))
     apart = F.exists(F.zip_with("before", "after", lambda x, y: F.abs(x - y) > TOLERANCE), lambda far: far)
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(apart, "changed")
     return both.withColumn("change", change).where("change is not null").select(

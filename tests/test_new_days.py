@@ -117,6 +117,28 @@ def test_refresh_equals_two_full_builds_and_can_be_repeated(spark, tmp_path):
         training.training_table_refresh(spark, str(tmp_path), since, str(tmp_path / "table"))
 
 
+def test_changes_read_the_days_once_and_pass_over_rows_without_keys(spark):
+    since = START + dt.timedelta(days=44)
+    rows = readings(50)
+    odd = [(None, 1, *rows[-1][2:]), (1, 1, None, 5.0, 5.0, rows[-1][5]), (1, 1, None, 6.0, 5.0, START)]
+    weather = spark.range(100).selectExpr("id % 2 + 1 as station_id", "date_add(date'2025-01-01', int(id / 2)) as date",
+                                          *[f"double(id % {k + 7}) as {c}" for k, c in enumerate(WEATHER_COLUMNS)], "timestamp'2025-01-01' as fetched_at")
+    no_keys = weather.where("date = '2025-01-03'")
+    no_keys = no_keys.withColumn("station_id", F.lit(None).cast("long")).union(no_keys.withColumn("date", F.lit(None).cast("date")))
+
+    def changes(air, weather):
+        return refresh.training_table_changes(refresh.daily_versions(spark.createDataFrame(air, AIR), weather, since))
+
+    key = ["station_id", "date"]
+    plain, got = [changes(*x).toPandas().sort_values(key, ignore_index=True) for x in ((rows, weather), (rows + odd + rows[-20:], weather.union(no_keys).union(weather)))]
+    assert len(plain) > 0
+    pd.testing.assert_frame_equal(plain, got)
+    days = spark.range(60).selectExpr("named_struct('id', id % 2, 'now', id % 3 = 0) as station_id", "date_add(date'2025-01-01', int(id)) as date",
+                                      *[f"double(id) as {c}" for c in (*WEATHER_COLUMNS, "pm2_5_mean", "pm10_mean")])
+    plan = refresh.training_table_changes(days)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Range (0, 60") == 1
+
+
 def test_neighbours_across_the_dateline(spark):
     nan = float("nan")
     stations = spark.createDataFrame([(1, 10.0, 179.95), (2, 10.0, -179.95), (3, 10.0, 179.95), (4, 10.3, 179.95), (5, None, 1.0), (6, nan, 1.0)],
