@@ -46,6 +46,8 @@ AIR_HOURLY_SCHEMA = StructType(
 )
 
 CLEAN_COLUMNS = ["station_id", "ts", "city_id", "pm2_5", "pm10", "ingested_at"]
+# the same with like values side by side, as shuffled blocks then compress better
+SHUFFLED_COLUMNS = ["city_id", "station_id", "pm2_5", "pm10", "ts", "ingested_at"]
 
 
 def hourly_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -100,26 +102,34 @@ def _overwrite_days(df: DataFrame, path: str, day_col: str, reads_target: bool =
     )
 
 
+def dealt_by_day(rows: DataFrame) -> DataFrame:
+    """Hourly rows partitioned by UTC day; ``day`` follows from ``ts``, so it is added after the shuffle."""
+    day = utc_date(F.col("ts"))
+    return rows.select(*SHUFFLED_COLUMNS).repartition(day).withColumn("day", day)
+
+
 def merge_batch(batch: DataFrame, batch_id: int, paths: HourlyLanding, with_daily: bool = True) -> None:
     """Merge one micro-batch into the clean table and refresh the touched days."""
     spark = batch.sparkSession
-    day = utc_date(F.col("ts")).alias("day")
-    touched = batch.select(day).distinct().persist()
-    if touched.isEmpty():
-        touched.unpersist()
+    if not batch.select("ts").take(1):
         return
     stored = _read_or_none(spark, paths.clean)
+    touched = None if stored is None else batch.select(utc_date(F.col("ts")).alias("day")).distinct().persist()
+
+    def of_touched_days(table: DataFrame) -> DataFrame:
+        """The first batch touches every day there is, so nothing needs to be looked up."""
+        return table.where("day is not null") if touched is None else table.join(F.broadcast(touched), "day", "left_semi")
+
     rows = batch.select(*CLEAN_COLUMNS)
     if stored is not None:
-        rows = stored.join(F.broadcast(touched), "day", "left_semi").select(*CLEAN_COLUMNS).unionByName(rows)
+        rows = of_touched_days(stored).select(*CLEAN_COLUMNS).unionByName(rows)
     # one shuffle by day serves both the choice among revisions and the write
-    clean = clean_hourly(rows.withColumn("day", day).repartition("day"), ("day",)).select(*CLEAN_COLUMNS, "day")
+    clean = clean_hourly(dealt_by_day(rows), ("day",)).select(*CLEAN_COLUMNS, "day")
     _overwrite_days(clean, paths.clean, "day", reads_target=stored is not None, dealt=True)
     if with_daily:
-        rows = spark.read.parquet(paths.clean).join(F.broadcast(touched), "day", "left_semi")
-        daily = daily_means(rows).withColumn("day", F.col("date"))
+        daily = daily_means(of_touched_days(spark.read.parquet(paths.clean))).withColumn("day", F.col("date"))
         _overwrite_days(daily, paths.daily, "day")
-        days = spark.read.parquet(paths.daily).join(F.broadcast(touched), "day", "left_semi")
+        days = of_touched_days(spark.read.parquet(paths.daily))
         bands = days.where(F.col("pm2_5_mean").isNotNull()).select(
             "station_id", "date", "pm2_5_mean",
             aqi.category(F.col("pm2_5_mean")).alias("category"),
@@ -127,12 +137,13 @@ def merge_batch(batch: DataFrame, batch_id: int, paths: HourlyLanding, with_dail
         )
         _overwrite_days(bands, paths.alerts, "day")
         events = (
-            spark.read.parquet(paths.alerts).join(F.broadcast(touched), "day", "left_semi")
+            of_touched_days(spark.read.parquet(paths.alerts))
             .where(F.col("unhealthy"))
             .select("station_id", "date", "pm2_5_mean", "category", F.lit(batch_id).alias("batch_id"))
         )
         events.write.mode("overwrite").parquet(f"{paths.events}/batch_id={batch_id}")
-    touched.unpersist()
+    if touched is not None:
+        touched.unpersist()
 
 
 def start_landing(source: DataFrame, root: str, with_daily: bool = True,

@@ -1,5 +1,6 @@
 """Streaming landing: restart mid-stream and replay give the batch result."""
 
+import datetime as dt
 import os
 
 import duckdb
@@ -82,3 +83,28 @@ def test_rows_dealt_by_day_are_cleaned_where_they_are(spark):
     clean = clean_hourly(rows.repartition("day"), ("day",))
     assert clean._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert clean.drop("day").exceptAll(clean_hourly(rows)).isEmpty() and clean.count() == clean_hourly(rows).count()
+
+
+def test_rows_are_dealt_by_day_without_shuffling_the_day(spark):
+    rows = spark.read.parquet(os.path.join(data_root(), "sf0.001", "air_hourly.parquet"))
+    clean = clean_hourly(hourly.dealt_by_day(rows), ("day",))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "date_from_unix_date" not in plan.split("REPARTITION_BY_COL")[1]
+    assert clean.select(*hourly.CLEAN_COLUMNS).exceptAll(clean_hourly(rows).select(*hourly.CLEAN_COLUMNS)).isEmpty()
+
+
+def test_first_and_later_batches_treat_rows_without_a_time_alike(spark, tmp_path):
+    paths = hourly.HourlyLanding(str(tmp_path / "landing"))
+    at = lambda day, hour: dt.datetime(2025, 1, day, hour)
+    first = [(1, 7, at(1, 3), 10.0, 1.0, at(1, 4)), (1, 7, at(1, 3), 10.0, 1.0, at(1, 4)), (1, 7, at(2, 3), 4.0, None, at(2, 4)), (1, 7, None, 99.0, 9.0, at(1, 4))]
+    later = [(1, 7, at(1, 5), 20.0, 3.0, at(3, 4)), (2, 7, None, 98.0, 9.0, at(3, 4)), (None, 7, at(1, 5), 6.0, 6.0, at(3, 4))]
+
+    def daily():
+        rows = spark.read.parquet(paths.daily).select("station_id", "date", "pm2_5_mean", "pm10_mean", "n_readings").collect()
+        return {(r[0], r[1] and r[1].day): tuple(r[2:]) for r in rows}
+
+    for batch_id, rows in enumerate((first[:0], first)):
+        hourly.merge_batch(spark.createDataFrame(rows, hourly.AIR_HOURLY_SCHEMA), batch_id, paths)
+    assert daily() == {(1, 1): (10.0, 1.0, 1), (1, 2): (4.0, None, 1)}
+    hourly.merge_batch(spark.createDataFrame(later, hourly.AIR_HOURLY_SCHEMA), 2, paths)
+    assert daily() == {(1, 1): (15.0, 2.0, 2), (1, 2): (4.0, None, 1), (None, 1): (6.0, 6.0, 1)}
